@@ -21,34 +21,23 @@ _PATTERN = (
 )
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, _PATTERN, idx)
-
-
-def _pad2(c: Column) -> Column:
-    return F.lpad(c, 2, "0")
+# Rewrites a matching text to "Y-M-D h:m:s.f" (both date forms and both time
+# forms feed the same slots; groups that did not take part are empty).
+_CANONICAL = "$1$4-$2$5-$3$6 $7$10:$8$11:$9$12.$13"
 
 
 def parse_sample_time(text: Column) -> Column:
-    """Parse a sample time text to a TIMESTAMP instant (wall clock read as UTC)."""
-    ok = text.rlike(_PATTERN)
-    year = F.coalesce(present_group(text, 1), present_group(text, 4))
-    month = F.coalesce(present_group(text, 2), present_group(text, 5))
-    day = F.coalesce(present_group(text, 3), present_group(text, 6))
-    hour = F.coalesce(present_group(text, 7), present_group(text, 10), F.lit("00"))
-    minute = F.coalesce(present_group(text, 8), present_group(text, 11), F.lit("00"))
-    second = F.coalesce(present_group(text, 9), present_group(text, 12), F.lit("00"))
-    frac = F.rpad(F.coalesce(F.substring(present_group(text, 13), 1, 6), F.lit("")), 6, "0")
-    canonical = F.concat(year, F.lit("-"), _pad2(month), F.lit("-"), _pad2(day), F.lit(" "),
-                         hour, F.lit(":"), minute, F.lit(":"), second, F.lit("."), frac,
-                         F.lit("Z"))
-    parsed = F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSX"))
-    return F.when(ok, parsed)
-
-
-def present_group(text: Column, idx: int) -> Column:
-    g = _group(text, idx)
-    return F.when(g != F.lit(""), g)
+    """Parse a sample time text to a TIMESTAMP instant (wall clock read as UTC).
+
+    One regular-expression rewrite produces ``Y-M-D h:m:s.f``; missing time
+    parts become zeros and the text is parsed with an explicit UTC zone, so the
+    session time zone never matters.  Impossible dates give null.
+    """
+    canonical = F.regexp_replace(text, _PATTERN, _CANONICAL)
+    canonical = F.replace(canonical, F.lit(" ::."), F.lit(" 00:00:00."))
+    canonical = F.replace(canonical, F.lit(":."), F.lit(":00."))
+    parsed = F.try_to_timestamp(F.concat(canonical, F.lit("Z")), F.lit("yyyy-M-d H:m:s.[SSSSSSSSS]X"))
+    return F.when(text.rlike(_PATTERN), parsed)
 
 
 def epoch_seconds(ts: Column) -> Column:
