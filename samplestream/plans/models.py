@@ -106,12 +106,12 @@ def station_or_region_previous(probes: DataFrame, stored: DataFrame, probe_id: s
     return previous_value(p, hist, probe_id, "__key", "sample_time", "value", "id")
 
 
-def scoring_rows(targets: DataFrame, stored: DataFrame) -> DataFrame:
-    """Target lines with the five prediction features (previous value 0.0 when none)."""
-    prev = station_or_region_previous(targets, stored, "line_no")
+def scoring_rows(targets: DataFrame, stored: DataFrame, probe_id: str = "line_no") -> DataFrame:
+    """Target rows with the five prediction features (previous value 0.0 when none)."""
+    prev = station_or_region_previous(targets, stored, probe_id)
     unix_time, hour, dow, month = feat.time_features(F.col("sample_time"))
-    joined = targets.join(prev, "line_no", "left")
-    return joined.select("line_no", "id", "sampling_point", "region", "sample_time", "value",
+    joined = targets.join(prev, probe_id, "left")
+    return joined.select(probe_id, "id", "sampling_point", "region", "sample_time", "value",
                          unix_time, F.coalesce(F.col("previous_value"), F.lit(0.0)).alias("prev_value"),
                          hour, dow, month)
 

@@ -49,10 +49,12 @@ def decode_payloads(records: DataFrame, keep: list[str] | None = None) -> DataFr
     return staged.select(*keep, "corrupt", "raw_json", *fields)
 
 
-def resolve_fields(decoded: DataFrame, keep: list[str]) -> DataFrame:
+def resolve_fields(decoded: DataFrame, keep: list[str], only_objects: bool = True) -> DataFrame:
     """Canonical text fields from decoded payloads: first non-null, non-empty alias wins."""
     c = F.col
-    return decoded.filter(~c("corrupt")).select(
+    if only_objects:
+        decoded = decoded.filter(~c("corrupt"))
+    return decoded.select(
         *keep,
         first_present(c("measurement_id"), c("alias_id")).alias("id"),
         first_present(c("sampling_point_label"), c("sampling_point_notation"),

@@ -92,24 +92,44 @@ def append(df: DataFrame, spark: SparkSession, store: str) -> str:
     return write_version(read_current(spark, store).unionByName(conform(df)), spark, store)
 
 
-def _tagged(stored: DataFrame, changes: DataFrame, seq: str) -> DataFrame:
-    """Stored rows (source 0) and change rows with an id (source 1), one layout."""
-    s = conform(stored).select(*MEASUREMENT_COLUMNS, F.lit(0).alias("__src"),
-                               F.lit(None).cast("long").alias("__seq"))
+def _order_col(seq) -> Column:
+    return F.col(seq) if isinstance(seq, str) else seq
+
+
+def _tagged(stored: DataFrame, changes: DataFrame, seq) -> DataFrame:
+    """Stored rows (source 0) and change rows with an id (source 1), one layout.
+
+    ``seq`` orders the change rows (a column name or any orderable column,
+    such as a struct of record positions).  A ``written_at`` column on the
+    changes, when present, becomes the first-write time of new ids.
+    """
     ch = changes.filter(F.col("id").isNotNull())
+    order = _order_col(seq)
+    ch = ch.withColumn("__seq", order)
+    seq_type = ch.schema["__seq"].dataType
+    s = conform(stored).select(*MEASUREMENT_COLUMNS, F.lit(0).alias("__src"),
+                               F.lit(None).cast(seq_type).alias("__seq"))
     cols = []
     for field in MEASUREMENT_SCHEMA.fields:
         if field.name == "inserted_at":
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            src = F.col("written_at") if "written_at" in ch.columns else F.lit(None)
+            cols.append(src.cast(field.dataType).alias(field.name))
         elif field.name in ch.columns:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    c = ch.select(*cols, F.lit(1).alias("__src"), F.col(seq).cast("long").alias("__seq"))
+    c = ch.select(*cols, F.lit(1).alias("__src"), F.col("__seq"))
     return s.unionByName(c)
 
 
-def merge_coalesce(stored: DataFrame, changes: DataFrame, seq: str = "seq",
+def _first_write(now: Column | None) -> Column:
+    """Stored ids keep their time; new ids take their earliest change time, else ``now``."""
+    return F.coalesce(F.max(F.when(F.col("__src") == 0, F.col("inserted_at"))),
+                      F.min(F.when(F.col("__src") == 1, F.col("inserted_at"))),
+                      now if now is not None else F.current_timestamp()).alias("inserted_at")
+
+
+def merge_coalesce(stored: DataFrame, changes: DataFrame, seq="seq",
                    now: Column | None = None) -> DataFrame:
     """Per id and column, the newest non-null change value wins, else the stored value.
 
@@ -119,22 +139,19 @@ def merge_coalesce(stored: DataFrame, changes: DataFrame, seq: str = "seq",
     u = _tagged(stored, changes, seq)
     order = F.struct(F.col("__src"), F.col("__seq"))
     aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in MERGED_COLUMNS]
-    merged = u.groupBy("id").agg(*aggs, F.max("inserted_at").alias("inserted_at"))
-    return merged.select(*MEASUREMENT_COLUMNS).withColumn(
-        "inserted_at", F.coalesce(F.col("inserted_at"), now if now is not None else F.current_timestamp()))
+    merged = u.groupBy("id").agg(*aggs, _first_write(now))
+    return merged.select(*MEASUREMENT_COLUMNS)
 
 
-def merge_replace(stored: DataFrame, changes: DataFrame, seq: str = "seq",
+def merge_replace(stored: DataFrame, changes: DataFrame, seq="seq",
                   now: Column | None = None) -> DataFrame:
     """Per id, the newest change row replaces the whole stored row, nulls included."""
     u = _tagged(stored, changes, seq)
     row = F.struct(*[F.col(c) for c in MERGED_COLUMNS])
     merged = u.groupBy("id").agg(F.max_by(row, F.struct(F.col("__src"), F.col("__seq"))).alias("__r"),
-                                 F.max("inserted_at").alias("inserted_at"))
+                                 _first_write(now))
     return merged.select("id", *[F.col("__r").getField(c).alias(c) for c in MERGED_COLUMNS],
-                         F.coalesce(F.col("inserted_at"),
-                                    now if now is not None else F.current_timestamp()).alias("inserted_at")) \
-        .select(*MEASUREMENT_COLUMNS)
+                         "inserted_at").select(*MEASUREMENT_COLUMNS)
 
 
 def insert_missing(stored: DataFrame, changes: DataFrame, seq: str = "seq",

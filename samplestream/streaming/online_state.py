@@ -1,0 +1,82 @@
+"""Online regression on a stream: per-key state carried across micro-batches.
+
+State per model key: running count, mean and M2 of epoch seconds (Welford),
+the SGD weights ``w`` and ``b``, the step count and the key's last value.
+Within a micro-batch a key's rows are processed in arrival order
+``(broker_time, feed_partition, msg_offset)``; the state is checkpointed
+with the query, so a restart continues where it stopped.
+"""
+
+from __future__ import annotations
+
+import math
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from samplestream.functions.times import epoch_seconds
+
+# Runs on executors; shipped by value so executors need only pandas and NumPy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LEARNING_RATE = 0.01
+POWER_T = 0.25
+ALPHA = 0.0001
+MIN_STD = 1e-6
+
+STATE_SCHEMA = ("n long, mean double, m2 double, w double, b double, last_value double")
+OUTPUT_SCHEMA = ("feed_partition int, msg_offset long, broker_time timestamp, id string, "
+                 "sampling_point string, region string, sample_time timestamp, value double, "
+                 "model_key string, step long, z double, label double, predicted_value double")
+
+
+def _update(key, pdf_iter, state):
+    pdf = pd.concat(list(pdf_iter), ignore_index=True)
+    pdf = pdf.sort_values(["broker_time", "feed_partition", "msg_offset"], kind="stable")
+    if state.exists:
+        n, mean, m2, w, b, last = state.get
+    else:
+        n, mean, m2, w, b, last = 0, 0.0, 0.0, 0.0, 0.0, None
+    steps, zs, labels, preds = [], [], [], []
+    for x, y in zip(pdf["__x"].to_numpy(dtype=float), pdf["value"].to_numpy(dtype=float)):
+        n += 1
+        delta = x - mean
+        mean += delta / n
+        m2 += delta * (x - mean)
+        std = 1.0 if n == 1 else max(math.sqrt(max(m2 / (n - 1), 0.0)), MIN_STD)
+        z = (x - mean) / std
+        label = 0.0 if last is None else float(last)
+        eta = LEARNING_RATE / float(n) ** POWER_T
+        g = w * z + b - label
+        w = w * (1.0 - ALPHA * eta) - eta * g * z
+        b = b - eta * g
+        steps.append(n)
+        zs.append(z)
+        labels.append(label)
+        preds.append(w * z + b)
+        last = y
+    state.update((n, mean, m2, w, b, last))
+    yield pd.DataFrame({
+        "feed_partition": pdf["feed_partition"].to_numpy(), "msg_offset": pdf["msg_offset"].to_numpy(),
+        "broker_time": pdf["broker_time"].to_numpy(), "id": pdf["id"].to_numpy(),
+        "sampling_point": pdf["sampling_point"].to_numpy(), "region": pdf["region"].to_numpy(),
+        "sample_time": pdf["sample_time"].to_numpy(), "value": pdf["value"].to_numpy(),
+        "model_key": [key[0]] * len(pdf),
+        "step": np.asarray(steps, dtype="int64"), "z": zs, "label": labels, "predicted_value": preds,
+    })
+
+
+def online_stream(targets: DataFrame) -> DataFrame:
+    """Online predictions for a stream of target records, one model per station (else region)."""
+    keyed = targets.select(
+        "feed_partition", "msg_offset", "broker_time", "id", "value", "sampling_point", "region",
+        "sample_time",
+        F.coalesce(F.col("sampling_point"), F.col("region")).alias("model_key"),
+        epoch_seconds(F.col("sample_time")).alias("__x"))
+    return keyed.groupBy("model_key").applyInPandasWithState(
+        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
