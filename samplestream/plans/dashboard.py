@@ -127,7 +127,7 @@ def hourly_aggregate(spark: SparkSession, tables: str) -> DataFrame:
 
 
 HOURLY_AGGREGATE_SQL = """
-SELECT time_bucket(INTERVAL 1 HOUR, sample_time) AS window_start, determinand,
+SELECT time_bucket(INTERVAL 1 HOUR, sample_time, 'UTC') AS window_start, determinand,
        avg(value) AS avg_value, min(value) AS min_value, max(value) AS max_value
 FROM measurements WHERE sample_time IS NOT NULL
 GROUP BY ALL
@@ -147,7 +147,7 @@ def hourly_series(spark: SparkSession, tables: str, start: str = RECENT_START) -
 
 
 HOURLY_SERIES_SQL = """
-SELECT time_bucket(INTERVAL 1 HOUR, sample_time) AS time,
+SELECT time_bucket(INTERVAL 1 HOUR, sample_time, 'UTC') AS time,
        avg(value) AS avg_value, min(value) AS min_value, max(value) AS max_value
 FROM measurements
 WHERE sample_time IS NOT NULL AND determinand = 'BOD ATU'

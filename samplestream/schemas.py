@@ -40,6 +40,9 @@ PROVENANCE_FIELDS = {
     "producer_timestamp": "_producer_timestamp",
 }
 
+# Output column and payload key of every decoded field, in output order.
+DECODED_FIELDS_ORDER = [*EXPORT_FIELDS.items(), *SHORT_ALIASES.items(), *PROVENANCE_FIELDS.items()]
+
 TARGET_DETERMINAND = "BOD ATU"
 
 VIOLATION_ENTRY = T.StructType([

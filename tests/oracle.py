@@ -11,9 +11,9 @@ import duckdb
 TABLES = ["sample_rows", "feed_messages", "measurements", "measurement_changes", "batch_stats", "limits"]
 
 
-def duck(folder: str):
+def duck(folder: str, zone: str = "UTC"):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{zone}'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
@@ -22,10 +22,6 @@ def duck(folder: str):
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -39,17 +35,39 @@ def _norm(v):
     return v
 
 
+def _key(row):
+    out = []
+    for v in row:
+        if isinstance(v, float):
+            out.append("nan" if math.isnan(v) else f"{v:.6g}")
+        else:
+            out.append(repr(v))
+    return out
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, int) or isinstance(a, int) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def rows_of_spark(df):
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
 
 
 def rows_of_duck(con, sql):
-    return sorted((tuple(_norm(x) for x in r) for r in con.sql(sql).fetchall()), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in con.sql(sql).fetchall()), key=_key)
 
 
 def assert_same(df, con, sql):
     a = rows_of_spark(df)
     b = rows_of_duck(con, sql)
     assert len(a) == len(b), (len(a), len(b))
-    diff = [(x, y) for x, y in zip(a, b) if x != y]
+    diff = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
     assert not diff, diff[:5]
