@@ -19,6 +19,9 @@ from samplestream.operators.features import FEATURES, scaling_sql, scaling_stats
 NUM_TREES = 200
 SEED = 42
 MAX_DEPTH = 30          # the deepest tree Spark builds
+# Deep trees need one pass over the data per level; a larger node batch and
+# cached node ids cut the number and cost of those passes.
+NODE_BATCH_MB = 2048
 COMPLETE_MARKER = "_COMPLETE"
 MODEL_NAME = "random_forest"
 
@@ -30,15 +33,24 @@ def forest_pipeline(stats_row, num_trees: int = NUM_TREES, seed: int = SEED,
         VectorAssembler(inputCols=[f"{c}_scaled" for c in FEATURES], outputCol="__features"),
         RandomForestRegressor(featuresCol="__features", labelCol="value", predictionCol=prediction_col,
                               numTrees=num_trees, maxDepth=max_depth, seed=seed,
-                              featureSubsetStrategy="all", minInstancesPerNode=1),
+                              featureSubsetStrategy="all", minInstancesPerNode=1,
+                              maxMemoryInMB=NODE_BATCH_MB, cacheNodeIds=True),
     ])
 
 
 def fit_forest(features: DataFrame, num_trees: int = NUM_TREES, seed: int = SEED,
                max_depth: int = MAX_DEPTH, prediction_col: str = "prediction") -> PipelineModel:
-    """Fit scaling and forest on rows carrying the five features and ``value``."""
-    stats_row = scaling_stats(features).first()
-    return forest_pipeline(stats_row, num_trees, seed, max_depth, prediction_col).fit(features)
+    """Fit scaling and forest on rows carrying the five features and ``value``.
+
+    The training rows come from a bounded top-k and arrive in one partition;
+    they are spread over the cluster first so every tree level is computed in
+    parallel.
+    """
+    spread = features.repartition(features.sparkSession.sparkContext.defaultParallelism).cache()
+    stats_row = scaling_stats(spread).first()
+    model = forest_pipeline(stats_row, num_trees, seed, max_depth, prediction_col).fit(spread)
+    spread.unpersist()
+    return model
 
 
 def score(model: PipelineModel, features: DataFrame, keep: list[str], out: str = "prediction") -> DataFrame:

@@ -162,8 +162,9 @@ def insert_missing(stored: DataFrame, changes: DataFrame, seq: str = "seq",
     stored rows pass through without moving.
     """
     ch = changes.filter(F.col("id").isNotNull())
-    first = ch.groupBy("id").agg(
-        F.min_by(F.struct(*[F.col(c) for c in INSERT_COLUMNS if c != "id"]), F.col(seq)).alias("__r"))
+    filled = [(F.col(c) if c in ch.columns else F.lit(None).cast(MEASUREMENT_SCHEMA[c].dataType)).alias(c)
+              for c in INSERT_COLUMNS if c != "id"]
+    first = ch.groupBy("id").agg(F.min_by(F.struct(*filled), _order_col(seq)).alias("__r"))
     first = first.select("id", *[F.col("__r").getField(c).alias(c) for c in INSERT_COLUMNS if c != "id"])
     new = first.join(stored.select("id"), "id", "left_anti")
     return conform(stored).unionByName(conform(new, inserted_at=now if now is not None else F.current_timestamp()))
