@@ -50,6 +50,11 @@ def enriched_records(spark: SparkSession, feed_path: str, checkpoint: str, start
     """Distinct feed records, decoded, enriched, with ``reject_reason`` (null when kept)."""
     records = io.distinct_stream_records(
         io.read_feed_stream(spark, feed_path, checkpoint, starting, max_files_per_trigger), watermark)
+    return enrich_records(records)
+
+
+def enrich_records(records: DataFrame) -> DataFrame:
+    """Decode and enrich feed records (batch or stream); ``reject_reason`` is null when kept."""
     keys = ["feed_partition", "msg_offset", "broker_time", "corrupt"]
     decoded = feed.decode_payloads(records, keep=["feed_partition", "msg_offset", "broker_time"])
     fields = feed.resolve_fields(decoded, keep=keys, only_objects=False)
