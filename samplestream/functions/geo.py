@@ -29,19 +29,29 @@ N0 = -100000.0
 E2 = 1.0 - (B * B) / (A * A)
 N = (A - B) / (A + B)
 
-FOOTPOINT_ROUNDS = 10
+FOOTPOINT_ROUNDS = 7
 GRID_CELL_METRES = 10000
 
 
 def _meridional_arc(phi: Column) -> Column:
+    """Meridional arc from the true origin to ``phi``.
+
+    The double and triple angles use multiple-angle identities, so each call
+    needs four trigonometric evaluations instead of eight.
+    """
     n, n2, n3 = N, N * N, N * N * N
     d = phi - F.lit(LAT0)
     s = phi + F.lit(LAT0)
+    sd, cd, cs = F.sin(d), F.cos(d), F.cos(s)
+    sin2d = F.lit(2.0) * sd * cd
+    cos2s = F.lit(2.0) * cs * cs - F.lit(1.0)
+    sin3d = sd * (F.lit(3.0) - F.lit(4.0) * sd * sd)
+    cos3s = cs * (F.lit(4.0) * cs * cs - F.lit(3.0))
     return F.lit(B * F0) * (
         F.lit(1 + n + 1.25 * n2 + 1.25 * n3) * d
-        - F.lit(3 * n + 3 * n2 + 21.0 / 8 * n3) * F.sin(d) * F.cos(s)
-        + F.lit(15.0 / 8 * n2 + 15.0 / 8 * n3) * F.sin(2 * d) * F.cos(2 * s)
-        - F.lit(35.0 / 24 * n3) * F.sin(3 * d) * F.cos(3 * s)
+        - F.lit(3 * n + 3 * n2 + 21.0 / 8 * n3) * sd * cs
+        + F.lit(15.0 / 8 * n2 + 15.0 / 8 * n3) * sin2d * cos2s
+        - F.lit(35.0 / 24 * n3) * sin3d * cos3s
     )
 
 

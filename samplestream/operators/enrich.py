@@ -21,6 +21,7 @@ from samplestream.functions.regions import producer_region
 from samplestream.functions.text import first_present, present
 from samplestream.functions.times import parse_sample_time
 from samplestream.schemas import ENRICHED_COLUMNS, EXPORT_FIELDS
+from samplestream.sources.tables import spread
 
 CANONICAL_TEXT = ["id", "sampling_point", "sample_time_text", "determinand", "unit",
                   "easting_text", "northing_text", "result_text", "producer_region", "raw_data"]
@@ -48,13 +49,22 @@ def line_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def _outside_int(d: F.Column) -> F.Column:
+    """True when a readable value truncates outside the INT range (infinities included).
+
+    Written with one reference to ``d`` so a filter that the optimizer moves
+    down to the scan cleans each coordinate text only once.
+    """
+    return (d >= F.lit(2147483648.0)) | (d <= F.lit(-2147483649.0))
+
+
 def reject_reason_of(id_col: F.Column, easting: F.Column, northing: F.Column) -> F.Column:
     """``null_id`` or ``bad_coordinates`` for rows that cannot be stored, else null.
 
     ``easting``/``northing`` are the cleaned doubles; a readable value that does
     not fit an INT (infinite or too large) cannot be stored.
     """
-    bad_coord = (easting.isNotNull() & to_int(easting).isNull()) | (northing.isNotNull() & to_int(northing).isNull())
+    bad_coord = _outside_int(easting) | _outside_int(northing)
     return (F.when(present(id_col).isNull(), F.lit("null_id"))
             .when(bad_coord, F.lit("bad_coordinates")))
 
@@ -67,7 +77,7 @@ def enrich_fields(fields: DataFrame) -> DataFrame:
     Cleaned numbers are computed once in a first projection and reused.
     """
     keys = [c for c in fields.columns if c not in CANONICAL_TEXT]
-    staged = fields.select(
+    staged = spread(fields).select(
         *keys, "id", "sampling_point", "determinand", "unit", "producer_region", "raw_data",
         parse_sample_time(F.col("sample_time_text")).alias("sample_time"),
         clean_double(F.col("result_text")).alias("value"),

@@ -123,56 +123,87 @@ def _step_matrices(t: np.ndarray, z: np.ndarray, y: np.ndarray) -> np.ndarray:
     return m
 
 
-def sgd_replay(w: float, b: float, t: np.ndarray, z: np.ndarray, y: np.ndarray):
-    """Run the SGD steps from state (w, b); return predictions and the final state."""
-    preds = np.empty(len(t))
-    for i in range(len(t)):
-        eta = LEARNING_RATE / float(t[i]) ** POWER_T
-        g = w * z[i] + b - y[i]
-        w = w * (1.0 - ALPHA * eta) - eta * g * z[i]
-        b = b - eta * g
-        preds[i] = w * z[i] + b
-    return preds, w, b
-
-
-def _chunk_map(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("step", kind="stable")
-    m = np.eye(3)
-    for a in _step_matrices(pdf["step"].to_numpy(), pdf["z"].to_numpy(), pdf["label"].to_numpy()):
-        m = a @ m
-    return pd.DataFrame({"__k": [pdf["__k"].iloc[0]], "__b": [pdf["__b"].iloc[0]],
-                         "__m": [m.reshape(-1).tolist()]})
-
-
-def _entry_states(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("__b", kind="stable")
-    state = np.array([0.0, 0.0, 1.0])
-    ws, bs = [], []
-    for flat in pdf["__m"]:
-        ws.append(state[0])
-        bs.append(state[1])
-        state = np.asarray(flat, dtype=float).reshape(3, 3) @ state
-    return pd.DataFrame({"__k": pdf["__k"].to_numpy(), "__b": pdf["__b"].to_numpy(),
-                         "__w0": ws, "__b0": bs})
-
-
-def _replay_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("step", kind="stable")
-    preds, _, _ = sgd_replay(float(pdf["__w0"].iloc[0]), float(pdf["__b0"].iloc[0]),
-                             pdf["step"].to_numpy(), pdf["z"].to_numpy(), pdf["label"].to_numpy())
-    return pd.DataFrame({"__rid": pdf["__rid"].to_numpy(), "predicted_value": preds})
+def _chunk_maps(batches):
+    """Composed step matrix of every chunk in a partition sorted by (key, bucket, step).
+
+    A chunk may continue across Arrow batches, so the running product is
+    carried from one batch to the next and emitted when the chunk ends.
+    """
+    current, m = None, None
+    out_k, out_b, out_m = [], [], []
+    for pdf in batches:
+        steps = _step_matrices(pdf["step"].to_numpy(), pdf["z"].to_numpy(dtype=float),
+                               pdf["label"].to_numpy(dtype=float))
+        for k, b, a in zip(pdf["__k"].to_numpy(), pdf["__b"].to_numpy(), steps):
+            if (k, b) != current:
+                if current is not None:
+                    out_k.append(current[0])
+                    out_b.append(current[1])
+                    out_m.append(m.reshape(-1).tolist())
+                current, m = (k, b), np.eye(3)
+            m = a @ m
+        if len(out_k) > 10_000:
+            yield pd.DataFrame({"__k": out_k, "__b": out_b, "__m": out_m})
+            out_k, out_b, out_m = [], [], []
+    if current is not None:
+        out_k.append(current[0])
+        out_b.append(current[1])
+        out_m.append(m.reshape(-1).tolist())
+    yield pd.DataFrame({"__k": out_k, "__b": out_b, "__m": out_m})
+
+
+def _entry_states(batches):
+    """Entry state of every chunk from a partition of chunk maps sorted by (key, bucket)."""
+    key, state = None, None
+    for pdf in batches:
+        ws, bs = [], []
+        for k, flat in zip(pdf["__k"].to_numpy(), pdf["__m"]):
+            if k != key:
+                key, state = k, np.array([0.0, 0.0, 1.0])
+            ws.append(state[0])
+            bs.append(state[1])
+            state = np.asarray(flat, dtype=float).reshape(3, 3) @ state
+        yield pd.DataFrame({"__k": pdf["__k"].to_numpy(), "__b": pdf["__b"].to_numpy(),
+                            "__w0": ws, "__b0": bs})
+
+
+def _replay_chunks(batches):
+    """Predictions of every row from a partition sorted by (key, bucket, step)."""
+    current, w, b = None, 0.0, 0.0
+    for pdf in batches:
+        keys, buckets = pdf["__k"].to_numpy(), pdf["__b"].to_numpy()
+        w0s, b0s = pdf["__w0"].to_numpy(dtype=float), pdf["__b0"].to_numpy(dtype=float)
+        t, z, y = pdf["step"].to_numpy(), pdf["z"].to_numpy(dtype=float), pdf["label"].to_numpy(dtype=float)
+        preds = np.empty(len(pdf))
+        for i in range(len(pdf)):
+            if (keys[i], buckets[i]) != current:
+                current, w, b = (keys[i], buckets[i]), w0s[i], b0s[i]
+            eta = LEARNING_RATE / float(t[i]) ** POWER_T
+            g = w * z[i] + b - y[i]
+            w = w * (1.0 - ALPHA * eta) - eta * g * z[i]
+            b = b - eta * g
+            preds[i] = w * z[i] + b
+        yield pd.DataFrame({"__rid": pdf["__rid"].to_numpy(), "predicted_value": preds})
 
 
 def online_predictions(rows: DataFrame, key: str, row_id: str) -> DataFrame:
-    """``(row_id, predicted_value)`` from rows carrying key, ``__b``, step, z and label."""
-    base = rows.select(F.col(row_id).alias("__rid"), F.coalesce(F.col(key).cast("string"), F.lit("\u0000"))
-                       .alias("__k"), F.col(key).isNull().alias("__knull"), "__b", "step", "z", "label")
-    base = base.withColumn("__k", F.concat(F.col("__knull").cast("string"), F.lit(":"), F.col("__k")))
-    maps = base.groupBy("__k", "__b").applyInPandas(
-        _chunk_map, "__k string, __b long, __m array<double>")
-    entries = maps.groupBy("__k").applyInPandas(
+    """``(row_id, predicted_value)`` from rows carrying key, ``__b``, step, z and label.
+
+    Three passes, each over partitions sorted by chunk so one Python call
+    handles many chunks: chunk matrices, a per-key scan of the (few) chunk
+    matrices giving entry states, and the parallel replay of every chunk.
+    """
+    base = rows.select(F.col(row_id).alias("__rid"),
+                       F.concat(F.col(key).isNull().cast("string"), F.lit(":"),
+                                F.coalesce(F.col(key).cast("string"), F.lit(""))).alias("__k"),
+                       "__b", "step", "z", "label")
+    by_chunk = base.repartition("__k", "__b").sortWithinPartitions("__k", "__b", "step")
+    maps = by_chunk.select("__k", "__b", "step", "z", "label").mapInPandas(
+        _chunk_maps, "__k string, __b long, __m array<double>")
+    entries = maps.repartition("__k").sortWithinPartitions("__k", "__b").mapInPandas(
         _entry_states, "__k string, __b long, __w0 double, __b0 double")
     with_entry = base.join(entries, ["__k", "__b"], "inner")
-    preds = with_entry.groupBy("__k", "__b").applyInPandas(
-        _replay_chunk, f"__rid {rows.schema[row_id].dataType.simpleString()}, predicted_value double")
-    return preds.withColumnRenamed("__rid", row_id)
+    replay = with_entry.repartition("__k", "__b").sortWithinPartitions("__k", "__b", "step")
+    return replay.mapInPandas(
+        _replay_chunks, f"__rid {rows.schema[row_id].dataType.simpleString()}, predicted_value double") \
+        .withColumnRenamed("__rid", row_id)

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from samplestream.functions.numbers import clean_double, to_int
+from samplestream.functions.numbers import clean_double
 from samplestream.functions.text import first_present
 from samplestream.schemas import EXPORT_FIELDS, PROVENANCE_FIELDS, SHORT_ALIASES
+from samplestream.sources.tables import spread
 
 RECORD_KEY = ["feed_partition", "msg_offset"]
 
@@ -41,7 +42,7 @@ def decode_payloads(records: DataFrame, keep: list[str] | None = None) -> DataFr
     """
     keep = keep if keep is not None else [c for c in records.columns if c != "payload"]
     parsed = F.from_json(F.col("payload"), PAYLOAD_SCHEMA)
-    staged = records.select(*keep, F.col("payload").alias("raw_json"),
+    staged = spread(records).select(*keep, F.col("payload").alias("raw_json"),
                             (~is_json_object(F.col("payload"))).alias("corrupt"),
                             parsed.alias("__p"))
     fields = [F.when(~F.col("corrupt"), F.col("__p").getField(key)).alias(name)
@@ -76,7 +77,8 @@ def reject_reasons(decoded: DataFrame) -> Column:
     rid = first_present(c("measurement_id"), c("alias_id"))
     e = clean_double(first_present(c("sampling_point_easting"), c("alias_easting")))
     n = clean_double(first_present(c("sampling_point_northing"), c("alias_northing")))
-    bad = (e.isNotNull() & to_int(e).isNull()) | (n.isNotNull() & to_int(n).isNull())
+    bad = (e >= F.lit(2147483648.0)) | (e <= F.lit(-2147483649.0)) \
+        | (n >= F.lit(2147483648.0)) | (n <= F.lit(-2147483649.0))
     return (F.when(c("corrupt"), F.lit("bad_json"))
             .when(rid.isNull(), F.lit("null_id"))
             .when(bad, F.lit("bad_coordinates")))
