@@ -96,36 +96,31 @@ def _order_col(seq) -> Column:
     return F.col(seq) if isinstance(seq, str) else seq
 
 
-def _tagged(stored: DataFrame, changes: DataFrame, seq) -> DataFrame:
-    """Stored rows (source 0) and change rows with an id (source 1), one layout.
-
-    ``seq`` orders the change rows (a column name or any orderable column,
-    such as a struct of record positions).  A ``written_at`` column on the
-    changes, when present, becomes the first-write time of new ids.
-    """
+def _changes(changes: DataFrame, seq) -> DataFrame:
+    """Change rows with an id, in the stored layout, with ``__seq`` and ``__written``."""
     ch = changes.filter(F.col("id").isNotNull())
-    order = _order_col(seq)
-    ch = ch.withColumn("__seq", order)
-    seq_type = ch.schema["__seq"].dataType
-    s = conform(stored).select(*MEASUREMENT_COLUMNS, F.lit(0).alias("__src"),
-                               F.lit(None).cast(seq_type).alias("__seq"))
-    cols = []
+    cols = [F.col("id")]
     for field in MEASUREMENT_SCHEMA.fields:
-        if field.name == "inserted_at":
-            src = F.col("written_at") if "written_at" in ch.columns else F.lit(None)
-            cols.append(src.cast(field.dataType).alias(field.name))
-        elif field.name in ch.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    c = ch.select(*cols, F.lit(1).alias("__src"), F.col("__seq"))
-    return s.unionByName(c)
+        if field.name in ("id", "inserted_at"):
+            continue
+        src = F.col(field.name).cast(field.dataType) if field.name in ch.columns else F.lit(None).cast(field.dataType)
+        cols.append(src.alias(field.name))
+    written = F.col("written_at").cast("timestamp") if "written_at" in ch.columns else F.lit(None).cast("timestamp")
+    return ch.select(*cols, _order_col(seq).alias("__seq"), written.alias("__written"))
+
+
+def _join_stored(stored: DataFrame, per_id: DataFrame) -> DataFrame:
+    """Full outer join of the stored table with one aggregated change row per id.
+
+    The hash table is built from the aggregated changes, so the stored table
+    is shuffled once on ``id`` and streamed, never sorted.
+    """
+    st = conform(stored).select(*[F.col(c).alias(f"__s_{c}") for c in MEASUREMENT_COLUMNS])
+    return st.join(per_id.hint("shuffle_hash"), st["__s_id"] == per_id["id"], "full_outer")
 
 
 def _first_write(now: Column | None) -> Column:
-    """Stored ids keep their time; new ids take their earliest change time, else ``now``."""
-    return F.coalesce(F.max(F.when(F.col("__src") == 0, F.col("inserted_at"))),
-                      F.min(F.when(F.col("__src") == 1, F.col("inserted_at"))),
+    return F.coalesce(F.col("__s_inserted_at"), F.col("__first_written"),
                       now if now is not None else F.current_timestamp()).alias("inserted_at")
 
 
@@ -133,25 +128,37 @@ def merge_coalesce(stored: DataFrame, changes: DataFrame, seq="seq",
                    now: Column | None = None) -> DataFrame:
     """Per id and column, the newest non-null change value wins, else the stored value.
 
-    ``false`` is a value and overwrites ``true``; a null never erases.  Stored
-    ids keep ``inserted_at``; new ids get ``now`` (the merge time).
+    ``seq`` orders the change rows (a column name or an orderable column such
+    as a struct of record positions).  ``false`` is a value and overwrites
+    ``true``; a null never erases.  Stored ids keep ``inserted_at``; new ids
+    take their earliest ``written_at`` when the changes carry one, else
+    ``now`` (the merge time).  Replayed change rows (same ``seq``, same row)
+    cannot change the result.
     """
-    u = _tagged(stored, changes, seq)
-    order = F.struct(F.col("__src"), F.col("__seq"))
-    aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in MERGED_COLUMNS]
-    merged = u.groupBy("id").agg(*aggs, _first_write(now))
-    return merged.select(*MEASUREMENT_COLUMNS)
+    ch = _changes(changes, seq)
+    per_id = ch.groupBy("id").agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("__seq"))).alias(c) for c in MERGED_COLUMNS],
+        F.min("__written").alias("__first_written"))
+    joined = _join_stored(stored, per_id)
+    return joined.select(
+        F.coalesce(F.col("__s_id"), F.col("id")).alias("id"),
+        *[F.coalesce(F.col(c), F.col(f"__s_{c}")).alias(c) for c in MERGED_COLUMNS],
+        _first_write(now)).select(*MEASUREMENT_COLUMNS)
 
 
 def merge_replace(stored: DataFrame, changes: DataFrame, seq="seq",
                   now: Column | None = None) -> DataFrame:
     """Per id, the newest change row replaces the whole stored row, nulls included."""
-    u = _tagged(stored, changes, seq)
-    row = F.struct(*[F.col(c) for c in MERGED_COLUMNS])
-    merged = u.groupBy("id").agg(F.max_by(row, F.struct(F.col("__src"), F.col("__seq"))).alias("__r"),
-                                 _first_write(now))
-    return merged.select("id", *[F.col("__r").getField(c).alias(c) for c in MERGED_COLUMNS],
-                         "inserted_at").select(*MEASUREMENT_COLUMNS)
+    ch = _changes(changes, seq)
+    per_id = ch.groupBy("id").agg(
+        F.max_by(F.struct(*[F.col(c) for c in MERGED_COLUMNS]), F.col("__seq")).alias("__r"),
+        F.min("__written").alias("__first_written"))
+    joined = _join_stored(stored, per_id)
+    changed = F.col("id").isNotNull()
+    return joined.select(
+        F.coalesce(F.col("__s_id"), F.col("id")).alias("id"),
+        *[F.when(changed, F.col("__r").getField(c)).otherwise(F.col(f"__s_{c}")).alias(c) for c in MERGED_COLUMNS],
+        _first_write(now)).select(*MEASUREMENT_COLUMNS)
 
 
 def insert_missing(stored: DataFrame, changes: DataFrame, seq: str = "seq",

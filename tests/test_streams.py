@@ -123,3 +123,18 @@ def test_monolith_stream_replaces_rows(spark, folder, tmp_path):
     ids = [r.id for r in table.select("id").collect()]
     assert len(ids) == len(set(ids))
     assert isinstance(table.toPandas(), pd.DataFrame)
+
+
+def test_latest_start_sees_only_new_files(spark, folder):
+    import time
+
+    feed = read_table(spark, folder, "feed_messages")
+    feed_dir = new_run_dir(spark, "test_latest_feed")
+    out = new_run_dir(spark, "test_latest_out")
+    feed.limit(100).write.parquet(feed_dir)
+    jobs.run_feed_reader(spark, feed_dir, out, starting="latest")
+    assert not os.path.exists(f"{out}/records") or spark.read.parquet(f"{out}/records").count() == 0
+    time.sleep(1.5)
+    feed.write.mode("append").parquet(feed_dir)
+    jobs.run_feed_reader(spark, feed_dir, out, starting="latest")
+    assert spark.read.parquet(f"{out}/records").count() == feed.dropDuplicates(["feed_partition", "msg_offset"]).count()
