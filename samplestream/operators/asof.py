@@ -38,11 +38,14 @@ def previous_value(probes: DataFrame, history: DataFrame, probe_id: str, key: st
         return F.floor(F.unix_micros(t) / F.lit(bucket_micros))
 
     valid = F.col(key).isNotNull() & F.col(time).isNotNull()
-    p = probes.filter(valid).select(F.col(probe_id).alias("__pid"), F.col(key).alias("__k"),
-                                    F.col(time).alias("__t"))
+    # Probes that cannot match get a key of their own, so they pass through the
+    # same plan (the input is read once) without collecting in one partition.
+    probe_key = F.when(valid, F.col(key).cast("string")) \
+        .otherwise(F.concat(F.lit("\u0000"), F.col(probe_id).cast("string")))
+    p = probes.select(F.col(probe_id).alias("__pid"), probe_key.alias("__k"), F.col(time).alias("__t"))
     h = history.filter(valid & F.col(value).isNotNull() & F.col(tiebreak).isNotNull()).select(
-        F.col(key).alias("__k"), F.col(time).alias("__t"), F.col(tiebreak).cast("string").alias("__id"),
-        F.col(value).cast("double").alias("__v"))
+        F.col(key).cast("string").alias("__k"), F.col(time).alias("__t"),
+        F.col(tiebreak).cast("string").alias("__id"), F.col(value).cast("double").alias("__v"))
     p = p.withColumn("__b", bucket(F.col("__t")))
     h = h.withColumn("__b", bucket(F.col("__t")))
 
@@ -57,7 +60,7 @@ def previous_value(probes: DataFrame, history: DataFrame, probe_id: str, key: st
 
     last_per_bucket = h.groupBy("__k", "__b").agg(
         F.max_by("__v", F.struct("__t", "__id")).alias("__last"))
-    probe_buckets = p.select("__k", "__b").distinct()
+    probe_buckets = in_bucket.select("__k", "__b").distinct()
     buckets = (probe_buckets.select("__k", "__b", F.lit(0).alias("__kind"),
                                     F.lit(None).cast("double").alias("__last"))
                .unionByName(last_per_bucket.withColumn("__kind", F.lit(1))))
@@ -65,7 +68,7 @@ def previous_value(probes: DataFrame, history: DataFrame, probe_id: str, key: st
     carry = (buckets.withColumn("__carry", F.last("__last", ignorenulls=True).over(wc))
              .filter(F.col("__kind") == 0).select("__k", "__b", "__carry"))
 
-    matched = in_bucket.join(carry, ["__k", "__b"], "left").select(
-        F.col("__pid").alias(probe_id), F.coalesce(F.col("__in"), F.col("__carry")).alias(out))
-    unmatched = probes.filter(~valid).select(F.col(probe_id), F.lit(None).cast("double").alias(out))
-    return matched.unionByName(unmatched)
+    joined = in_bucket.join(carry, [in_bucket["__k"] == carry["__k"], in_bucket["__b"].eqNullSafe(carry["__b"])],
+                            "left")
+    return joined.select(F.col("__pid").alias(probe_id),
+                         F.coalesce(F.col("__in"), F.col("__carry")).alias(out))

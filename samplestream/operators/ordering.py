@@ -31,16 +31,17 @@ def bucketed_position(df: DataFrame, order: list[Column], bucket: Column,
     """
     by = list(by or [])
     b = "__bucket"
-    tagged = df.withColumn(b, bucket)
-    counts = tagged.groupBy(*by, b).agg(F.count(F.lit(1)).alias("__n"))
+    keys = by + [b]
+    numbered = df.withColumn(b, bucket).withColumn(
+        "__inner", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    # Bucket sizes come from the numbered rows (already partitioned by group and
+    # bucket), so the input is read and shuffled once.
+    counts = numbered.groupBy(*keys).agg(F.max("__inner").alias("__n"))
     offsets = counts.withColumn(
         "__offset",
         F.coalesce(F.sum("__n").over(Window.partitionBy(*by).orderBy(b)
                                      .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ).drop("__n")
-    inner = F.row_number().over(Window.partitionBy(*by, b).orderBy(*order))
-    numbered = tagged.withColumn("__inner", inner)
-    keys = by + [b]
     joined = numbered.join(offsets, [numbered[k].eqNullSafe(offsets[k]) for k in keys], "inner")
     for k in keys:
         joined = joined.drop(offsets[k])
