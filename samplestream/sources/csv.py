@@ -23,6 +23,9 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_export_csv(df: DataFrame, path: str) -> None:
-    """Write rows as header CSV that :func:`read_export_csv` reads back unchanged."""
-    (df.write.mode("overwrite").options(**CSV_OPTIONS).option("quoteAll", "false")
+    """Write rows as header CSV that :func:`read_export_csv` reads back unchanged.
+
+    The target must not exist yet; nothing is ever overwritten.
+    """
+    (df.write.mode("errorifexists").options(**CSV_OPTIONS).option("quoteAll", "false")
      .option("emptyValue", '""').csv(path))

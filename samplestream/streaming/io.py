@@ -1,9 +1,10 @@
 """Stream sources and idempotent micro-batch sinks.
 
 Feeds are folders (or single files) of Parquet records.  Micro-batch outputs
-are written to ``{root}/batch_id={n}`` with overwrite, so a batch replayed
-after a failure replaces its own earlier attempt and nothing is counted
-twice; readers see the folder as a table partitioned by ``batch_id``.
+are written to ``{root}/batch_id={n}``; a batch replayed after a failure
+either finds its output complete and skips it, or replaces its own
+incomplete attempt, so nothing is counted twice.  Readers see the folder as a
+table partitioned by ``batch_id``.
 """
 
 from __future__ import annotations
@@ -76,8 +77,17 @@ def distinct_stream_records(stream: DataFrame, watermark: str | None = DEDUPE_WA
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch output; a replay of the same batch overwrites it."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
+    """Write one micro-batch output exactly once.
+
+    A replayed batch whose output is already complete (``_SUCCESS`` present)
+    is skipped; an incomplete folder left by a failed attempt of this same
+    batch is replaced.
+    """
+    path = f"{root.rstrip('/')}/batch_id={batch_id}"
+    fs, done = _fs(df.sparkSession, f"{path}/_SUCCESS")
+    if fs.exists(done):
+        return
+    df.write.mode("overwrite").parquet(path)
 
 
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:

@@ -249,7 +249,7 @@ def run_batch_metrics(spark: SparkSession, feed_path: str, out: str, trigger_sec
         elapsed = time.perf_counter() - started
         row = spark.createDataFrame([(int(batch_id), int(records), float(elapsed))],
                                     "batch_id bigint, records bigint, batch_seconds double")
-        row.write.mode("overwrite").parquet(f"{out}/metrics/batch={batch_id}")
+        io.write_batch(row, f"{out}/metrics", batch_id)
 
     _run(parsed, checkpoint, handle, {"processingTime": f"{trigger_seconds} seconds"})
 
