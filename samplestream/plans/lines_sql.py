@@ -179,3 +179,13 @@ SELECT count(*)::BIGINT AS messages,
                           AND sample_time IS NOT NULL)::BIGINT AS target_count
 FROM classified
 """)
+
+_REPLAY_ORDER = f"""
+SELECT line_no, {_ROUTE} AS producer_region,
+       row_number() OVER (PARTITION BY {_ROUTE} ORDER BY {_PARSED_TIME} ASC NULLS FIRST, line_no)::BIGINT AS position
+FROM sample_rows
+"""
+
+ORDER_BY_TIME_SQL = _REPLAY_ORDER
+
+FIRST_N_PER_REGION_SQL = f"SELECT * FROM ({_REPLAY_ORDER}) WHERE position <= 100"

@@ -38,3 +38,28 @@ SELECT feed_partition, msg_offset,
        {_first("_producer_region")} AS producer_region
 FROM records WHERE {_OBJECT}
 """
+
+
+def _clean_int_outside(text: str) -> str:
+    from samplestream.plans.lines_sql import _clean
+    d = _clean(text)
+    return f"({d} >= 2147483648.0 OR {d} <= -2147483649.0)"
+
+
+QUARANTINE_REJECTS_SQL = f"""
+WITH {_DISTINCT},
+fields AS (
+  SELECT feed_partition, msg_offset, payload, {_OBJECT} AS is_object,
+         {_first("@id", "id")} AS id,
+         {_first("sample.samplingPoint.easting", "easting")} AS e,
+         {_first("sample.samplingPoint.northing", "northing")} AS n
+  FROM records),
+reasons AS (
+  SELECT feed_partition, msg_offset, payload,
+         CASE WHEN NOT is_object THEN 'bad_json'
+              WHEN id IS NULL THEN 'null_id'
+              WHEN coalesce({_clean_int_outside("e")}, false) OR coalesce({_clean_int_outside("n")}, false)
+                THEN 'bad_coordinates' END AS reason
+  FROM fields)
+SELECT feed_partition, msg_offset, reason, payload FROM reasons WHERE reason IS NOT NULL
+"""

@@ -1,6 +1,6 @@
 import pytest
 
-from samplestream.plans import messages, messages_sql, models, models_sql, store
+from samplestream.plans import feeds, lines_sql, messages, messages_sql, models, models_sql, store
 
 from oracle import assert_same, duck
 
@@ -17,6 +17,9 @@ CASES = [
     (models.scoring_features, models_sql.SCORING_FEATURES_SQL),
     (messages.decode_messages, messages_sql.DECODE_MESSAGES_SQL),
     (messages.resolve_fields, messages_sql.RESOLVE_FIELDS_SQL),
+    (messages.quarantine_rejects, messages_sql.QUARANTINE_REJECTS_SQL),
+    (feeds.order_by_time, lines_sql.ORDER_BY_TIME_SQL),
+    (feeds.first_n_per_region, lines_sql.FIRST_N_PER_REGION_SQL),
 ]
 
 
