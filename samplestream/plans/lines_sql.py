@@ -189,3 +189,89 @@ FROM sample_rows
 ORDER_BY_TIME_SQL = _REPLAY_ORDER
 
 FIRST_N_PER_REGION_SQL = f"SELECT * FROM ({_REPLAY_ORDER}) WHERE position <= 100"
+
+
+def _geo_ctes(source: str, e_col: str, n_col: str, rounds: int = 10) -> str:
+    """CTEs ``geo0`` … ``geo_out`` adding latitude/longitude (degrees) to ``source``.
+
+    ``e_col``/``n_col`` are finite-or-null doubles.  The footpoint latitude is
+    iterated a fixed number of rounds (each shrinks the error about 1000x).
+    """
+    import math
+    a, b, f0 = 6377563.396, 6356256.909, 0.9996012717
+    lat0, lon0, e0, n0 = math.radians(49.0), math.radians(-2.0), 400000.0, -100000.0
+    e2 = 1 - b * b / (a * a)
+    n = (a - b) / (a + b)
+
+    def arc(p: str) -> str:
+        d, s = f"({p} - {lat0!r})", f"({p} + {lat0!r})"
+        return (f"({b * f0!r} * (({1 + n + 1.25 * n * n + 1.25 * n ** 3!r}) * {d}"
+                f" - ({3 * n + 3 * n * n + 21 / 8 * n ** 3!r}) * sin({d}) * cos({s})"
+                f" + ({15 / 8 * n * n + 15 / 8 * n ** 3!r}) * sin(2 * {d}) * cos(2 * {s})"
+                f" - ({35 / 24 * n ** 3!r}) * sin(3 * {d}) * cos(3 * {s})))")
+
+    ctes = [f"geo0 AS (SELECT *, CASE WHEN {e_col} IS NOT NULL AND {n_col} IS NOT NULL "
+            f"THEN {lat0!r} END AS __phi FROM {source})"]
+    for i in range(1, rounds + 1):
+        ctes.append(f"geo{i} AS (SELECT * REPLACE (__phi + ({n_col} - ({n0!r}) - {arc('__phi')}) / {a * f0!r} "
+                    f"AS __phi) FROM geo{i - 1})")
+    ctes.append(f"""geo_t AS (SELECT *, tan(__phi) AS __t, 1 / cos(__phi) AS __sec, {e_col} - {e0!r} AS __de,
+       {a * f0!r} / sqrt(1 - {e2!r} * sin(__phi) * sin(__phi)) AS __nu,
+       {a * f0 * (1 - e2)!r} / pow(1 - {e2!r} * sin(__phi) * sin(__phi), 1.5) AS __rho FROM geo{rounds})""")
+    ctes.append("""geo_out AS (SELECT * EXCLUDE (__phi, __t, __sec, __de, __nu, __rho),
+       degrees(__phi - __t / (2 * __rho * __nu) * pow(__de, 2)
+               + __t / (24 * __rho * pow(__nu, 3)) * (5 + 3 * __t * __t + (__nu / __rho - 1)
+                                                        - 9 * __t * __t * (__nu / __rho - 1)) * pow(__de, 4)
+               - __t / (720 * __rho * pow(__nu, 5)) * (61 + 90 * __t * __t + 45 * pow(__t, 4)) * pow(__de, 6))
+         AS latitude,
+       degrees(""" + f"{lon0!r}" + """ + __sec / __nu * __de
+               - __sec / (6 * pow(__nu, 3)) * (__nu / __rho + 2 * __t * __t) * pow(__de, 3)
+               + __sec / (120 * pow(__nu, 5)) * (5 + 28 * __t * __t + 24 * pow(__t, 4)) * pow(__de, 5)
+               - __sec / (5040 * pow(__nu, 7)) * (61 + 662 * __t * __t + 1320 * pow(__t, 4)
+                                                  + 720 * pow(__t, 6)) * pow(__de, 7))
+         AS longitude
+  FROM geo_t)""")
+    return ",\n".join(ctes)
+
+
+_COORDS = f"""coords AS (
+  SELECT line_no,
+         CASE WHEN isfinite({_clean("sampling_point_easting", commas=False)})
+              THEN {_clean("sampling_point_easting", commas=False)} END AS __ge,
+         CASE WHEN isfinite({_clean("sampling_point_northing", commas=False)})
+              THEN {_clean("sampling_point_northing", commas=False)} END AS __gn
+  FROM sample_rows)"""
+
+GEOLOCATE_SQL = f"""
+WITH {_COORDS},
+{_geo_ctes("coords", "__ge", "__gn")}
+SELECT line_no, latitude, longitude FROM geo_out
+"""
+
+VIOLATION_EVENTS_SQL = f"""
+WITH {CLEANED_LINES},
+{_COORDS},
+{_geo_ctes("coords", "__ge", "__gn")}
+SELECT c.line_no, c.id, c.sampling_point, c.sample_time, c.determinand, c.value, c.unit, c."limit", c.severity,
+       c.is_violation, c.violation_level, c.region, c.producer_region, g.latitude, g.longitude
+FROM classified c JOIN geo_out g USING (line_no)
+WHERE c."limit" IS NOT NULL AND c.value IS NOT NULL
+"""
+
+
+def _raw_json() -> str:
+    from samplestream.schemas import EXPORT_FIELDS
+    parts = ", ".join(f"""CASE WHEN {c} IS NOT NULL THEN '"{f}":' || to_json({c}) END"""
+                      for c, f in EXPORT_FIELDS.items())
+    return f"('{{' || array_to_string(list_filter([{parts}], lambda x: x IS NOT NULL), ',') || '}}')"
+
+
+ENRICH_READINGS_SQL = f"""
+WITH {CLEANED_LINES},
+{_COORDS},
+{_geo_ctes("coords", "__ge", "__gn")},
+raw AS (SELECT line_no, {_raw_json()} AS raw_data FROM sample_rows)
+SELECT e.line_no, e.id, e.sampling_point, e.sample_time, e.determinand, e.value, e.unit, e.easting, e.northing,
+       g.latitude, g.longitude, e.region, e.producer_region, r.raw_data
+FROM enriched e JOIN geo_out g USING (line_no) JOIN raw r USING (line_no)
+"""

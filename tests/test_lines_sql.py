@@ -27,3 +27,14 @@ CASES = [
 def test_line_jobs_match_sql(spark, data_root, job, sql, scale):
     folder = f"{data_root}/{scale}"
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+GEO_CASES = [(lines.geolocate, lines_sql.GEOLOCATE_SQL), (rules.violation_events, lines_sql.VIOLATION_EVENTS_SQL),
+             (lines.enrich_readings, lines_sql.ENRICH_READINGS_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", GEO_CASES, ids=[c[0].__name__ for c in GEO_CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_position_jobs_match_sql(spark, data_root, job, sql, scale):
+    folder = f"{data_root}/{scale}"
+    assert_same(job(spark, folder), duck(folder), sql)
