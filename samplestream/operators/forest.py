@@ -93,6 +93,17 @@ def latest_complete(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/v{done[-1]:06d}" if done else None
 
 
+# Loaded models by version path; a version never changes once marked complete,
+# so micro-batches reuse the loaded model until a newer version appears.
+_LOADED: dict[str, PipelineModel] = {}
+
+
 def load_latest(spark: SparkSession, root: str) -> PipelineModel | None:
+    """The newest complete model under ``root`` (loaded once per version), or None."""
     path = latest_complete(spark, root)
-    return PipelineModel.load(path) if path else None
+    if path is None:
+        return None
+    if path not in _LOADED:
+        _LOADED.clear()
+        _LOADED[path] = PipelineModel.load(path)
+    return _LOADED[path]
