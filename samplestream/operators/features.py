@@ -64,11 +64,14 @@ def scaling_stats(features: DataFrame) -> DataFrame:
 
 
 def apply_scaling(features: DataFrame, stats: DataFrame) -> DataFrame:
-    """Centre and scale each feature with a one-row statistics table."""
-    joined = features.crossJoin(F.broadcast(stats))
-    return joined.select(*[c for c in features.columns if c not in FEATURES],
-                         *[((F.col(c) - F.col(f"{c}_mean")) / F.col(f"{c}_std")).alias(c) for c in FEATURES]) \
-        .select(*features.columns)
+    """Centre and scale each feature with the one-row statistics table.
+
+    The single statistics row (ten numbers) is read once and applied as
+    constants, so no join is needed.
+    """
+    row = stats.first()
+    scaled = {c: (F.col(c) - F.lit(float(row[f"{c}_mean"]))) / F.lit(float(row[f"{c}_std"])) for c in FEATURES}
+    return features.select(*[scaled[c].alias(c) if c in scaled else F.col(c) for c in features.columns])
 
 
 def scaling_sql(stats_row) -> str:

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from samplestream.sources.feed import RECORD_KEY
 
-DEDUPE_WATERMARK = "1 day"
+# Exact by default: every record key is remembered.  Set a delay such as
+# "1 day" to bound the state when broker times only grow; a record whose broker
+# time lags the newest seen by more than the delay is then treated as late.
+DEDUPE_WATERMARK = None
 
 
 def _fs(spark: SparkSession, path: str):
@@ -67,9 +70,10 @@ def read_feed_stream(spark: SparkSession, path: str, checkpoint: str, starting:
 def distinct_stream_records(stream: DataFrame, watermark: str | None = DEDUPE_WATERMARK) -> DataFrame:
     """Drop redelivered records (exact copies sharing partition and offset).
 
-    With a watermark on the broker append time the dedupe state is bounded:
-    a copy is recognised while its broker time is within ``watermark`` of the
-    newest seen.  ``None`` keeps every key forever (exact, unbounded state).
+    ``None`` (the default) keeps every record key in the state store, which is
+    exact.  With a watermark on the broker append time the state is bounded: a
+    copy is recognised while its broker time is within ``watermark`` of the
+    newest seen, and older records are dropped as late.
     """
     if watermark:
         return stream.withWatermark("broker_time", watermark).dropDuplicates(RECORD_KEY + ["broker_time"])

@@ -4,7 +4,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from samplestream.operators import online, rules
@@ -201,6 +200,4 @@ def test_hot_key_window_is_split_by_bucket(spark):
     hist = spark.createDataFrame([("A", ts(10), "h1", 5.0)], "k string, t timestamp, id string, v double")
     probes = spark.createDataFrame([(1, "A", ts(11))], "pid int, k string, t timestamp")
     plan = previous_value(probes, hist, "pid", "k", "t", "v", "id")._jdf.queryExecution().executedPlan().toString()
-    assert "__b" in plan
-    w = Window.partitionBy("k")
-    assert w is not None
+    assert "hashpartitioning(__k" in plan and "__b" in plan
