@@ -13,7 +13,7 @@ from samplestream.plans.rules import select_target_rows
 from samplestream.schemas import FEATURES_STRUCT, TARGET_DETERMINAND
 from samplestream.session import work_root
 from samplestream.sources import store
-from samplestream.sources.tables import read_table
+from samplestream.sources.tables import bounded_broadcast, read_table
 
 TRAINING_THRESHOLD = 500
 
@@ -89,11 +89,14 @@ def previous_by_region(spark: SparkSession, tables: str) -> DataFrame:
     return probes.select("line_no", "region").join(found, "line_no").select("line_no", "region", "previous_value")
 
 
-def station_or_region_previous(probes: DataFrame, stored: DataFrame, probe_id: str) -> DataFrame:
+def station_or_region_previous(probes: DataFrame, stored: DataFrame, probe_id: str,
+                               only_probe_keys: bool = False) -> DataFrame:
     """Previous value at the probe's station, or in its region when it has no station.
 
     Both lookups run as one as-of pass over a tagged key, with the history
-    entered once per key kind.
+    entered once per key kind.  With ``only_probe_keys`` (small probe sets such
+    as a micro-batch) the history is first cut to the probes' keys by a semi
+    join, so only those stations' history is shuffled.
     """
     key = F.when(F.col("sampling_point").isNotNull(), F.concat(F.lit("S|"), F.col("sampling_point"))) \
         .otherwise(F.concat(F.lit("R|"), F.col("region")))
@@ -103,12 +106,16 @@ def station_or_region_previous(probes: DataFrame, stored: DataFrame, probe_id: s
             .select(F.concat(F.lit("S|"), F.col("sampling_point")).alias("__key"), "sample_time", "id", "value")
             .unionByName(h.filter(F.col("region").isNotNull())
                          .select(F.concat(F.lit("R|"), F.col("region")).alias("__key"), "sample_time", "id", "value")))
+    if only_probe_keys:
+        wanted = bounded_broadcast(p.select("__key").filter(F.col("__key").isNotNull()).distinct())
+        hist = hist.join(wanted, "__key", "left_semi")
     return previous_value(p, hist, probe_id, "__key", "sample_time", "value", "id")
 
 
-def scoring_rows(targets: DataFrame, stored: DataFrame, probe_id: str = "line_no") -> DataFrame:
+def scoring_rows(targets: DataFrame, stored: DataFrame, probe_id: str = "line_no",
+                 only_probe_keys: bool = False) -> DataFrame:
     """Target rows with the five prediction features (previous value 0.0 when none)."""
-    prev = station_or_region_previous(targets, stored, probe_id)
+    prev = station_or_region_previous(targets, stored, probe_id, only_probe_keys)
     unix_time, hour, dow, month = feat.time_features(F.col("sample_time"))
     joined = targets.join(prev, probe_id, "left")
     return joined.select(probe_id, "id", "sampling_point", "region", "sample_time", "value",

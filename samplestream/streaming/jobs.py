@@ -100,7 +100,7 @@ def _prediction_events(online: DataFrame, stored: DataFrame, model) -> DataFrame
     rows = online.withColumn("__rid", F.concat_ws("/", F.col("feed_partition").cast("string"),
                                                   F.col("msg_offset").cast("string")))
     if model is not None:
-        scored = forest.score(model, scoring_rows(rows, stored, "__rid"), ["__rid"], "__forest")
+        scored = forest.score(model, scoring_rows(rows, stored, "__rid", only_probe_keys=True), ["__rid"], "__forest")
         rows = rows.join(scored, "__rid", "left").withColumns({
             "predicted_value": F.col("__forest"), "predicted_model": F.lit(forest.MODEL_NAME)}).drop("__forest")
     else:

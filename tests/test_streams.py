@@ -138,3 +138,17 @@ def test_latest_start_sees_only_new_files(spark, folder):
     feed.write.mode("append").parquet(feed_dir)
     jobs.run_feed_reader(spark, feed_dir, out, starting="latest")
     assert spark.read.parquet(f"{out}/records").count() == feed.dropDuplicates(["feed_partition", "msg_offset"]).count()
+
+
+def test_prediction_stream_uses_newest_complete_forest(spark, data_root, tmp_path):
+    from samplestream.plans import models
+
+    folder = os.path.join(data_root, "sf0.01")
+    models_dir = str(tmp_path / "models")
+    assert models.retrain_and_publish(spark, folder, num_trees=5, models_dir=models_dir).first().trained
+    events = streams.prediction_stream(spark, folder, models_dir=models_dir).collect()
+    assert events and {e.predicted_model for e in events} == {"random_forest"}
+    assert all(e.predicted_value is not None and math.isfinite(e.predicted_value) for e in events)
+    online_only = streams.prediction_stream(spark, folder, models_dir=str(tmp_path / "empty")).collect()
+    assert {e.predicted_model for e in online_only} == {"online_sgd"}
+    assert len(online_only) == len(events)
