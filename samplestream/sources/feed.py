@@ -26,8 +26,14 @@ PAYLOAD_SCHEMA = T.StructType([T.StructField(k, T.StringType()) for k in DECODED
 
 
 def distinct_records(feed: DataFrame) -> DataFrame:
-    """One row per record; redeliveries are exact copies and collapse."""
-    return feed.dropDuplicates(RECORD_KEY)
+    """One row per record; redeliveries are exact copies and collapse.
+
+    Because a redelivered record repeats the whole row, a row-level
+    ``distinct`` gives one row per ``(feed_partition, msg_offset)``; it plans as
+    a hash aggregate that collapses copies before the shuffle, where a keyed
+    ``dropDuplicates`` would sort the whole feed twice.
+    """
+    return feed.distinct()
 
 
 def is_json_object(payload: Column) -> Column:
