@@ -14,3 +14,9 @@ def present(c: Column) -> Column:
 def first_present(*cols: Column) -> Column:
     """The first value that is neither null nor the empty string, else null."""
     return F.coalesce(*[present(c) for c in cols])
+
+
+def source_id(raw_data: Column, fallback: Column) -> Column:
+    """The non-empty ``@id`` inside a raw-data JSON object, else ``fallback``."""
+    inner = F.get_json_object(raw_data, "$['@id']")
+    return F.coalesce(F.when(inner != F.lit(""), inner), fallback)

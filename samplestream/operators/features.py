@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from samplestream.functions.text import source_id
 from samplestream.functions.times import epoch_seconds, utc_hour, utc_month, utc_weekday
 from samplestream.operators.reports import top_k
 from samplestream.schemas import TARGET_DETERMINAND
@@ -25,7 +26,6 @@ def training_window(stored: DataFrame, limit: int = TRAINING_LIMIT) -> DataFrame
     The selection is a bounded top-k (at most ``limit`` rows meet in one
     task), so numbering and lagging the kept rows stay bounded too.
     """
-    from samplestream.plans.store import source_id
     rows = eligible_history(stored).select(
         "id", source_id(F.col("raw_data"), F.col("id")).alias("source_id"), "sample_time", "value")
     kept = top_k(rows, limit, [F.col("sample_time").desc(), F.col("id").desc()], "__rank")
