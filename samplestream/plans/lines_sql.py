@@ -275,3 +275,11 @@ SELECT e.line_no, e.id, e.sampling_point, e.sample_time, e.determinand, e.value,
        g.latitude, g.longitude, e.region, e.producer_region, r.raw_data
 FROM enriched e JOIN geo_out g USING (line_no) JOIN raw r USING (line_no)
 """
+
+VIOLATION_DETAILS_SQL = _with("""
+SELECT line_no, id, is_violation AS violation,
+       CASE WHEN "limit" IS NOT NULL AND value IS NOT NULL AND determinand IS NOT NULL
+            THEN map([determinand], [{'value': value, 'limit': "limit", 'severity': severity,
+                                      'is_violation': is_violation, 'level': violation_level}]) END AS violations
+FROM classified
+""")
