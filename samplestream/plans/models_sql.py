@@ -106,3 +106,29 @@ SELECT p.line_no, epoch_us(p.sample_time) / 1e6 AS unix_time,
        CAST(month(p.sample_time AT TIME ZONE 'UTC') AS INTEGER) AS month
 FROM probes p
 """
+
+ONLINE_REGRESSION_SQL = f"""
+WITH RECURSIVE rows AS (
+  SELECT id, coalesce(sampling_point, region) AS model_key, sample_time, value,
+         epoch_us(sample_time) / 1e6 AS x
+  FROM measurements WHERE {_ELIGIBLE}),
+stats AS (
+  SELECT *, row_number() OVER w AS step, avg(x) OVER w AS m,
+         CASE WHEN count(*) OVER w = 1 THEN 1.0 ELSE greatest(coalesce(stddev_samp(x) OVER w, 0.0), 1e-6) END
+           AS sd,
+         coalesce(lag(value) OVER (PARTITION BY model_key ORDER BY sample_time, id), 0.0) AS label
+  FROM rows
+  WINDOW w AS (PARTITION BY model_key ORDER BY sample_time, id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+zs AS (SELECT id, model_key, step, (x - m) / sd AS z, label FROM stats),
+sgd(model_key, step, w, b) AS (
+  SELECT DISTINCT model_key, 0::BIGINT, 0.0::DOUBLE, 0.0::DOUBLE FROM zs
+  UNION ALL
+  SELECT s.model_key, s.step + 1,
+         s.w * (1 - 0.0001 * (0.01 / pow(s.step + 1, 0.25)))
+           - (0.01 / pow(s.step + 1, 0.25)) * (s.w * z.z + s.b - z.label) * z.z,
+         s.b - (0.01 / pow(s.step + 1, 0.25)) * (s.w * z.z + s.b - z.label)
+  FROM sgd s JOIN zs z ON z.model_key IS NOT DISTINCT FROM s.model_key AND z.step = s.step + 1)
+SELECT z.id, z.model_key, z.step::BIGINT AS step, z.z, z.label, s.w * z.z + s.b AS predicted_value,
+       'online_sgd' AS predicted_model
+FROM zs z JOIN sgd s ON s.model_key IS NOT DISTINCT FROM z.model_key AND s.step = z.step
+"""

@@ -15,6 +15,7 @@ CASES = [
     (models.previous_by_station, models_sql.PREVIOUS_BY_STATION_SQL),
     (models.previous_by_region, models_sql.PREVIOUS_BY_REGION_SQL),
     (models.scoring_features, models_sql.SCORING_FEATURES_SQL),
+    (models.online_regression, models_sql.ONLINE_REGRESSION_SQL),
     (messages.decode_messages, messages_sql.DECODE_MESSAGES_SQL),
     (messages.resolve_fields, messages_sql.RESOLVE_FIELDS_SQL),
     (messages.quarantine_rejects, messages_sql.QUARANTINE_REJECTS_SQL),
