@@ -17,9 +17,14 @@ CSV_OPTIONS = {
 }
 
 
-def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a header CSV with all columns as strings, nothing trimmed or typed."""
-    return spark.read.options(**CSV_OPTIONS).csv(path)
+def read_export_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read a header CSV with all columns as strings, nothing trimmed or typed.
+
+    ``multi_line`` allows line breaks inside quoted fields, but then each file
+    is read by one task; exports known to have none can pass ``False`` so
+    large files are split across the cluster.
+    """
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
 
 
 def write_export_csv(df: DataFrame, path: str) -> None:
