@@ -94,8 +94,15 @@ def assign_region(spark: SparkSession, tables: str) -> DataFrame:
         F.coalesce(sp, grid_cell(F.col("sampling_point_easting"), F.col("sampling_point_northing"))).alias("region"))
 
 
-def enrich_readings(spark: SparkSession, tables: str) -> DataFrame:
-    """Enriched readings of every storable line (rejects go to :func:`line_quarantine`)."""
+def enrich_readings(spark: SparkSession, tables: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Enriched readings of every storable line.
+
+    Rejected lines (no id, or an unstorable coordinate) are left out; they are
+    what :func:`line_quarantine` returns, and are also written to
+    ``quarantine_dir`` when one is given.
+    """
+    if quarantine_dir:
+        line_quarantine(spark, tables).write.mode("append").parquet(quarantine_dir)
     return enrich_lines(_lines(spark, tables))
 
 

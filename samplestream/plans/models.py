@@ -13,6 +13,7 @@ from samplestream.plans.rules import select_target_rows
 from samplestream.schemas import FEATURES_STRUCT, TARGET_DETERMINAND
 from samplestream.session import work_root
 from samplestream.sources import store
+from samplestream.sources.feed import keyed_messages, publish
 from samplestream.sources.tables import bounded_broadcast, read_table
 
 TRAINING_THRESHOLD = 500
@@ -223,6 +224,7 @@ def prediction_events(spark: SparkSession, tables: str, has_forest: bool | None
         "predicted_model", F.struct(unix_time, hour, dow, month).cast(FEATURES_STRUCT).alias("features"))
     events = events.cache()
     target = store_dir or f"{work_root(spark)}/samplestream/prediction_events/{spark.sparkContext.applicationId}"
+    publish(keyed_messages(events, F.col("sampling_point")), f"{target}/prediction_feed")
     changes = events.select("id", "sampling_point", "sample_time", "determinand", "value",
                             "predicted_value", "predicted_model", F.col("line_no").alias("seq"))
     store.write_version(store.merge_coalesce(stored, changes), spark, target)

@@ -107,3 +107,8 @@ def publish(messages: DataFrame, folder: str, partition_by: list[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
+
+
+def keyed_messages(events: DataFrame, key: Column) -> DataFrame:
+    """Events as keyed JSON messages (``msg_key``, ``value``), every field kept."""
+    return events.select(key.alias("msg_key"), json_with_nulls(*[F.col(c) for c in events.columns]).alias("value"))

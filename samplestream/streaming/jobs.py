@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from samplestream.operators import forest, rules
 from samplestream.operators.enrich import enrich_fields
-from samplestream.operators.reports import hourly_aggregate as hourly_batch
 from samplestream.schemas import ENRICHED_COLUMNS, FEATURES_STRUCT, MEASUREMENT_COLUMNS, TARGET_DETERMINAND
 from samplestream.sources import feed, store
 from samplestream.streaming import io
@@ -158,6 +157,7 @@ def run_violations(spark: SparkSession, feed_path: str, limits: DataFrame, store
             *RECORD, "id", "sampling_point", "sample_time", "determinand", "value", "unit", "limit",
             "severity", "is_violation", "violation_level", "region", "producer_region", "latitude", "longitude")
         io.write_batch(events, f"{out}/events", batch_id)
+        io.write_batch(feed.keyed_messages(events, F.col("sampling_point")), f"{out}/violation_feed", batch_id)
         io.write_batch(rules.critical_alerts(checked).select(*RECORD, "sampling_point", "determinand", "value",
                                                              "limit", "severity", "alert"),
                        f"{out}/alerts", batch_id)
@@ -185,6 +185,8 @@ def run_predictions(spark: SparkSession, feed_path: str, stored: DataFrame, mode
         model = forest.load_latest(spark, models_dir)
         events = _prediction_events(batch, stored, model).persist()
         io.write_batch(events.drop("broker_time"), f"{out}/events", batch_id)
+        io.write_batch(feed.keyed_messages(events.drop("broker_time"), F.col("sampling_point")),
+                       f"{out}/prediction_feed", batch_id)
         io.write_batch(_model_rows(events, batch_id), f"{out}/changes", batch_id)
         io.write_batch(batch.select(*RECORD, "id", "model_key", "step", "z", "label", "predicted_value"),
                        f"{out}/online", batch_id)
@@ -277,12 +279,17 @@ def run_modular(spark: SparkSession, feed_path: str, limits: DataFrame, stored:
         checked = rules.check_limits(kept, limits)
         io.write_batch(rejected_records(records), f"{out}/quarantine", batch_id)
         io.write_batch(_enriched_feed(kept), f"{out}/enriched_feed", batch_id)
-        io.write_batch(rules.violation_events(checked).select(*RECORD, "id", "sampling_point", "determinand",
-                                                             "value", "limit", "severity", "violation_level"),
-                       f"{out}/violation_events", batch_id)
+        violation_events = rules.violation_events(checked).select(
+            *RECORD, "id", "sampling_point", "sample_time", "determinand", "value", "unit", "limit", "severity",
+            "is_violation", "violation_level", "region", "producer_region", "latitude", "longitude")
+        io.write_batch(violation_events, f"{out}/violation_events", batch_id)
+        io.write_batch(feed.keyed_messages(violation_events, F.col("sampling_point")), f"{out}/violation_feed",
+                       batch_id)
         model = forest.load_latest(spark, models_dir)
         events = _prediction_events(batch.filter(F.col("kind") == "model"), stored, model)
         io.write_batch(events.drop("broker_time"), f"{out}/prediction_events", batch_id)
+        io.write_batch(feed.keyed_messages(events.drop("broker_time"), F.col("sampling_point")),
+                       f"{out}/prediction_feed", batch_id)
         rule_rows = _rule_rows(checked, batch_id)
         model_rows = _model_rows(events, batch_id)
         io.write_batch(rule_rows.unionByName(model_rows, allowMissingColumns=True), f"{out}/changes", batch_id)
