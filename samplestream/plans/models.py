@@ -196,25 +196,38 @@ def best_predictions(enriched: DataFrame, stored: DataFrame, model) -> DataFrame
     return scored.unionByName(untimed)
 
 
-def _model_for(spark: SparkSession, stored: DataFrame, has_forest: bool | None, num_trees: int):
+def _model_for(spark: SparkSession, stored: DataFrame, has_forest: bool | None, num_trees: int,
+               models_dir: str | None = None):
+    """The forest to score with, or None for the online model.
+
+    ``has_forest=False`` always means the online model.  Otherwise the newest
+    published version under ``models_dir`` is used; without one, a forest is
+    fitted on stored history when it is enough (or when ``has_forest`` is True).
+    """
+    if has_forest is False:
+        return None
+    published = forest.load_latest(spark, models_dir or models_root(spark))
+    if published is not None:
+        return published
     if has_forest is None:
         has_forest = _history(stored).limit(TRAINING_THRESHOLD).count() >= TRAINING_THRESHOLD
     return _fit_from_history(stored, num_trees) if has_forest else None
 
 
 def predict_best(spark: SparkSession, tables: str, has_forest: bool | None = None,
-                 num_trees: int = forest.NUM_TREES) -> DataFrame:
-    """Forest predictions when a forest exists (by default: enough history), else online ones."""
+                 num_trees: int = forest.NUM_TREES, models_dir: str | None = None) -> DataFrame:
+    """Forest predictions when a forest exists (published, or fitted on enough history), else online ones."""
     stored = _stored(spark, tables)
-    model = _model_for(spark, stored, has_forest, num_trees)
+    model = _model_for(spark, stored, has_forest, num_trees, models_dir)
     return best_predictions(enrich_lines(read_table(spark, tables, "sample_rows")), stored, model)
 
 
 def prediction_events(spark: SparkSession, tables: str, has_forest: bool | None = None,
-                      num_trees: int = forest.NUM_TREES, store_dir: str | None = None) -> DataFrame:
+                      num_trees: int = forest.NUM_TREES, store_dir: str | None = None,
+                      models_dir: str | None = None) -> DataFrame:
     """Prediction events for target lines; predictions also merged into the stored table."""
     stored = _stored(spark, tables)
-    model = _model_for(spark, stored, has_forest, num_trees)
+    model = _model_for(spark, stored, has_forest, num_trees, models_dir)
     enriched = enrich_lines(read_table(spark, tables, "sample_rows"))
     preds = best_predictions(enriched, stored, model)
     targets = select_target_rows(enriched)

@@ -177,3 +177,16 @@ def test_forest_laws_and_saved_version(spark, data_root, tmp_path):
     feats = models.training_features(read_table(spark, folder, "measurements"))
     preds = [r.p for r in forest.score(model, feats, ["id"], "p").collect()]
     assert all(math.isfinite(p) and lo <= p <= hi for p in preds)
+
+
+def test_predict_best_paths(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.01")
+    online_rows = models.predict_best(spark, folder, has_forest=False).collect()
+    assert {r.predicted_model for r in online_rows} <= {"online_sgd", "none"}
+    assert all(r.predicted_value is None for r in online_rows if r.predicted_model == "none")
+    models_dir = str(tmp_path / "published")
+    models.retrain_and_publish(spark, folder, num_trees=5, models_dir=models_dir)
+    forest_rows = models.predict_best(spark, folder, models_dir=models_dir).collect()
+    assert len(forest_rows) == len(online_rows)
+    assert {r.predicted_model for r in forest_rows} <= {"random_forest", "none"}
+    assert all(math.isfinite(r.predicted_value) for r in forest_rows if r.predicted_model == "random_forest")
