@@ -228,7 +228,9 @@ def prediction_events(spark: SparkSession, tables: str, has_forest: bool | None
     """Prediction events for target lines; predictions also merged into the stored table."""
     stored = _stored(spark, tables)
     model = _model_for(spark, stored, has_forest, num_trees, models_dir)
-    enriched = enrich_lines(read_table(spark, tables, "sample_rows"))
+    # The enriched lines feed both the predictions and the event rows; keep them
+    # for the length of this job rather than enriching twice.
+    enriched = enrich_lines(read_table(spark, tables, "sample_rows")).persist()
     preds = best_predictions(enriched, stored, model)
     targets = select_target_rows(enriched)
     unix_time, hour, dow, month = feat.time_features(F.col("sample_time"))
@@ -241,6 +243,7 @@ def prediction_events(spark: SparkSession, tables: str, has_forest: bool | None
     changes = events.select("id", "sampling_point", "sample_time", "determinand", "value",
                             "predicted_value", "predicted_model", F.col("line_no").alias("seq"))
     store.write_version(store.merge_coalesce(stored, changes), spark, target)
+    enriched.unpersist()
     return events
 
 
