@@ -190,3 +190,16 @@ def test_predict_best_paths(spark, data_root, tmp_path):
     assert len(forest_rows) == len(online_rows)
     assert {r.predicted_model for r in forest_rows} <= {"random_forest", "none"}
     assert all(math.isfinite(r.predicted_value) for r in forest_rows if r.predicted_model == "random_forest")
+
+
+def test_kafka_records_map_to_feed_layout(spark):
+    import datetime as dt
+
+    from samplestream.sources.kafka import _as_feed
+    when = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    kafka_like = spark.createDataFrame(
+        [(b"AN-1", b'{"@id": "M-1"}', "raw", 2, 7, when)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    row = _as_feed(kafka_like).first()
+    assert (row.msg_offset, row.topic, row.feed_partition, row.msg_key, row.payload) == \
+        (7, "raw", 2, "AN-1", '{"@id": "M-1"}')
