@@ -171,7 +171,7 @@ def run_violations(spark: SparkSession, feed_path: str, limits: DataFrame, store
         batch.unpersist()
 
     _run(enriched_records(spark, feed_path, checkpoint, **opts), checkpoint, handle)
-    _compact(spark, stored, out, store.merge_coalesce)
+    compact(spark, stored, out, store.merge_coalesce)
 
 
 def run_predictions(spark: SparkSession, feed_path: str, stored: DataFrame, models_dir: str, out: str,
@@ -193,7 +193,7 @@ def run_predictions(spark: SparkSession, feed_path: str, stored: DataFrame, mode
         events.unpersist()
 
     _run(online, checkpoint, handle)
-    _compact(spark, stored, out, store.merge_coalesce)
+    compact(spark, stored, out, store.merge_coalesce)
 
 
 def run_online(spark: SparkSession, feed_path: str, out: str, **opts) -> None:
@@ -296,7 +296,7 @@ def run_modular(spark: SparkSession, feed_path: str, limits: DataFrame, stored:
         batch.unpersist()
 
     _run(merged_stream, checkpoint, handle)
-    _compact(spark, stored, out, store.merge_coalesce)
+    compact(spark, stored, out, store.merge_coalesce)
 
 
 def run_monolith(spark: SparkSession, feed_path: str, limits: DataFrame, stored: DataFrame, models_dir: str,
@@ -323,11 +323,16 @@ def run_monolith(spark: SparkSession, feed_path: str, limits: DataFrame, stored:
         batch.unpersist()
 
     _run(enriched, checkpoint, handle)
-    _compact(spark, stored, out, store.merge_replace)
+    compact(spark, stored, out, store.merge_replace)
 
 
-def _compact(spark: SparkSession, stored: DataFrame, out: str, how) -> None:
-    """Write the stored table merged with every change row as a new version under ``out/store``."""
+def compact(spark: SparkSession, stored: DataFrame, out: str, how=store.merge_coalesce) -> None:
+    """Write the stored table merged with every change row as a new version under ``out/store``.
+
+    Stream jobs call this when they finish; a continuously running stream can
+    call it on a schedule of its own.  The merge reads the change rows in
+    record order, so running it again gives the same table.
+    """
     changes = io.read_batches(spark, f"{out}/changes", None) if _has(spark, f"{out}/changes") else None
     if changes is None:
         store.write_version(stored, spark, f"{out}/store")
