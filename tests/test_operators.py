@@ -201,3 +201,13 @@ def test_hot_key_window_is_split_by_bucket(spark):
     probes = spark.createDataFrame([(1, "A", ts(11))], "pid int, k string, t timestamp")
     plan = previous_value(probes, hist, "pid", "k", "t", "v", "id")._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(__k" in plan and "__b" in plan
+
+
+def test_running_stats_windows_are_split_by_bucket(spark):
+    """Row-level windows of the running statistics are partitioned by (key, bucket)."""
+    df = spark.createDataFrame([("r1", "k", ts(1), 1.0), ("r2", "k", ts(2, day=14), 2.0)],
+                               "id string, model_key string, sample_time timestamp, value double")
+    z = online.running_zscore(df, "model_key", "sample_time", ["sample_time", "id"])
+    plan = z._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(model_key" in plan and "__b" in plan
+    assert [r.step for r in z.orderBy("sample_time").collect()] == [1, 2]
