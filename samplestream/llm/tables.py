@@ -67,3 +67,15 @@ def numbered(df: DataFrame, key: str, order: str, name: str, buckets: int = 1024
     joined = placed.join(first, placed[key].eqNullSafe(first["_key"]) & (placed["_bucket"] == first["_its"]))
     return (joined.withColumn(name, F.col("_first") + F.row_number().over(inside) - 1)
             .drop("_bucket", "_key", "_its", "_first"))
+
+
+def large_batches(batches: Iterator[pa.RecordBatch], rows: int = 200_000) -> Iterator[pa.RecordBatch]:
+    """Join small batches of short values, for work whose cost is mostly per batch."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            held = []
+    if any(b.num_rows for b in held):
+        yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
