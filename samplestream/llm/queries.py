@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from samplestream.llm import mixing, sharding, simhash
+from samplestream.llm import (decontamination as leaks, lattice, mixing, quality, sharding, simhash, token_trie,
+                              training_order as order, urls, weak_labels)
 from samplestream.sources.tables import read_table
 
 
@@ -13,11 +14,46 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.shard_slots(read_table(spark, folder, "documents"))
 
 
+def lattice_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under the subword lattice model, beside a smoothed word model."""
+    return lattice.document_scores(read_table(spark, folder, "documents"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document under the likeliest segmentation."""
+    return token_trie.token_counts(read_table(spark, folder, "documents"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether it is kept."""
+    return quality.judged(read_table(spark, folder, "documents"))
+
+
+def training_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard files of token sequences in shuffled order, one row per sequence."""
+    return order.materialised(read_table(spark, folder, "documents"))
+
+
+def url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return urls.judged(read_table(spark, folder, "pages"))
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.duplicate_groups(read_table(spark, folder, "documents"))
 
 
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document from a scorer trained on weak labels."""
+    return weak_labels.scored(read_table(spark, folder, "documents"))
+
+
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that repeat passages of the benchmark."""
+    return leaks.benchmark_hits(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes from every document."""
     return mixing.source_mix(read_table(spark, folder, "documents"))

@@ -26,14 +26,14 @@ _REPEAT_STEPS = 8
 
 def votes(stats: Column) -> list[Column]:
     """1 for good, 0 for bad, -1 for no opinion, from the counts and vector of a text."""
-    def vote(bad: Column, good: Column) -> Column:
-        return F.when(bad, 0).when(good, 1).otherwise(-1)
+    def defect(found: Column) -> Column:
+        return F.when(found, 0).otherwise(-1)
 
-    words, letters = F.greatest(stats["n_words"], F.lit(1)), stats["vector"]
-    symbols, repeats = stats["n_symbols"] / words, stats["n_repeat_words"] / words
-    long_enough = stats["n_words"] >= 20
-    return [vote(symbols > 0.3, symbols < 0.05), vote(letters[2] > 0.5, letters[2] < 0.3), vote(letters[3] > 0.3, letters[3] < 0.15),
-            vote(repeats > 0.4, long_enough & (repeats < 0.2)), vote(stats["n_dup_lines"] > 10, long_enough & (stats["n_dup_lines"] == 0))]
+    words, vector = F.greatest(stats["n_words"], F.lit(1)), stats["vector"]
+    symbols, repeats, letters = stats["n_symbols"] / words, stats["n_repeat_words"] / words, stats["word_chars"] / words
+    ordinary = (symbols < 0.05) & (vector[2] < 0.3) & (vector[3] < 0.2) & (repeats < 0.2)
+    return [defect(symbols > 0.3), defect(vector[2] > 0.5), defect(vector[3] > 0.25), defect(repeats > 0.4),
+            defect((letters < 2) | (letters > 15)), F.when(ordinary, 1).otherwise(-1)]
 
 
 def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
@@ -89,7 +89,7 @@ def scored(docs: DataFrame, train_rows: int = 20_000) -> DataFrame:
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000))
     voted = saved(docs.select(draw.alias("draw"), text_statistics("text").alias("stats"))
                   .select("draw", F.array(*votes(F.col("stats"))).alias("votes")), "votes")
-    patterns = voted.groupBy("votes").count().toPandas()  # at most 3 ** 5 rows
+    patterns = voted.groupBy("votes").count().toPandas()  # at most 2 ** 6 rows
     total = int(patterns["count"].sum())
     good = posteriors(np.stack(patterns["votes"]).astype(int), patterns["count"].to_numpy()) if total else []
     labels = {tuple(map(int, v)): float(g) for v, g in zip(patterns["votes"], good)}
