@@ -36,6 +36,9 @@ def _least(links: DataFrame) -> DataFrame:
 
 
 def _to_least(links: DataFrame, now: DataFrame) -> DataFrame:
-    """Link the neighbour of each row of ``now`` to its node's smallest neighbour."""
-    return (now.join(_least(links), F.col("a") == F.col("node"))
+    """Link the neighbour of each row of ``now`` to its node's smallest neighbour.
+
+    The small side is saved first, so that the join can split a node with very many links.
+    """
+    return (now.join(saved(_least(links), "least"), F.col("a") == F.col("node"))
             .select(F.greatest("b", "least").alias("a"), F.least("b", "least").alias("b")).filter("a <> b").distinct())

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +34,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: Ends every document and fills its last sequence.
 END = 50256
 _ROUNDS = 4
+_RUN = re.compile(r" (?:\s|\Z)")
 
 
 def rank_file(path: str | None = None) -> str:
@@ -40,7 +43,7 @@ def rank_file(path: str | None = None) -> str:
 
 
 class Encoder(dict):
-    """Encodes texts to little-endian 16-bit token ids; remembers the words it has met."""
+    """Encodes texts to 16-bit token ids; remembers those of words that follow a blank."""
 
     def __init__(self, ranks: bytes, held_words: int = 400_000):
         super().__init__()
@@ -49,20 +52,24 @@ class Encoder(dict):
         self.held_words = held_words
 
     def __missing__(self, word: str) -> bytes:
-        self[word] = ids = np.array(self.encoding.encode_ordinary(word), "<u2").tobytes()
+        self[word] = ids = self._ids(" " + word)
         return ids
 
+    def _ids(self, text: str) -> bytes:
+        return array("H", self.encoding.encode_ordinary(text)).tobytes()
+
     def encode(self, text: str) -> bytes:
         """A single blank before a word belongs to the word, so words can be encoded one by one.
 
-        Runs of white space are tokens of their own; texts with such runs are encoded whole.
+        Runs of white space are tokens of their own; texts in which a blank
+        starts a run or ends the text are encoded whole.
         """
         if len(self) > self.held_words:
             self.clear()
+        if _RUN.search(text):
+            return self._ids(text)
         first, *words = text.split(" ")
-        if any(not word or word[0].isspace() for word in words):
-            return np.array(self.encoding.encode_ordinary(text), "<u2").tobytes()
-        return self[first] + b"".join([self[" " + word] for word in words])
+        return self._ids(first) + b"".join(map(self.__getitem__, words))
 
 
 def permuted(index: np.ndarray, count: int, key: int) -> np.ndarray:
