@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 _PATTERN = (
     r"^(?:([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})|([0-9]{4})([0-9]{2})([0-9]{2}))"
     r"(?:[T ](?:([0-9]{2}):([0-9]{2})(?::([0-9]{2}))?|([0-9]{2})([0-9]{2})([0-9]{2}))"
-    r"(?:\.([0-9]+))?)?"
+    r"(?:\.([0-9]{1,6})[0-9]*)?)?"
     r"(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
 

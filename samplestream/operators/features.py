@@ -70,6 +70,8 @@ def apply_scaling(features: DataFrame, stats: DataFrame) -> DataFrame:
     constants, so no join is needed.
     """
     row = stats.first()
+    if row is None or row[f"{FEATURES[0]}_mean"] is None:  # no rows, nothing to scale
+        return features.select(*[F.col(c).cast("double").alias(c) if c in FEATURES else F.col(c) for c in features.columns])
     scaled = {c: (F.col(c) - F.lit(float(row[f"{c}_mean"]))) / F.lit(float(row[f"{c}_std"])) for c in FEATURES}
     return features.select(*[scaled[c].alias(c) if c in scaled else F.col(c) for c in features.columns])
 

@@ -18,6 +18,7 @@ from samplestream.operators.features import FEATURES, scaling_sql, scaling_stats
 
 NUM_TREES = 200
 SEED = 42
+TRAINING_PARTITIONS = 16
 MAX_DEPTH = 30          # the deepest tree Spark builds
 # Deep trees need one pass over the data per level; a larger node batch and
 # cached node ids cut the number and cost of those passes.
@@ -43,10 +44,11 @@ def fit_forest(features: DataFrame, num_trees: int = NUM_TREES, seed: int = SEED
     """Fit scaling and forest on rows carrying the five features and ``value``.
 
     The training rows come from a bounded top-k and arrive in one partition;
-    they are spread over the cluster first so every tree level is computed in
-    parallel.
+    they are dealt to a fixed number of partitions by their values and sorted,
+    so that the same rows and seed give the same forest on any cluster.
     """
-    spread = features.repartition(features.sparkSession.sparkContext.defaultParallelism).cache()
+    row_hash = F.xxhash64(*features.columns)
+    spread = features.repartition(TRAINING_PARTITIONS, row_hash).sortWithinPartitions(row_hash).cache()
     stats_row = scaling_stats(spread).first()
     model = forest_pipeline(stats_row, num_trees, seed, max_depth, prediction_col).fit(spread)
     spread.unpersist()

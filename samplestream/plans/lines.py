@@ -115,6 +115,7 @@ def line_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 def region_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Lines per producer region plus a grand total row."""
     routed = _lines(spark, tables).select(producer_region(F.col("sampling_point_notation")).alias("producer_region"))
-    out = routed.rollup("producer_region").agg(F.count(F.lit(1)).alias("records"),
-                                               F.grouping("producer_region").alias("g"))
-    return out.select("producer_region", (F.col("g") == 1).alias("is_total"), "records")
+    counts = routed.groupBy("producer_region").agg(F.count(F.lit(1)).alias("records"))
+    total = counts.agg(F.coalesce(F.sum("records"), F.lit(0)).alias("records"))  # a row even for an empty table
+    return counts.select("producer_region", F.lit(False).alias("is_total"), "records").unionByName(
+        total.select(F.lit(None).cast("string").alias("producer_region"), F.lit(True).alias("is_total"), "records"))

@@ -242,7 +242,7 @@ def prediction_events(spark: SparkSession, tables: str, has_forest: bool | None
     publish(keyed_messages(events, F.col("sampling_point")), f"{target}/prediction_feed")
     changes = events.select("id", "sampling_point", "sample_time", "determinand", "value",
                             "predicted_value", "predicted_model", F.col("line_no").alias("seq"))
-    store.write_version(store.merge_coalesce(stored, changes), spark, target)
+    store.write_version(store.merge_coalesce(stored, changes, only=["predicted_value", "predicted_model"]), spark, target)
     enriched.unpersist()
     return events
 

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from samplestream.functions.numbers import clean_double
 from samplestream.functions.text import first_present
 from samplestream.schemas import EXPORT_FIELDS, PROVENANCE_FIELDS, SHORT_ALIASES
-from samplestream.sources.tables import spread
 
 RECORD_KEY = ["feed_partition", "msg_offset"]
 
@@ -36,8 +35,15 @@ def distinct_records(feed: DataFrame) -> DataFrame:
     return feed.distinct()
 
 
+# A bare number after a key: the quote before the colon closes the key, since it follows neither
+# a backslash nor anything that stands before an opening quote.
+_BARE_NUMBER = r'(?<=[^\\:,{\[\s])"\s*:\s*(-?[0-9][0-9.eE+-]*)(?=\s*[,}])'
+
+
 def is_json_object(payload: Column) -> Column:
-    return payload.isNotNull() & F.json_object_keys(payload).isNotNull()
+    """True for the text of one JSON object with nothing after it; single-quoted keys are not JSON."""
+    whole = F.rtrim(payload).endswith("}") & F.try_parse_json(payload).isNotNull()
+    return F.coalesce(whole & F.json_object_keys(payload).isNotNull(), F.lit(False))
 
 
 def decode_payloads(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -47,8 +53,8 @@ def decode_payloads(records: DataFrame, keep: list[str] | None = None) -> DataFr
     every field is null.  Numbers keep their written text (``0`` stays ``0``).
     """
     keep = keep if keep is not None else [c for c in records.columns if c != "payload"]
-    parsed = F.from_json(F.col("payload"), PAYLOAD_SCHEMA)
-    staged = spread(records).select(*keep, F.col("payload").alias("raw_json"),
+    parsed = F.from_json(F.regexp_replace("payload", _BARE_NUMBER, '":"$1"'), PAYLOAD_SCHEMA)
+    staged = records.select(*keep, F.col("payload").alias("raw_json"),
                             (~is_json_object(F.col("payload"))).alias("corrupt"),
                             parsed.alias("__p"))
     fields = [F.when(~F.col("corrupt"), F.col("__p").getField(key)).alias(name)
@@ -66,7 +72,8 @@ def resolve_fields(decoded: DataFrame, keep: list[str], only_objects: bool = Tru
         first_present(c("measurement_id"), c("alias_id")).alias("id"),
         first_present(c("sampling_point_label"), c("sampling_point_notation"),
                       c("alias_sampling_point")).alias("sampling_point"),
-        first_present(c("sample_date_time"), c("alias_sample_date_time")).alias("sample_time_text"),
+        first_present(c("sample_date_time"), c("alias_sample_date_time"),
+                      F.get_json_object("raw_json", "$.sample_time")).alias("sample_time_text"),
         first_present(c("determinand_label"), c("alias_determinand")).alias("determinand"),
         first_present(c("determinand_unit"), c("alias_unit")).alias("unit"),
         first_present(c("sampling_point_easting"), c("alias_easting")).alias("easting_text"),

@@ -110,13 +110,9 @@ def _changes(changes: DataFrame, seq) -> DataFrame:
 
 
 def _join_stored(stored: DataFrame, per_id: DataFrame) -> DataFrame:
-    """Full outer join of the stored table with one aggregated change row per id.
-
-    The hash table is built from the aggregated changes, so the stored table
-    is shuffled once on ``id`` and streamed, never sorted.
-    """
+    """Full outer join of the stored table with one aggregated change row per id."""
     st = conform(stored).select(*[F.col(c).alias(f"__s_{c}") for c in MEASUREMENT_COLUMNS])
-    return st.join(per_id.hint("shuffle_hash"), st["__s_id"] == per_id["id"], "full_outer")
+    return st.join(per_id, st["__s_id"] == per_id["id"], "full_outer")
 
 
 def _first_write(now: Column | None) -> Column:
@@ -124,8 +120,14 @@ def _first_write(now: Column | None) -> Column:
                       now if now is not None else F.current_timestamp()).alias("inserted_at")
 
 
+def _merged(column: str, keep_stored: bool) -> Column:
+    newest = F.coalesce(F.col(column), F.col(f"__s_{column}"))
+    kept = F.when(F.col("__s_id").isNotNull(), F.col(f"__s_{column}")).otherwise(newest) if keep_stored else newest
+    return kept.alias(column)
+
+
 def merge_coalesce(stored: DataFrame, changes: DataFrame, seq="seq",
-                   now: Column | None = None) -> DataFrame:
+                   now: Column | None = None, only: list[str] | None = None) -> DataFrame:
     """Per id and column, the newest non-null change value wins, else the stored value.
 
     ``seq`` orders the change rows (a column name or an orderable column such
@@ -133,7 +135,8 @@ def merge_coalesce(stored: DataFrame, changes: DataFrame, seq="seq",
     ``true``; a null never erases.  Stored ids keep ``inserted_at``; new ids
     take their earliest ``written_at`` when the changes carry one, else
     ``now`` (the merge time).  Replayed change rows (same ``seq``, same row)
-    cannot change the result.
+    cannot change the result.  With ``only``, stored rows change in the columns
+    that it names and keep all others.
     """
     ch = _changes(changes, seq)
     per_id = ch.groupBy("id").agg(
@@ -142,7 +145,7 @@ def merge_coalesce(stored: DataFrame, changes: DataFrame, seq="seq",
     joined = _join_stored(stored, per_id)
     return joined.select(
         F.coalesce(F.col("__s_id"), F.col("id")).alias("id"),
-        *[F.coalesce(F.col(c), F.col(f"__s_{c}")).alias(c) for c in MERGED_COLUMNS],
+        *[_merged(c, only is not None and c not in only) for c in MERGED_COLUMNS],
         _first_write(now)).select(*MEASUREMENT_COLUMNS)
 
 

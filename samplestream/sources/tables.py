@@ -20,17 +20,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input that has fewer partitions than the cluster has cores.
-
-    Small inputs (a single file or row group) would otherwise run CPU-heavy
-    per-row work on one core.  Large inputs already have many splits and are
-    returned unchanged, so no shuffle is added at scale.  Streaming frames are
-    left alone (their micro-batches are spread inside ``foreachBatch``).
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

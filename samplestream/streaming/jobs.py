@@ -10,6 +10,7 @@ is there, then stop); pass a processing-time trigger to run continuously.
 
 from __future__ import annotations
 
+from functools import partial
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -193,7 +194,7 @@ def run_predictions(spark: SparkSession, feed_path: str, stored: DataFrame, mode
         events.unpersist()
 
     _run(online, checkpoint, handle)
-    compact(spark, stored, out, store.merge_coalesce)
+    compact(spark, stored, out, partial(store.merge_coalesce, only=["predicted_value", "predicted_model"]))
 
 
 def run_online(spark: SparkSession, feed_path: str, out: str, **opts) -> None:
