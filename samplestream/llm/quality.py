@@ -102,7 +102,7 @@ def concentrated(vectors: np.ndarray, share: float = 0.75) -> tuple[np.ndarray,
         before = now
 
 
-def usual_statistics(stats: DataFrame, part_rows: int = 20_000, least_rows: int = 100) -> DataFrame:
+def usual_statistics(stats: DataFrame, part_rows: int = 2_000, least_rows: int = 100) -> DataFrame:
     """``centre`` and ``inverse`` scatter (flattened) for each ``its_lang`` and ``its_source`` of ``stats``.
 
     ``stats`` has ``lang``, ``source``, ``seed`` (a hash of the row) and ``vector``.
