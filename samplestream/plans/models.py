@@ -140,23 +140,20 @@ def latest_value(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- online model --------------------------------------------------------
 
-def _zscored(rows: DataFrame, order: list[str]) -> DataFrame:
-    keyed = rows.withColumn("model_key", F.coalesce(F.col("sampling_point"), F.col("region")))
-    return online.running_zscore(keyed, "model_key", "sample_time", order)
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("model_key", F.coalesce(F.col("sampling_point"), F.col("region")))
 
 
 def running_zscore(spark: SparkSession, tables: str) -> DataFrame:
     """Running mean, sample deviation and z-score of sample time per station."""
     rows = _history(_stored(spark, tables))
-    return _zscored(rows, ["sample_time", "id"]).select("id", "model_key", "running_mean", "running_std", "z")
+    return online.running_zscore(_keyed(rows), "model_key", "sample_time", ["sample_time", "id"]) \
+        .select("id", "model_key", "running_mean", "running_std", "z")
 
 
 def online_rows(rows: DataFrame, order: list[str], row_id: str) -> DataFrame:
     needed = list(dict.fromkeys([row_id, *order, "sampling_point", "region", "value"]))
-    z = _zscored(rows.select(*needed), order)
-    labelled = online.with_previous_in_key(z, "model_key", order, "value", "label")
-    preds = online.online_predictions(labelled, "model_key", row_id)
-    return labelled.join(preds, row_id).withColumn("predicted_model", F.lit(online.MODEL_NAME))
+    return online.online_rows(_keyed(rows.select(*needed)), "sample_time", order, row_id)
 
 
 def online_regression(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from samplestream.plans.models import models_root
 from samplestream.session import new_run_dir
+from samplestream.sources import store
 from samplestream.sources.tables import read_table
 from samplestream.streaming import jobs
 
@@ -33,8 +34,8 @@ def preprocess_stream(spark: SparkSession, tables: str, out: str | None = None)
 def violation_stream(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Limit-check events of the streamed records; rule results merged into the stored table."""
     out = out or new_run_dir(spark, "violation_stream")
-    jobs.run_violations(spark, _feed(tables), read_table(spark, tables, "limits"),
-                        read_table(spark, tables, "measurements"), out)
+    jobs.run_violations(spark, _feed(tables), read_table(spark, tables, "limits"), out)
+    jobs.compact(spark, read_table(spark, tables, "measurements"), out)
     return spark.read.parquet(f"{out}/events").drop("batch_id")
 
 
@@ -42,16 +43,17 @@ def prediction_stream(spark: SparkSession, tables: str, models_dir: str | None =
                       out: str | None = None) -> DataFrame:
     """Prediction events of streamed BOD ATU records; predictions merged into the stored table."""
     out = out or new_run_dir(spark, "prediction_stream")
-    jobs.run_predictions(spark, _feed(tables), read_table(spark, tables, "measurements"),
-                         models_dir or models_root(spark), out)
-    return spark.read.parquet(f"{out}/events").drop("batch_id")
+    stored = read_table(spark, tables, "measurements")
+    jobs.run_predictions(spark, _feed(tables), stored, models_dir or models_root(spark), out)
+    jobs.compact(spark, stored, out, jobs.merge_predictions)
+    return spark.read.parquet(f"{out}/prediction_events").drop("batch_id", "broker_time")
 
 
 def online_regression_stream(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Online regression over the live feed with per-station state across batches."""
     out = out or new_run_dir(spark, "online_regression_stream")
     jobs.run_online(spark, _feed(tables), out)
-    return spark.read.parquet(f"{out}/online").drop("batch_id")
+    return spark.read.parquet(f"{out}/online").select(*jobs.ONLINE_COLUMNS)
 
 
 def hourly_aggregate_stream(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -64,7 +66,9 @@ def hourly_aggregate_stream(spark: SparkSession, tables: str, out: str | None =
 def batch_metrics_stream(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """One metrics row (records, processing seconds) per micro-batch of the raw feed."""
     out = out or new_run_dir(spark, "batch_metrics_stream")
-    jobs.run_batch_metrics(spark, _feed(tables), out)
+    query = jobs.run_batch_metrics(spark, _feed(tables), out, {"processingTime": "2 seconds"})
+    query.processAllAvailable()
+    query.stop()
     return spark.read.parquet(f"{out}/metrics").select("batch_id", "records", "batch_seconds")
 
 
@@ -72,18 +76,20 @@ def run_modular_stream(spark: SparkSession, tables: str, models_dir: str | None
                        out: str | None = None) -> DataFrame:
     """The deployed flow as one stream; returns the merged stored table."""
     out = out or new_run_dir(spark, "run_modular_stream")
-    jobs.run_modular(spark, _feed(tables), read_table(spark, tables, "limits"),
-                     read_table(spark, tables, "measurements"), models_dir or models_root(spark), out)
-    return jobs.stored_table(spark, out)
+    stored = read_table(spark, tables, "measurements")
+    jobs.run_modular(spark, _feed(tables), read_table(spark, tables, "limits"), stored,
+                     models_dir or models_root(spark), out)
+    return jobs.stored_table(spark, stored, out)
 
 
 def run_monolith_stream(spark: SparkSession, tables: str, models_dir: str | None = None,
                         out: str | None = None) -> DataFrame:
     """The single-process flow as one stream; returns the stored table after whole-row replaces."""
     out = out or new_run_dir(spark, "run_monolith_stream")
-    jobs.run_monolith(spark, _feed(tables), read_table(spark, tables, "limits"),
-                      read_table(spark, tables, "measurements"), models_dir or models_root(spark), out)
-    return jobs.stored_table(spark, out)
+    stored = read_table(spark, tables, "measurements")
+    jobs.run_monolith(spark, _feed(tables), read_table(spark, tables, "limits"), stored,
+                      models_dir or models_root(spark), out)
+    return jobs.stored_table(spark, stored, out, store.merge_replace)
 
 
 __all__ = ["read_feed_stream", "preprocess_stream", "violation_stream", "prediction_stream",

@@ -53,9 +53,14 @@ def _start_marker(spark: SparkSession, checkpoint: str) -> int:
     return now
 
 
-def read_feed_stream(spark: SparkSession, path: str, checkpoint: str, starting: str = "earliest",
+def read_feed_stream(spark: SparkSession, path: str | DataFrame, checkpoint: str, starting: str = "earliest",
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed as a stream of records, from the earliest or the latest position."""
+    """The feed as a stream of records, from the earliest or the latest position.
+
+    A stream that is already open, such as a Kafka topic, is used as it is.
+    """
+    if isinstance(path, DataFrame):
+        return path
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -94,11 +99,26 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
-    """All micro-batch outputs under ``root`` (empty with ``schema`` when none exist)."""
-    fs, hpath = _fs(spark, root)
-    if not fs.exists(hpath) or not [s for s in fs.listStatus(hpath) if s.getPath().getName().startswith("batch_id=")]:
-        if schema is None:
-            raise FileNotFoundError(root)
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(root)
+def read_batches(spark: SparkSession, root: str, before: int | None = None,
+                 newest: bool = False) -> DataFrame | None:
+    """Finished micro-batch outputs under ``root`` with their ``batch_id``, or None when there is none.
+
+    ``before`` leaves out that batch and later ones; ``newest`` takes only the last of the rest.
+    """
+    fs, pattern = _fs(spark, f"{root.rstrip('/')}/batch_id=*/_SUCCESS")
+    folders = [done.getPath().getParent() for done in fs.globStatus(pattern) or []]
+    found = sorted((int(folder.getName().split("=")[1]), folder.toString()) for folder in folders)
+    paths = [path for batch, path in found if before is None or batch < before]
+    if not paths:
+        return None
+    return spark.read.option("basePath", root).parquet(*(paths[-1:] if newest else paths))
+
+
+def saved_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Write one micro-batch and read it back as an ordinary table.
+
+    What follows then reads only the columns it needs, is planned adaptively,
+    and does not repeat the stream's own work when an executor is lost.
+    """
+    write_batch(batch, root, batch_id)
+    return spark.read.parquet(f"{root.rstrip('/')}/batch_id={batch_id}")

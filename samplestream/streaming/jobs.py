@@ -1,50 +1,60 @@
 """Streaming jobs over the raw feed.
 
-Every job reads the feed as a file stream with a checkpoint, drops
-redelivered records, and hands each micro-batch to ``foreachBatch`` code that
-reuses the batch operators.  Outputs are written per batch id (overwritten on
-replay) and merged on read, so a restart from the checkpoint neither loses
-nor repeats anything.  Jobs run with ``availableNow`` by default (process what
-is there, then stop); pass a processing-time trigger to run continuously.
+Every job reads the feed once as a stream with a checkpoint, drops redelivered
+records, and hands each micro-batch to ``foreachBatch`` code that reuses the
+batch operators.  Outputs are written per batch id (overwritten on replay), and
+the online model's state is one small table per batch, so a restart from the
+checkpoint neither loses nor repeats anything.
+
+A job takes the feed as a folder or as an open stream of records.  By default
+it processes what is there and stops.  With a ``trigger`` such as
+``{"processingTime": "2 seconds"}`` it returns the running query at once; call
+``stop()`` on that query to end it.  :func:`stored_table` shows the measurement
+table as of the newest finished micro-batch at any time.  Keyed messages go to
+folders below ``out``, or to ``publish(messages, feed_name, batch_id)``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from samplestream.operators import forest, rules
+from samplestream.operators import forest, online, rules
 from samplestream.operators.enrich import enrich_fields
 from samplestream.schemas import ENRICHED_COLUMNS, FEATURES_STRUCT, MEASUREMENT_COLUMNS, TARGET_DETERMINAND
 from samplestream.sources import feed, store
 from samplestream.streaming import io
-from samplestream.streaming.online_state import online_stream
 
 RECORD = ["feed_partition", "msg_offset"]
 RECORD_ORDER = ["broker_time", "feed_partition", "msg_offset"]
+ONLINE_COLUMNS = [*RECORD, "id", "model_key", "step", "z", "label", "predicted_value"]
+# A station's records of a micro-batch are cut by broker time, so that none meets in one task.
+CHUNK_MICROS = 600_000_000
 
+# How the change rows of predictions alter stored rows: only in these columns.
+merge_predictions = partial(store.merge_coalesce, only=["predicted_value", "predicted_model"])
 
-def _start(stream: DataFrame, checkpoint: str, handler, trigger: dict | None = None, name: str | None = None):
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
 
-
-def _run(stream: DataFrame, checkpoint: str, handler, trigger: dict | None = None) -> None:
-    query = _start(stream, checkpoint, handler, trigger)
-    if trigger and "processingTime" in trigger:
-        query.processAllAvailable()
-        query.stop()
-    else:
+def _run(stream: DataFrame, checkpoint: str, handler, trigger: dict | None = None,
+         output_mode: str = "append") -> StreamingQuery:
+    """Start a job; without a trigger, process all that is there first."""
+    query = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+             .foreachBatch(handler).trigger(**(trigger or {"availableNow": True})).start())
+    if trigger is None:
         query.awaitTermination()
+    return query
+
+
+def _publisher(out: str, publish: Callable | None) -> Callable:
+    return publish or (lambda messages, name, batch_id: io.write_batch(messages, f"{out}/{name}", batch_id))
 
 
-def enriched_records(spark: SparkSession, feed_path: str, checkpoint: str, starting: str = "earliest",
+def enriched_records(spark: SparkSession, feed_path: str | DataFrame, checkpoint: str, starting: str = "earliest",
                      watermark: str | None = io.DEDUPE_WATERMARK,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct feed records, decoded, enriched, with ``reject_reason`` (null when kept)."""
@@ -93,72 +103,102 @@ def _model_rows(events: DataFrame, batch_id: int) -> DataFrame:
                          F.current_timestamp().alias("written_at"), F.lit(batch_id).alias("batch"))
 
 
-def _prediction_events(online: DataFrame, stored: DataFrame, model) -> DataFrame:
-    """Prediction events of a batch: forest when a model exists, else the online values."""
-    from samplestream.operators.features import time_features
+def _online_batch(spark: SparkSession, targets: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """Online predictions of a micro-batch, continued from the state that the batch before left."""
+    carried = io.read_batches(spark, f"{out}/online_state", before=batch_id, newest=True)
+    carried = carried.drop("batch_id") if carried is not None else None
+    rows = targets.select(
+        "record_id", *RECORD_ORDER, "id", "sampling_point", "region", "sample_time", "value",
+        F.coalesce(F.col("sampling_point"), F.col("region")).alias("model_key"))
+    scored = online.online_rows(rows, "sample_time", RECORD_ORDER, "record_id", CHUNK_MICROS, carried)
+    scored = io.saved_batch(spark, scored.drop("__b"), f"{out}/online", batch_id)
+    io.write_batch(online.next_state(scored, carried), f"{out}/online_state", batch_id)
+    return scored
+
+
+def _with_forest(scored: DataFrame, history: DataFrame, model) -> DataFrame:
+    """Predictions of the forest in place of the online model's."""
     from samplestream.plans.models import scoring_rows
-    rows = online.withColumn("__rid", F.concat_ws("/", F.col("feed_partition").cast("string"),
-                                                  F.col("msg_offset").cast("string")))
+    rows = forest.score(model, scoring_rows(scored, history, "record_id", only_probe_keys=True), ["record_id"],
+                        "predicted_value")
+    return scored.drop("predicted_value").join(rows, "record_id", "left") \
+        .withColumn("predicted_model", F.lit(forest.MODEL_NAME))
+
+
+def _prediction_events(spark: SparkSession, kept: DataFrame, stored: DataFrame, models_dir: str, out: str,
+                       batch_id: int) -> DataFrame:
+    """Prediction events of a batch: from the newest complete forest, else from the online model."""
+    from samplestream.operators.features import time_features
+    rows = _online_batch(spark, _targets(kept), out, batch_id)
+    model = forest.load_latest(spark, models_dir)
     if model is not None:
-        scored = forest.score(model, scoring_rows(rows, stored, "__rid", only_probe_keys=True), ["__rid"], "__forest")
-        rows = rows.join(scored, "__rid", "left").withColumns({
-            "predicted_value": F.col("__forest"), "predicted_model": F.lit(forest.MODEL_NAME)}).drop("__forest")
-    else:
-        rows = rows.withColumn("predicted_model", F.lit("online_sgd"))
+        rows = _with_forest(rows, stored, model)
     unix_time, hour, dow, month = time_features(F.col("sample_time"))
-    return rows.select(*RECORD, "broker_time", "id", "sampling_point", "sample_time",
-                       F.lit(TARGET_DETERMINAND).alias("determinand"), "value", "predicted_value",
-                       "predicted_model",
-                       F.struct(unix_time, hour, dow, month).cast(FEATURES_STRUCT).alias("features"))
+    events = rows.select(*RECORD, "broker_time", "id", "sampling_point", "sample_time",
+                         F.lit(TARGET_DETERMINAND).alias("determinand"), "value", "predicted_value",
+                         "predicted_model",
+                         F.struct(unix_time, hour, dow, month).cast(FEATURES_STRUCT).alias("features"))
+    return io.saved_batch(spark, events, f"{out}/prediction_events", batch_id)
 
 
 def _targets(kept: DataFrame) -> DataFrame:
     return kept.filter((F.col("determinand") == F.lit(TARGET_DETERMINAND)) & F.col("value").isNotNull()
-                       & F.col("sample_time").isNotNull())
+                       & F.col("sample_time").isNotNull()) \
+        .withColumn("record_id", F.concat_ws("/", F.col("feed_partition").cast("string"),
+                                             F.col("msg_offset").cast("string")))
 
 
 # --- jobs ----------------------------------------------------------------
 
-def run_feed_reader(spark: SparkSession, feed_path: str, out: str, starting: str = "earliest",
-                    watermark: str | None = io.DEDUPE_WATERMARK) -> None:
+def run_feed_reader(spark: SparkSession, feed_path: str | DataFrame, out: str, starting: str = "earliest",
+                    watermark: str | None = io.DEDUPE_WATERMARK, trigger: dict | None = None) -> StreamingQuery:
     """Copy distinct feed records to ``out/records`` (exactly once across restarts)."""
     checkpoint = f"{out}/checkpoint"
     stream = io.distinct_stream_records(io.read_feed_stream(spark, feed_path, checkpoint, starting), watermark)
     query = (stream.select("msg_offset", "topic", "feed_partition", "broker_time", "msg_key", "payload")
              .writeStream.format("parquet").option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(f"{out}/records"))
-    query.awaitTermination()
+             .trigger(**(trigger or {"availableNow": True})).start(f"{out}/records"))
+    if trigger is None:
+        query.awaitTermination()
+    return query
 
 
-def run_preprocess(spark: SparkSession, feed_path: str, out: str, **opts) -> None:
+def run_preprocess(spark: SparkSession, feed_path: str | DataFrame, out: str, trigger: dict | None = None,
+                   publish: Callable | None = None, **opts) -> StreamingQuery:
     """Raw feed to enriched records, the keyed enriched feed and the quarantine."""
     checkpoint = f"{out}/checkpoint"
+    send = _publisher(out, publish)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         kept = kept_records(batch)
         io.write_batch(kept.select(*RECORD, "msg_key", *ENRICHED_COLUMNS), f"{out}/enriched", batch_id)
-        io.write_batch(_enriched_feed(kept), f"{out}/enriched_feed", batch_id)
+        send(_enriched_feed(kept), "enriched_feed", batch_id)
         io.write_batch(rejected_records(batch), f"{out}/quarantine", batch_id)
         batch.unpersist()
 
-    _run(enriched_records(spark, feed_path, checkpoint, **opts), checkpoint, handle)
+    return _run(enriched_records(spark, feed_path, checkpoint, **opts), checkpoint, handle, trigger)
+
 
+def _write_violations(checked: DataFrame, folder: str, send: Callable, batch_id: int) -> None:
+    """Write a batch's limit-check events to ``folder`` and publish them keyed by station."""
+    events = rules.violation_events(checked).select(
+        *RECORD, "id", "sampling_point", "sample_time", "determinand", "value", "unit", "limit", "severity",
+        "is_violation", "violation_level", "region", "producer_region", "latitude", "longitude")
+    io.write_batch(events, folder, batch_id)
+    send(feed.keyed_messages(events, F.col("sampling_point")), "violation_feed", batch_id)
 
-def run_violations(spark: SparkSession, feed_path: str, limits: DataFrame, stored: DataFrame, out: str,
-                   **opts) -> None:
+
+def run_violations(spark: SparkSession, feed_path: str | DataFrame, limits: DataFrame, out: str,
+                   trigger: dict | None = None, publish: Callable | None = None, **opts) -> StreamingQuery:
     """Limit checks on enriched records: events, critical alerts, counters and rule changes."""
     checkpoint = f"{out}/checkpoint"
+    send = _publisher(out, publish)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        kept = kept_records(batch)
-        checked = rules.check_limits(kept, limits).persist()
-        events = rules.violation_events(checked).select(
-            *RECORD, "id", "sampling_point", "sample_time", "determinand", "value", "unit", "limit",
-            "severity", "is_violation", "violation_level", "region", "producer_region", "latitude", "longitude")
-        io.write_batch(events, f"{out}/events", batch_id)
-        io.write_batch(feed.keyed_messages(events, F.col("sampling_point")), f"{out}/violation_feed", batch_id)
+        batch = io.saved_batch(spark, batch, f"{out}/records", batch_id)
+        checked = rules.check_limits(kept_records(batch), limits)
+        _write_violations(checked, f"{out}/events", send, batch_id)
         io.write_batch(rules.critical_alerts(checked).select(*RECORD, "sampling_point", "determinand", "value",
                                                              "limit", "severity", "alert"),
                        f"{out}/alerts", batch_id)
@@ -166,52 +206,44 @@ def run_violations(spark: SparkSession, feed_path: str, limits: DataFrame, store
                                    F.count_if(F.col("violation_level") == "critical").alias("critical_count"),
                                    F.count_if(F.col("violation_level") == "warning").alias("warning_count")),
                        f"{out}/counts", batch_id)
-        io.write_batch(_rule_rows(checked, batch_id), f"{out}/changes", batch_id)
         io.write_batch(rejected_records(batch), f"{out}/quarantine", batch_id)
-        checked.unpersist()
-        batch.unpersist()
+        io.write_batch(_rule_rows(checked, batch_id), f"{out}/changes", batch_id)
 
-    _run(enriched_records(spark, feed_path, checkpoint, **opts), checkpoint, handle)
-    compact(spark, stored, out, store.merge_coalesce)
+    return _run(enriched_records(spark, feed_path, checkpoint, **opts), checkpoint, handle, trigger)
 
 
-def run_predictions(spark: SparkSession, feed_path: str, stored: DataFrame, models_dir: str, out: str,
-                    **opts) -> None:
+def run_predictions(spark: SparkSession, feed_path: str | DataFrame, stored: DataFrame, models_dir: str, out: str,
+                    trigger: dict | None = None, publish: Callable | None = None, **opts) -> StreamingQuery:
     """BOD ATU predictions: newest complete forest at batch start, else the online model."""
     checkpoint = f"{out}/checkpoint"
-    enriched = enriched_records(spark, feed_path, checkpoint, **opts)
-    online = online_stream(_targets(kept_records(enriched)))
+    send = _publisher(out, publish)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        model = forest.load_latest(spark, models_dir)
-        events = _prediction_events(batch, stored, model).persist()
-        io.write_batch(events.drop("broker_time"), f"{out}/events", batch_id)
-        io.write_batch(feed.keyed_messages(events.drop("broker_time"), F.col("sampling_point")),
-                       f"{out}/prediction_feed", batch_id)
+        batch = io.saved_batch(spark, batch, f"{out}/records", batch_id)
+        events = _prediction_events(spark, kept_records(batch), stored, models_dir, out, batch_id)
+        send(feed.keyed_messages(events.drop("broker_time"), F.col("sampling_point")), "prediction_feed", batch_id)
         io.write_batch(_model_rows(events, batch_id), f"{out}/changes", batch_id)
-        io.write_batch(batch.select(*RECORD, "id", "model_key", "step", "z", "label", "predicted_value"),
-                       f"{out}/online", batch_id)
-        events.unpersist()
 
-    _run(online, checkpoint, handle)
-    compact(spark, stored, out, partial(store.merge_coalesce, only=["predicted_value", "predicted_model"]))
+    return _run(enriched_records(spark, feed_path, checkpoint, **opts), checkpoint, handle, trigger)
 
 
-def run_online(spark: SparkSession, feed_path: str, out: str, **opts) -> None:
-    """The online regression alone, with its per-key state checkpointed."""
+def run_online(spark: SparkSession, feed_path: str | DataFrame, out: str, trigger: dict | None = None,
+               **opts) -> StreamingQuery:
+    """The online regression alone, with its state per station kept between batches."""
     checkpoint = f"{out}/checkpoint"
-    online = online_stream(_targets(kept_records(enriched_records(spark, feed_path, checkpoint, **opts))))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        io.write_batch(batch.select(*RECORD, "id", "model_key", "step", "z", "label", "predicted_value"),
-                       f"{out}/online", batch_id)
+        targets = io.saved_batch(spark, _targets(kept_records(batch)), f"{out}/targets", batch_id)
+        _online_batch(spark, targets, out, batch_id)
 
-    _run(online, checkpoint, handle)
+    return _run(enriched_records(spark, feed_path, checkpoint, **opts), checkpoint, handle, trigger)
 
 
-def run_hourly(spark: SparkSession, feed_path: str, out: str, **opts) -> None:
+def run_hourly(spark: SparkSession, feed_path: str | DataFrame, out: str, trigger: dict | None = None,
+               publish: Callable | None = None, **opts) -> StreamingQuery:
     """Hourly tumbling aggregates per determinand, updated as records arrive (no watermark)."""
     checkpoint = f"{out}/checkpoint"
+    send = _publisher(out, publish)
     kept = kept_records(enriched_records(spark, feed_path, checkpoint, **opts))
     agg = (kept.filter(F.col("sample_time").isNotNull())
            .groupBy(F.window("sample_time", "1 hour").alias("w"), "determinand")
@@ -220,14 +252,12 @@ def run_hourly(spark: SparkSession, feed_path: str, out: str, **opts) -> None:
            .select(F.col("w.start").alias("window_start"), "determinand", "avg_value", "min_value", "max_value"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        io.write_batch(batch, f"{out}/hourly_updates", batch_id)
-        io.write_batch(batch.select(F.col("determinand").alias("msg_key"),
-                                    feed.json_with_nulls(*[F.col(c) for c in batch.columns]).alias("payload")),
-                       f"{out}/metrics_feed", batch_id)
+        batch = io.saved_batch(spark, batch, f"{out}/hourly_updates", batch_id)
+        send(batch.select(F.col("determinand").alias("msg_key"),
+                          feed.json_with_nulls(*[F.col(c) for c in batch.columns]).alias("payload")),
+             "metrics_feed", batch_id)
 
-    query = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-             .foreachBatch(handle).trigger(availableNow=True).start())
-    query.awaitTermination()
+    return _run(agg, checkpoint, handle, trigger, output_mode="update")
 
 
 def hourly_table(spark: SparkSession, out: str) -> DataFrame:
@@ -238,7 +268,8 @@ def hourly_table(spark: SparkSession, out: str) -> DataFrame:
     return latest.select("window_start", "determinand", "r.avg_value", "r.min_value", "r.max_value")
 
 
-def run_batch_metrics(spark: SparkSession, feed_path: str, out: str, trigger_seconds: int = 2) -> None:
+def run_batch_metrics(spark: SparkSession, feed_path: str | DataFrame, out: str,
+                      trigger: dict | None = None) -> StreamingQuery:
     """Count and time each micro-batch of the raw feed, one metrics row per batch."""
     checkpoint = f"{out}/checkpoint"
     stream = io.read_feed_stream(spark, feed_path, checkpoint)
@@ -254,97 +285,89 @@ def run_batch_metrics(spark: SparkSession, feed_path: str, out: str, trigger_sec
                                     "batch_id bigint, records bigint, batch_seconds double")
         io.write_batch(row, f"{out}/metrics", batch_id)
 
-    _run(parsed, checkpoint, handle, {"processingTime": f"{trigger_seconds} seconds"})
+    return _run(parsed, checkpoint, handle, trigger)
 
 
-def run_modular(spark: SparkSession, feed_path: str, limits: DataFrame, stored: DataFrame, models_dir: str,
-                out: str, **opts) -> None:
+def run_modular(spark: SparkSession, feed_path: str | DataFrame, limits: DataFrame, stored: DataFrame,
+                models_dir: str, out: str, trigger: dict | None = None, publish: Callable | None = None,
+                **opts) -> StreamingQuery:
     """The deployed flow in one query: enrich, rule and prediction branches, merged by id."""
     checkpoint = f"{out}/checkpoint"
-    enriched = enriched_records(spark, feed_path, checkpoint, **opts)
-    online = online_stream(_targets(kept_records(enriched)))
-    cols = list(dict.fromkeys(["reject_reason", *RECORD, "broker_time", *ENRICHED_COLUMNS,
-                               "model_key", "step", "z", "label", "predicted_value"]))
-
-    def shaped(df: DataFrame, kind: str) -> DataFrame:
-        return df.select(F.lit(kind).alias("kind"),
-                         *[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in cols])
-
-    typed = shaped(online, "model")
-    merged_stream = shaped(enriched, "record").unionByName(typed, allowMissingColumns=True)
+    send = _publisher(out, publish)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        records = batch.filter(F.col("kind") == "record")
-        kept = kept_records(records)
+        batch = io.saved_batch(spark, batch, f"{out}/records", batch_id)
+        kept = kept_records(batch)
         checked = rules.check_limits(kept, limits)
-        io.write_batch(rejected_records(records), f"{out}/quarantine", batch_id)
-        io.write_batch(_enriched_feed(kept), f"{out}/enriched_feed", batch_id)
-        violation_events = rules.violation_events(checked).select(
-            *RECORD, "id", "sampling_point", "sample_time", "determinand", "value", "unit", "limit", "severity",
-            "is_violation", "violation_level", "region", "producer_region", "latitude", "longitude")
-        io.write_batch(violation_events, f"{out}/violation_events", batch_id)
-        io.write_batch(feed.keyed_messages(violation_events, F.col("sampling_point")), f"{out}/violation_feed",
-                       batch_id)
-        model = forest.load_latest(spark, models_dir)
-        events = _prediction_events(batch.filter(F.col("kind") == "model"), stored, model)
-        io.write_batch(events.drop("broker_time"), f"{out}/prediction_events", batch_id)
-        io.write_batch(feed.keyed_messages(events.drop("broker_time"), F.col("sampling_point")),
-                       f"{out}/prediction_feed", batch_id)
-        rule_rows = _rule_rows(checked, batch_id)
-        model_rows = _model_rows(events, batch_id)
-        io.write_batch(rule_rows.unionByName(model_rows, allowMissingColumns=True), f"{out}/changes", batch_id)
-        batch.unpersist()
+        io.write_batch(rejected_records(batch), f"{out}/quarantine", batch_id)
+        send(_enriched_feed(kept), "enriched_feed", batch_id)
+        _write_violations(checked, f"{out}/violation_events", send, batch_id)
+        events = _prediction_events(spark, kept, stored, models_dir, out, batch_id)
+        send(feed.keyed_messages(events.drop("broker_time"), F.col("sampling_point")), "prediction_feed", batch_id)
+        io.write_batch(_rule_rows(checked, batch_id).unionByName(_model_rows(events, batch_id),
+                                                                 allowMissingColumns=True),
+                       f"{out}/changes", batch_id)
+
+    return _run(enriched_records(spark, feed_path, checkpoint, **opts), checkpoint, handle, trigger)
+
+
+def _history_so_far(spark: SparkSession, stored: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """Stored target rows as the batches before ``batch_id`` left them."""
+    columns = ["id", "sampling_point", "region", "sample_time", "determinand", "value"]
+    target = F.col("determinand") == F.lit(TARGET_DETERMINAND)
+    changes = io.read_batches(spark, f"{out}/changes", before=batch_id)
+    if changes is None:
+        return stored.filter(target).select(*columns)
+    newest = changes.groupBy("id").agg(F.max_by(F.struct(*columns[1:]), "record_order").alias("r")) \
+        .select("id", "r.*")
+    untouched = stored.filter(target).select(*columns).join(newest.select("id"), "id", "left_anti")
+    return untouched.unionByName(newest.filter(target))
 
-    _run(merged_stream, checkpoint, handle)
-    compact(spark, stored, out, store.merge_coalesce)
 
+def run_monolith(spark: SparkSession, feed_path: str | DataFrame, limits: DataFrame, stored: DataFrame,
+                 models_dir: str, out: str, trigger: dict | None = None, **opts) -> StreamingQuery:
+    """Single-process variant: strict rule, as-of previous value, predict, whole-row replace.
 
-def run_monolith(spark: SparkSession, feed_path: str, limits: DataFrame, stored: DataFrame, models_dir: str,
-                 out: str, **opts) -> None:
-    """Single-process variant: strict rule, as-of previous value, predict, whole-row replace."""
+    The online model continues from batch to batch, and the forest's previous
+    values come from the table as the batches before have left it.
+    """
     checkpoint = f"{out}/checkpoint"
-    enriched = enriched_records(spark, feed_path, checkpoint, **opts)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        from samplestream.plans.models import best_predictions
-        batch = batch.persist()
-        kept = kept_records(batch).withColumn("line_no", F.concat_ws("/", F.col("feed_partition").cast("string"),
-                                                                      F.col("msg_offset").cast("string")))
-        strict = rules.classify_strict(kept, limits)
+        batch = io.saved_batch(spark, batch, f"{out}/records", batch_id)
+        kept = kept_records(batch)
+        scored = _online_batch(spark, _targets(kept), out, batch_id)
         model = forest.load_latest(spark, models_dir)
-        preds = best_predictions(kept, stored, model)
-        rows = strict.join(preds, "line_no", "left").select(
+        if model is not None:
+            scored = _with_forest(scored, _history_so_far(spark, stored, out, batch_id), model)
+        untimed = (F.col("determinand") == F.lit(TARGET_DETERMINAND)) & F.col("value").isNotNull()
+        rows = rules.classify_strict(kept, limits).join(
+            scored.select(*RECORD, "predicted_value", "predicted_model"), RECORD, "left").select(
             *[c for c in ENRICHED_COLUMNS if c != "producer_region"], "violation", "predicted_value",
-            "predicted_model",
+            F.coalesce(F.col("predicted_model"), F.when(untimed, F.lit("none"))).alias("predicted_model"),
             F.struct(*[F.col(c) for c in RECORD_ORDER], F.lit(0).alias("branch")).alias("record_order"),
             F.current_timestamp().alias("written_at"))
-        io.write_batch(rows, f"{out}/changes", batch_id)
         io.write_batch(rejected_records(batch), f"{out}/quarantine", batch_id)
-        batch.unpersist()
+        io.write_batch(rows, f"{out}/changes", batch_id)
 
-    _run(enriched, checkpoint, handle)
-    compact(spark, stored, out, store.merge_replace)
+    return _run(enriched_records(spark, feed_path, checkpoint, **opts), checkpoint, handle, trigger)
 
 
-def compact(spark: SparkSession, stored: DataFrame, out: str, how=store.merge_coalesce) -> None:
-    """Write the stored table merged with every change row as a new version under ``out/store``.
+def stored_table(spark: SparkSession, stored: DataFrame, out: str, how=store.merge_coalesce) -> DataFrame:
+    """The stored table merged with the change rows of every finished micro-batch of a job.
 
-    Stream jobs call this when they finish; a continuously running stream can
-    call it on a schedule of its own.  The merge reads the change rows in
-    record order, so running it again gives the same table.
+    The merge takes change rows in record order, so it does not depend on how
+    the feed was cut into batches, and replayed batches change nothing.
     """
-    changes = io.read_batches(spark, f"{out}/changes", None) if _has(spark, f"{out}/changes") else None
+    changes = io.read_batches(spark, f"{out}/changes")
     if changes is None:
-        store.write_version(stored, spark, f"{out}/store")
-        return
-    store.write_version(how(stored, changes, F.col("record_order")), spark, f"{out}/store")
+        return store.conform(stored).select(*MEASUREMENT_COLUMNS)
+    return how(stored, changes, F.col("record_order"))
 
 
-def _has(spark: SparkSession, path: str) -> bool:
-    fs, hpath = io._fs(spark, path)
-    return fs.exists(hpath)
+def compact(spark: SparkSession, stored: DataFrame, out: str, how=store.merge_coalesce) -> str:
+    """Write :func:`stored_table` as a new version under ``out/store`` and return its path.
 
-
-def stored_table(spark: SparkSession, out: str) -> DataFrame:
-    return store.read_current(spark, f"{out}/store").select(*MEASUREMENT_COLUMNS)
+    Readers of that version need no merge; run it on a schedule of your own.
+    """
+    return store.write_version(stored_table(spark, stored, out, how), spark, f"{out}/store")

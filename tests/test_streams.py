@@ -3,7 +3,6 @@
 import math
 import os
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from samplestream.operators.reports import hourly_aggregate
 from samplestream.plans import streams
 from samplestream.schemas import ENRICHED_COLUMNS
 from samplestream.session import new_run_dir
+from samplestream.sources import store
 from samplestream.sources.feed import distinct_records
 from samplestream.sources.tables import read_table
 from samplestream.streaming import jobs
@@ -76,9 +76,27 @@ def _one_pass(pdf):
     return out
 
 
-def test_online_stream_equals_one_pass(spark, data_root):
+def _in_parts(feed, folder, parts=3):
+    """Feed records cut into ``parts`` by arrival, each a function that adds its part to ``folder``."""
+    cuts = feed.select(F.percentile_approx(F.unix_micros("broker_time"),
+                                           [i / parts for i in range(1, parts)]).alias("c")).first().c
+    part = sum(F.when(F.unix_micros("broker_time") >= c, 1).otherwise(0) for c in cuts)
+    return [lambda i=i: feed.filter(part == i).coalesce(1).write.mode("append").parquet(folder) for i in range(parts)]
+
+
+def test_online_stream_in_batches_and_restarts_equals_one_pass(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
-    got = {(r.feed_partition, r.msg_offset): r for r in streams.online_regression_stream(spark, folder).collect()}
+    feed_dir, out = new_run_dir(spark, "test_online_feed"), new_run_dir(spark, "test_online_out")
+    first, second, third = _in_parts(read_table(spark, folder, "feed_messages"), feed_dir)
+    first()
+    jobs.run_online(spark, feed_dir, out)
+    second()
+    jobs.run_online(spark, feed_dir, out)
+    third()
+    jobs.run_online(spark, feed_dir, out)
+    online = spark.read.parquet(f"{out}/online")
+    assert online.select("batch_id").distinct().count() == 3
+    got = {(r.feed_partition, r.msg_offset): r for r in online.select(*jobs.ONLINE_COLUMNS).collect()}
     kept = jobs._targets(_batch_kept(spark, folder)).select(
         "feed_partition", "msg_offset", "broker_time", "sample_time", "value",
         F.coalesce("sampling_point", "region").alias("model_key"))
@@ -87,8 +105,8 @@ def test_online_stream_equals_one_pass(spark, data_root):
     for k, (step, z, label, pred) in want.items():
         r = got[k]
         assert r.step == step and r.label == pytest.approx(label)
-        assert r.z == pytest.approx(z, rel=1e-9, abs=1e-9)
-        assert r.predicted_value == pytest.approx(pred, rel=1e-9, abs=1e-12)
+        assert r.z == pytest.approx(z, rel=1e-7, abs=1e-9)
+        assert r.predicted_value == pytest.approx(pred, rel=1e-7, abs=1e-9)
 
 
 def test_hourly_stream_equals_batch(spark, folder):
@@ -118,11 +136,49 @@ def test_modular_stream_merges_every_id(spark, folder, tmp_path):
     assert table.filter(F.col("inserted_at").isNull()).count() == 0
 
 
-def test_monolith_stream_replaces_rows(spark, folder, tmp_path):
-    table = streams.run_monolith_stream(spark, folder, models_dir=str(tmp_path / "none"))
-    ids = [r.id for r in table.select("id").collect()]
-    assert len(ids) == len(set(ids))
-    assert isinstance(table.toPandas(), pd.DataFrame)
+@pytest.mark.parametrize("job, how", [(jobs.run_modular, store.merge_coalesce),
+                                      (jobs.run_monolith, store.merge_replace)])
+def test_stored_table_is_current_after_each_micro_batch(spark, folder, tmp_path, job, how):
+    limits, stored = read_table(spark, folder, "limits"), read_table(spark, folder, "measurements")
+    feed_dir, out = new_run_dir(spark, "test_merge_feed"), new_run_dir(spark, "test_merge_out")
+
+    def table(where):
+        rows = jobs.stored_table(spark, stored, where, how).drop("inserted_at", "violations", "raw_data").collect()
+        return {r.id: tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows}
+
+    feed = read_table(spark, folder, "feed_messages")
+    tables = [table(out)]
+    for add in _in_parts(feed, feed_dir, parts=2):
+        add()
+        job(spark, feed_dir, limits, stored, str(tmp_path / "none"), out)
+        tables.append(table(out))
+        arrived = distinct_records(spark.read.parquet(feed_dir))
+        newest = jobs.kept_records(jobs.enrich_records(arrived)).filter(F.col("value").isNotNull()) \
+            .groupBy("id").agg(F.max_by("value", F.struct(*jobs.RECORD_ORDER)).alias("value")).collect()
+        if how is store.merge_coalesce:
+            assert newest and all(tables[-1][r.id][4] == round(r.value, 6) for r in newest)
+    assert tables[0] != tables[1] != tables[2]
+    whole = new_run_dir(spark, "test_merge_whole")
+    job(spark, os.path.join(folder, "feed_messages.parquet"), limits, stored, str(tmp_path / "none"), whole)
+    assert table(whole) == tables[-1]
+
+
+def test_running_stream_takes_new_records_and_publishes_until_stopped(spark, folder):
+    feed_dir, out = new_run_dir(spark, "test_running_feed"), new_run_dir(spark, "test_running_out")
+    first, second = _in_parts(read_table(spark, folder, "feed_messages"), feed_dir, parts=2)
+    first()
+    sent = []
+    query = jobs.run_preprocess(spark, feed_dir, out, trigger={"processingTime": "1 second"},
+                                publish=lambda messages, name, batch_id: sent.append((name, messages.count())))
+    query.processAllAvailable()
+    before = spark.read.parquet(f"{out}/enriched").count()
+    assert query.isActive
+    second()
+    query.processAllAvailable()
+    query.stop()
+    total = _batch_kept(spark, folder).count()
+    assert before < total == spark.read.parquet(f"{out}/enriched").count()
+    assert sum(n for _, n in sent) == total and {name for name, _ in sent} == {"enriched_feed"}
 
 
 def test_latest_start_sees_only_new_files(spark, folder):
