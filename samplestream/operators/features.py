@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from samplestream.functions.text import source_id
-from samplestream.functions.times import epoch_seconds, utc_hour, utc_month, utc_weekday
+from samplestream.functions.times import epoch_seconds, hour_start, utc_hour, utc_month, utc_weekday
 from samplestream.operators.reports import top_k
 from samplestream.schemas import TARGET_DETERMINAND
 
@@ -23,10 +23,16 @@ def eligible_history(stored: DataFrame) -> DataFrame:
 def training_window(stored: DataFrame, limit: int = TRAINING_LIMIT) -> DataFrame:
     """The newest ``limit`` eligible rows by (time, id), positioned oldest first.
 
-    The selection is a bounded top-k (at most ``limit`` rows meet in one
-    task), so numbering and lagging the kept rows stay bounded too.
+    Counts per hour tell in which hour the newest ``limit`` rows begin, and only
+    rows from then on are sorted.  So about ``limit`` rows meet in one task,
+    however many partitions they come from.
     """
-    rows = eligible_history(stored).select(
+    eligible = eligible_history(stored)
+    hours = eligible.groupBy(hour_start(F.col("sample_time")).alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    newest_first = Window.orderBy(F.col("hour").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    begin = (hours.withColumn("newer", F.coalesce(F.sum("n").over(newest_first), F.lit(0)))
+             .filter(F.col("newer") < limit).agg(F.min("hour").alias("begin")))
+    rows = eligible.filter(F.col("sample_time") >= begin.scalar()).select(
         "id", source_id(F.col("raw_data"), F.col("id")).alias("source_id"), "sample_time", "value")
     kept = top_k(rows, limit, [F.col("sample_time").desc(), F.col("id").desc()], "__rank")
     return kept.select(

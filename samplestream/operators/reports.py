@@ -23,9 +23,9 @@ def hourly_aggregate(readings: DataFrame) -> DataFrame:
 def top_k(df: DataFrame, k: int, order: list, rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based rank.
 
-    ``orderBy().limit()`` plans as a bounded top-k per partition followed by one
-    merge of at most ``k`` rows per partition, so only ``k`` rows ever meet in
-    one task; the rank is then numbered over those ``k`` rows.
+    ``orderBy().limit()`` keeps at most ``k`` rows of each partition and merges
+    them in one task, so ``k`` should be small or ``df`` cut down before; the
+    rank is then numbered over ``k`` rows.
     """
     best = df.orderBy(*order).limit(k)
     return best.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))

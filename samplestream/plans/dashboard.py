@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from samplestream.functions.times import utc_timestamp
 from samplestream.operators import reports
 from samplestream.schemas import TARGET_DETERMINAND
+from samplestream.session import new_run_dir
 from samplestream.sources.tables import read_table
 
 DEFAULT_START = "2024-09-01 00:00:00"
@@ -121,9 +122,11 @@ WHERE determinand = 'BOD ATU'
 """
 
 
-def hourly_aggregate(spark: SparkSession, tables: str) -> DataFrame:
-    """Hourly average, minimum and maximum per determinand over stored readings."""
-    return reports.hourly_aggregate(_stored(spark, tables))
+def hourly_aggregate(spark: SparkSession, tables: str, table_dir: str | None = None) -> DataFrame:
+    """Write the table of hourly averages, minima and maxima per determinand, and read it back."""
+    target = table_dir or f"{new_run_dir(spark, 'hourly_aggregate')}/hourly"
+    reports.hourly_aggregate(_stored(spark, tables)).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 HOURLY_AGGREGATE_SQL = """

@@ -11,6 +11,7 @@ from samplestream.functions.regions import PREFIX_REGIONS, FALLBACK_REGION, prod
 from samplestream.functions.text import first_present
 from samplestream.functions.times import parse_sample_time
 from samplestream.operators.enrich import enrich_lines, enrich_lines_all
+from samplestream.session import new_run_dir
 from samplestream.sources.tables import read_table
 
 ALL_REGIONS = PREFIX_REGIONS + [FALLBACK_REGION]
@@ -97,12 +98,12 @@ def assign_region(spark: SparkSession, tables: str) -> DataFrame:
 def enrich_readings(spark: SparkSession, tables: str, quarantine_dir: str | None = None) -> DataFrame:
     """Enriched readings of every storable line.
 
-    Rejected lines (no id, or an unstorable coordinate) are left out; they are
-    what :func:`line_quarantine` returns, and are also written to
-    ``quarantine_dir`` when one is given.
+    Rejected lines (no id, or an unstorable coordinate) are left out and written
+    to ``quarantine_dir``, a new run folder by default; :func:`line_quarantine`
+    returns them.
     """
-    if quarantine_dir:
-        line_quarantine(spark, tables).write.mode("append").parquet(quarantine_dir)
+    target = quarantine_dir or f"{new_run_dir(spark, 'enrich_readings')}/quarantine"
+    line_quarantine(spark, tables).write.mode("append").parquet(target)
     return enrich_lines(_lines(spark, tables))
 
 

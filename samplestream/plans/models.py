@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +29,9 @@ def _targets(spark: SparkSession, tables: str) -> DataFrame:
     return select_target_rows(enrich_lines(read_table(spark, tables, "sample_rows")))
 
 
-def models_root(spark: SparkSession) -> str:
-    return f"{work_root(spark)}/samplestream/models"
+def models_root(spark: SparkSession, tables: str) -> str:
+    """Folder of the models fitted on the tables in ``tables``."""
+    return f"{work_root(spark)}/samplestream/models/{hashlib.sha256(tables.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 # --- training rows -------------------------------------------------------
@@ -63,7 +66,7 @@ def train_forest(spark: SparkSession, tables: str, num_trees: int = forest.NUM_T
     """Fit the forest on the training rows, save it, and report fitted values."""
     rows = training_features(_stored(spark, tables)).cache()
     model = forest.fit_forest(rows, num_trees=num_trees)
-    forest.save_version(spark, model, models_dir or models_root(spark))
+    forest.save_version(spark, model, models_dir or models_root(spark, tables))
     return forest.score(model, rows, ["id", "value"], "fitted_value")
 
 
@@ -193,7 +196,7 @@ def best_predictions(enriched: DataFrame, stored: DataFrame, model) -> DataFrame
     return scored.unionByName(untimed)
 
 
-def _model_for(spark: SparkSession, stored: DataFrame, has_forest: bool | None, num_trees: int,
+def _model_for(spark: SparkSession, tables: str, stored: DataFrame, has_forest: bool | None, num_trees: int,
                models_dir: str | None = None):
     """The forest to score with, or None for the online model.
 
@@ -203,7 +206,7 @@ def _model_for(spark: SparkSession, stored: DataFrame, has_forest: bool | None,
     """
     if has_forest is False:
         return None
-    published = forest.load_latest(spark, models_dir or models_root(spark))
+    published = forest.load_latest(spark, models_dir or models_root(spark, tables))
     if published is not None:
         return published
     if has_forest is None:
@@ -215,7 +218,7 @@ def predict_best(spark: SparkSession, tables: str, has_forest: bool | None = Non
                  num_trees: int = forest.NUM_TREES, models_dir: str | None = None) -> DataFrame:
     """Forest predictions when a forest exists (published, or fitted on enough history), else online ones."""
     stored = _stored(spark, tables)
-    model = _model_for(spark, stored, has_forest, num_trees, models_dir)
+    model = _model_for(spark, tables, stored, has_forest, num_trees, models_dir)
     return best_predictions(enrich_lines(read_table(spark, tables, "sample_rows")), stored, model)
 
 
@@ -224,7 +227,7 @@ def prediction_events(spark: SparkSession, tables: str, has_forest: bool | None
                       models_dir: str | None = None) -> DataFrame:
     """Prediction events for target lines; predictions also merged into the stored table."""
     stored = _stored(spark, tables)
-    model = _model_for(spark, stored, has_forest, num_trees, models_dir)
+    model = _model_for(spark, tables, stored, has_forest, num_trees, models_dir)
     # The enriched lines feed both the predictions and the event rows; keep them
     # for the length of this job rather than enriching twice.
     enriched = enrich_lines(read_table(spark, tables, "sample_rows")).persist()
@@ -255,7 +258,7 @@ def retrain_and_publish(spark: SparkSession, tables: str, num_trees: int = fores
         rows = training_features(stored, limit).cache()
         training_rows = rows.count()
         model = forest.fit_forest(rows, num_trees=num_trees)
-        version = forest.save_version(spark, model, models_dir or models_root(spark))
+        version = forest.save_version(spark, model, models_dir or models_root(spark, tables))
         rows.unpersist()
     return spark.createDataFrame(
         [(eligible, eligible >= threshold, training_rows, version)],

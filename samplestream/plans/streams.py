@@ -44,7 +44,7 @@ def prediction_stream(spark: SparkSession, tables: str, models_dir: str | None =
     """Prediction events of streamed BOD ATU records; predictions merged into the stored table."""
     out = out or new_run_dir(spark, "prediction_stream")
     stored = read_table(spark, tables, "measurements")
-    jobs.run_predictions(spark, _feed(tables), stored, models_dir or models_root(spark), out)
+    jobs.run_predictions(spark, _feed(tables), stored, models_dir or models_root(spark, tables), out)
     jobs.compact(spark, stored, out, jobs.merge_predictions)
     return spark.read.parquet(f"{out}/prediction_events").drop("batch_id", "broker_time")
 
@@ -78,7 +78,7 @@ def run_modular_stream(spark: SparkSession, tables: str, models_dir: str | None
     out = out or new_run_dir(spark, "run_modular_stream")
     stored = read_table(spark, tables, "measurements")
     jobs.run_modular(spark, _feed(tables), read_table(spark, tables, "limits"), stored,
-                     models_dir or models_root(spark), out)
+                     models_dir or models_root(spark, tables), out)
     return jobs.stored_table(spark, stored, out)
 
 
@@ -88,7 +88,7 @@ def run_monolith_stream(spark: SparkSession, tables: str, models_dir: str | None
     out = out or new_run_dir(spark, "run_monolith_stream")
     stored = read_table(spark, tables, "measurements")
     jobs.run_monolith(spark, _feed(tables), read_table(spark, tables, "limits"), stored,
-                      models_dir or models_root(spark), out)
+                      models_dir or models_root(spark, tables), out)
     return jobs.stored_table(spark, stored, out, store.merge_replace)
 
 

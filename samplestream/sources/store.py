@@ -1,8 +1,10 @@
 """The keyed measurement table as versioned Parquet folders.
 
 Without a transactional table format, a merge never rewrites the data it
-reads: each write lands in a new folder ``v000001``, ``v000002`` … and the
+reads: each merge lands in a new folder ``v000001``, ``v000002`` … and the
 newest folder holding Spark's ``_SUCCESS`` marker is the current version.
+Appended rows go to new files of the current version.  Files are sorted by
+sample time, so that readers of a period skip most of each file.
 Readers always see a complete version; a failed write leaves an incomplete
 folder that is simply never chosen.
 
@@ -83,13 +85,17 @@ def read_current(spark: SparkSession, store: str) -> DataFrame:
 def write_version(df: DataFrame, spark: SparkSession, store: str) -> str:
     """Write ``df`` (conformed) as the next version and return its path."""
     path = next_version(spark, store)
-    conform(df).write.mode("errorifexists").parquet(path)
+    conform(df).sortWithinPartitions("sample_time").write.mode("errorifexists").parquet(path)
     return path
 
 
 def append(df: DataFrame, spark: SparkSession, store: str) -> str:
-    """Append rows: the new version is the current rows plus ``df`` (table created if absent)."""
-    return write_version(read_current(spark, store).unionByName(conform(df)), spark, store)
+    """Add ``df`` to the current version as new files (table created if absent)."""
+    path = current_version(spark, store)
+    if path is None:
+        return write_version(df, spark, store)
+    conform(df).sortWithinPartitions("sample_time").write.mode("append").parquet(path)
+    return path
 
 
 def _order_col(seq) -> Column:

@@ -1,5 +1,6 @@
 """Job-level laws: round trips, partitions of the input, merges and forest bounds."""
 
+import glob
 import json
 import math
 import os
@@ -7,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from samplestream.operators.features import training_window
 from samplestream.plans import feeds, lines, messages, models, store as store_jobs
 from samplestream.schemas import EXPORT_FIELDS, LINE_COLUMNS, MEASUREMENT_COLUMNS
 from samplestream.session import new_run_dir
@@ -203,3 +205,40 @@ def test_kafka_records_map_to_feed_layout(spark):
     row = _as_feed(kafka_like).first()
     assert (row.msg_offset, row.topic, row.feed_partition, row.msg_key, row.payload) == \
         (7, "raw", 2, "AN-1", '{"@id": "M-1"}')
+
+
+def test_append_leaves_existing_files_untouched(spark, data_root):
+    folder, target = os.path.join(data_root, "sf0.001"), new_run_dir(spark, "t_append")
+
+    def files():
+        return {f: os.path.getmtime(f) for f in glob.glob(f"{target}/v*/*.parquet")}
+
+    first = store_jobs.write_measurements(spark, folder, store_dir=target).count()
+    before = files()
+    both = store_jobs.write_measurements(spark, folder, store_dir=target).count()
+    assert both == 2 * first > 0
+    assert before and before.items() <= files().items() and len(files()) > len(before)
+
+
+def test_training_window_cuts_inside_an_hour(spark):
+    # Made-up readings: forty a day in one hour, so that the limit falls between equal times.
+    rows = spark.range(400).selectExpr(
+        "CAST(id AS string) AS id", "CAST(NULL AS string) AS raw_data", "'BOD ATU' AS determinand",
+        "CAST(id AS double) AS value", "timestamp_seconds(1700000000 + 86400 * (id DIV 40) + id % 4) AS sample_time")
+    newest = rows.orderBy(F.col("sample_time").desc(), F.col("id").desc()).collect()
+    for limit in (1, 50, 80, 400, 1000):
+        got = training_window(rows, limit).orderBy("position").collect()
+        assert [r.id for r in got] == [r.id for r in newest[:limit]][::-1]
+    assert training_window(rows.limit(0), 5).count() == 0
+
+
+def test_models_of_other_tables_are_not_used(spark, data_root):
+    assert models.models_root(spark, f"{data_root}/sf0.01/") == models.models_root(spark, f"{data_root}/sf0.01")
+    assert models.models_root(spark, f"{data_root}/sf0.01") != models.models_root(spark, f"{data_root}/sf0.001")
+
+
+def test_enriching_quarantines_rejected_lines(spark, data_root):
+    folder, target = os.path.join(data_root, "odd"), f"{new_run_dir(spark, 't_quarantine')}/rejects"
+    kept = lines.enrich_readings(spark, folder, quarantine_dir=target).count()
+    rejected = spark.read.parquet(target).count()
+    assert rejected > 0 and kept + rejected == read_table(spark, folder, "sample_rows").count()
