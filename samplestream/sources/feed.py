@@ -41,9 +41,15 @@ _BARE_NUMBER = r'(?<=[^\\:,{\[\s])"\s*:\s*(-?[0-9][0-9.eE+-]*)(?=\s*[,}])'
 
 
 def is_json_object(payload: Column) -> Column:
-    """True for the text of one JSON object with nothing after it; single-quoted keys are not JSON."""
-    whole = F.rtrim(payload).endswith("}") & F.try_parse_json(payload).isNotNull()
-    return F.coalesce(whole & F.json_object_keys(payload).isNotNull(), F.lit(False))
+    """True for the text of one JSON object with nothing after it; single-quoted keys are not JSON.
+
+    The parser ignores what follows the first value.  Text that is valid both
+    as the only element of an array and as the only field of an object has
+    nothing left to ignore.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"p":'), payload, F.lit("}")))
+    return element.isNotNull() & field.isNotNull() & F.coalesce(F.json_object_keys(payload).isNotNull(), F.lit(False))
 
 
 def decode_payloads(records: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from samplestream.plans import feeds, lines, messages, models, store as store_jo
 from samplestream.schemas import EXPORT_FIELDS, LINE_COLUMNS, MEASUREMENT_COLUMNS
 from samplestream.session import new_run_dir
 from samplestream.sources.csv import read_export_csv, write_export_csv
+from samplestream.sources.feed import is_json_object
 from samplestream.sources.tables import read_table
 
 from oracle import assert_same, duck
@@ -242,3 +243,12 @@ def test_enriching_quarantines_rejected_lines(spark, data_root):
     kept = lines.enrich_readings(spark, folder, quarantine_dir=target).count()
     rejected = spark.read.parquet(target).count()
     assert rejected > 0 and kept + rejected == read_table(spark, folder, "sample_rows").count()
+
+
+@pytest.mark.parametrize("payload, valid", [
+    ('{"a":1}', True), (' {"a":"}"} ', True), ("{}", True), ('{"a":{"b":[1]}}', True), ("[1]", False), ("1", False),
+    ("", False), (None, False), ("{'a':1}", False), ('{"a":1} more', False), ('{"a":1} {"b":2}', False),
+    ('{"a":1}}', False), ('{"a":1}, {"b":2}', False), ('{"a":1}, "b":2', False), ('{"a":1}], [1', False), ('{"a":1', False)])
+def test_only_whole_json_objects_are_accepted(spark, payload, valid):
+    row = spark.createDataFrame([(payload,)], "payload string").select(is_json_object(F.col("payload")).alias("ok"))
+    assert row.first().ok is valid
