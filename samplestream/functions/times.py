@@ -62,6 +62,11 @@ def utc_month(ts: Column) -> Column:
     return F.month(utc_date(ts))
 
 
+def month_start(ts: Column) -> Column:
+    """The first day of the instant's calendar month in UTC."""
+    return F.trunc(utc_date(ts), "month")
+
+
 def hour_start(ts: Column) -> Column:
     """The instant truncated to the start of its UTC hour."""
     micros = F.unix_micros(ts)

@@ -36,11 +36,9 @@ def stamp_provenance(spark: SparkSession, tables: str, clock: Column | None = No
     """Every line with ``_producer_region`` and the UTC time it is stamped."""
     lines = _lines(spark, tables)
     return lines.select(
-        "line_no",
+        *lines.columns,
         producer_region(F.col("sampling_point_notation")).alias("_producer_region"),
-        (clock if clock is not None else F.current_timestamp()).cast("timestamp").alias("_producer_timestamp"),
-        *[c for c in lines.columns if c != "line_no"],
-    )
+        (clock if clock is not None else F.current_timestamp()).cast("timestamp").alias("_producer_timestamp"))
 
 
 def message_key(notation: Column, uri: Column, measurement_id: Column) -> Column:

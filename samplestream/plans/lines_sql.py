@@ -283,3 +283,15 @@ SELECT line_no, id, is_violation AS violation,
                                       'is_violation': is_violation, 'level': violation_level}]) END AS violations
 FROM classified
 """)
+
+
+def export_quality_statement() -> str:
+    """Missing and unreadable texts per producer region and field."""
+    readers = {"result": _clean("result"), "sample_date_time": _PARSED_TIME,
+               "sampling_point_easting": _clean("sampling_point_easting"),
+               "sampling_point_northing": _clean("sampling_point_northing")}
+    return "\nUNION ALL ".join(
+        f"""SELECT {_ROUTE} AS producer_region, '{field}' AS field, count(*) AS lines,
+       count(*) FILTER (coalesce({field}, '') = '') AS missing,
+       count(*) FILTER (coalesce({field}, '') <> '' AND {read} IS NULL) AS unreadable
+FROM sample_rows GROUP BY 1""" for field, read in readers.items())

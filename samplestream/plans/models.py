@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samplestream.functions.times import utc_timestamp
 from samplestream.operators import features as feat
 from samplestream.operators import forest, online
 from samplestream.operators.asof import previous_value
@@ -263,3 +265,32 @@ def retrain_and_publish(spark: SparkSession, tables: str, num_trees: int = fores
     return spark.createDataFrame(
         [(eligible, eligible >= threshold, training_rows, version)],
         "eligible_rows bigint, trained boolean, training_rows bigint, model_version string")
+
+
+def backtest_models(spark: SparkSession, tables: str, test_start: str = "2024-12-01 00:00:00",
+                    num_trees: int = forest.NUM_TREES) -> DataFrame:
+    """Errors of the forest, the online model and the plain previous value on readings from ``test_start`` on.
+
+    The forest and its scaling see only earlier readings, and the forest is
+    not saved, so the model in use for scoring stays as it is.
+    """
+    eligible = _history(_stored(spark, tables))
+    start = utc_timestamp(test_start)
+    train = training_features(eligible.filter(F.col("sample_time") < start)).cache()
+    training_rows = train.count()
+    test = scoring_rows(eligible.filter(F.col("sample_time") >= start), eligible, "id")
+    steps = online_rows(eligible, ["sample_time", "id"], "id").filter(F.col("sample_time") >= start)
+    nothing = test.select("value", F.lit(None).cast("double").alias("predicted"))
+    scored = {
+        forest.MODEL_NAME: forest.score(forest.fit_forest(train, num_trees=num_trees), test, ["value"], "predicted")
+        if training_rows else nothing,
+        online.MODEL_NAME: steps.select("value", F.col("predicted_value").alias("predicted")),
+        "previous_value": test.select("value", F.col("prev_value").alias("predicted")),
+    }
+    error = F.col("predicted") - F.col("value")
+    return reduce(DataFrame.unionByName, [
+        rows.agg(F.count(F.lit(1)).alias("test_rows"), F.avg(F.abs(error)).alias("mae"),
+                 F.sqrt(F.avg(error * error)).alias("rmse"))
+        .select(F.lit(name).alias("model"), F.lit(training_rows).cast("long").alias("training_rows"),
+                "test_rows", "mae", "rmse")
+        for name, rows in scored.items()])

@@ -95,3 +95,32 @@ def run_monolith_stream(spark: SparkSession, tables: str, models_dir: str | None
 __all__ = ["read_feed_stream", "preprocess_stream", "violation_stream", "prediction_stream",
            "online_regression_stream", "hourly_aggregate_stream", "batch_metrics_stream",
            "run_modular_stream", "run_monolith_stream"]
+
+
+def live_store_stream(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """The change log streamed into the stored table; returns the table's totals after each log batch."""
+    out = out or new_run_dir(spark, "live_store_stream")
+    jobs.run_live_store(spark, f"{tables.rstrip('/')}/measurement_changes.parquet",
+                        read_table(spark, tables, "measurements"), out)
+    return jobs.live_totals(spark, out)
+
+
+LIVE_STORE_STREAM_SQL = """
+WITH batches AS (SELECT DISTINCT batch_id FROM measurement_changes),
+changes AS (SELECT DISTINCT ON (seq) * FROM measurement_changes WHERE id IS NOT NULL),
+newest AS (
+    SELECT b.batch_id, c.id, arg_max(c.violation, c.seq) FILTER (c.violation IS NOT NULL) AS violation,
+           count(c.predicted_value) > 0 AS predicted
+    FROM batches b JOIN changes c ON c.batch_id <= b.batch_id GROUP BY ALL),
+growth AS (
+    SELECT n.batch_id, count(*) FILTER (m.id IS NULL) AS rows,
+           sum(coalesce(n.violation, m.violation, false)::INT - coalesce(m.violation, false)::INT) AS violations,
+           count(*) FILTER (n.predicted AND m.predicted_value IS NULL) AS predictions
+    FROM newest n LEFT JOIN measurements m ON m.id = n.id GROUP BY ALL)
+SELECT b.batch_id, (s.rows + coalesce(g.rows, 0))::BIGINT AS rows,
+       (s.violations + coalesce(g.violations, 0))::BIGINT AS violations,
+       (s.predictions + coalesce(g.predictions, 0))::BIGINT AS predictions
+FROM batches b LEFT JOIN growth g USING (batch_id), (
+    SELECT count(*) AS rows, count(*) FILTER (violation) AS violations, count(predicted_value) AS predictions
+    FROM measurements) s
+"""

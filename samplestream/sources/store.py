@@ -74,6 +74,10 @@ def next_version(spark: SparkSession, store: str) -> str:
     return f"{store.rstrip('/')}/{VERSION_PREFIX}{(max(taken) + 1 if taken else 1):06d}"
 
 
+def version_number(path: str) -> int:
+    return int(path.rstrip("/").rsplit("/", 1)[1][len(VERSION_PREFIX):])
+
+
 def read_current(spark: SparkSession, store: str) -> DataFrame:
     """The current version, or an empty table with the fixed schema."""
     path = current_version(spark, store)
@@ -98,6 +102,31 @@ def append(df: DataFrame, spark: SparkSession, store: str) -> str:
     return path
 
 
+def mark_merged(spark: SparkSession, version: str, seq: int) -> None:
+    """Note beside a version's files that it holds all changes up to ``seq``."""
+    fs, note = _fs(spark, f"{version}/_merged_seq")
+    out = fs.create(note, False)
+    out.write(bytearray(str(seq).encode()))
+    out.close()
+
+
+def pending_changes(spark: SparkSession, version: str | None, changes: DataFrame) -> DataFrame:
+    """The change rows that readers of ``version`` must still merge into it.
+
+    These are all of them as long as the version has no note.  That is safe,
+    since merging a change again alters nothing.
+    """
+    if version is None:
+        return changes
+    fs, note = _fs(spark, f"{version}/_merged_seq")
+    if not fs.exists(note):
+        return changes
+    stream = fs.open(note)
+    merged = int(bytes(stream.readAllBytes()).decode())
+    stream.close()
+    return changes.filter(F.col("seq") > merged)
+
+
 def _order_col(seq) -> Column:
     return F.col(seq) if isinstance(seq, str) else seq
 
@@ -115,6 +144,11 @@ def _changes(changes: DataFrame, seq) -> DataFrame:
     return ch.select(*cols, _order_col(seq).alias("__seq"), written.alias("__written"))
 
 
+def newest_values(columns: list[str], order: Column) -> list[Column]:
+    """Aggregates taking the newest non-null value of each column."""
+    return [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in columns]
+
+
 def _join_stored(stored: DataFrame, per_id: DataFrame) -> DataFrame:
     """Full outer join of the stored table with one aggregated change row per id."""
     st = conform(stored).select(*[F.col(c).alias(f"__s_{c}") for c in MEASUREMENT_COLUMNS])
@@ -146,7 +180,7 @@ def merge_coalesce(stored: DataFrame, changes: DataFrame, seq="seq",
     """
     ch = _changes(changes, seq)
     per_id = ch.groupBy("id").agg(
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("__seq"))).alias(c) for c in MERGED_COLUMNS],
+        *newest_values(MERGED_COLUMNS, F.col("__seq")),
         F.min("__written").alias("__first_written"))
     joined = _join_stored(stored, per_id)
     return joined.select(

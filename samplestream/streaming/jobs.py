@@ -20,7 +20,7 @@ from collections.abc import Callable
 from functools import partial
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -311,6 +311,82 @@ def run_modular(spark: SparkSession, feed_path: str | DataFrame, limits: DataFra
     return _run(enriched_records(spark, feed_path, checkpoint, **opts), checkpoint, handle, trigger)
 
 
+def _known_flags(rows: DataFrame, keys: list[str], order: F.Column) -> DataFrame:
+    """Per key: the newest violation flag with its place in the log, and whether a prediction exists."""
+    return rows.groupBy(*keys).agg(
+        F.max(F.when(F.col("violation").isNotNull(), F.struct(order.alias("at"), "violation"))).alias("flag"),
+        F.max(F.col("predicted_value").isNotNull()).alias("predicted"))
+
+
+def _table_totals(spark: SparkSession, batch: DataFrame, stored: DataFrame, out: str, batch_id: int) -> DataFrame:
+    """Rows, violations and predictions of the merged table after each log batch in ``batch``.
+
+    Only the ids that the batch touches are looked up in the table so far; the
+    totals continue from those that the micro-batch before has written.
+    """
+    changes = batch.filter(F.col("id").isNotNull())
+    ids = changes.select("id").distinct()
+    known = [_known_flags(changes, ["id", "log_batch"], F.col("record_order")),
+             _known_flags(stored.join(ids, "id", "left_semi"), ["id"], F.lit(None).cast("long"))]
+    earlier = io.read_batches(spark, f"{out}/changes", before=batch_id)
+    if earlier is not None:
+        known.append(_known_flags(earlier.join(ids, "id", "left_semi"), ["id"], F.col("record_order")))
+    states = known[0]
+    for more in known[1:]:
+        states = states.unionByName(more, allowMissingColumns=True)  # without a log batch: known before this one
+
+    so_far = Window.partitionBy("id").orderBy(F.col("log_batch").asc_nulls_first())
+    now = states.groupBy("id", "log_batch").agg(F.max("flag").alias("flag"), F.max("predicted").alias("predicted")) \
+        .select("id", "log_batch", F.lit(1).alias("rows"),
+                F.coalesce(F.max("flag").over(so_far)["violation"], F.lit(False)).cast("int").alias("violations"),
+                F.max("predicted").over(so_far).cast("int").alias("predictions"))
+    counts = ["rows", "violations", "predictions"]
+    growth = now.select("log_batch", *[(F.col(c) - F.lag(c, 1, 0).over(so_far)).alias(c) for c in counts]) \
+        .filter(F.col("log_batch").isNotNull())
+    empty = batch.select("log_batch", *[F.lit(0).alias(c) for c in counts]).distinct()  # batches without any id
+    per_batch = growth.unionByName(empty).groupBy("log_batch").agg(*[F.sum(c).alias(c) for c in counts])
+
+    before = io.read_batches(spark, f"{out}/totals", before=batch_id)
+    if before is None:
+        start = stored.agg(F.count(F.lit(1)).alias("rows"), F.count_if("violation").alias("violations"),
+                           F.count("predicted_value").alias("predictions")).first()
+    else:
+        start = before.orderBy(F.col("batch_id").desc(), F.col("log_batch").desc()).first()
+    running = Window.orderBy("log_batch")
+    return per_batch.select("log_batch", *[(F.sum(c).over(running) + F.lit(start[c])).alias(c) for c in counts])
+
+
+def run_live_store(spark: SparkSession, log: str | DataFrame, stored: DataFrame, out: str,
+                   trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Merge a change log into the stored table as it grows, with the table's totals after each log batch.
+
+    The log arrives in the order of its ``batch_id``.  Changes delivered again are
+    dropped by ``seq``; those without an id go to the quarantine.  Use
+    :func:`stored_table` for the table and :func:`live_totals` for the totals.
+    """
+    checkpoint = f"{out}/checkpoint"
+    changes = io.read_feed_stream(spark, log, checkpoint, max_files_per_trigger=max_files_per_trigger) \
+        .dropDuplicates(["seq"]).withColumnsRenamed({"seq": "record_order", "batch_id": "log_batch"})
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = io.saved_batch(spark, batch, f"{out}/log", batch_id)
+        io.write_batch(batch.filter(F.col("id").isNull()), f"{out}/quarantine", batch_id)
+        totals = _table_totals(spark, batch, stored, out, batch_id)
+        if not batch.isEmpty():
+            io.write_batch(totals, f"{out}/totals", batch_id)
+        io.write_batch(batch.filter(F.col("id").isNotNull()), f"{out}/changes", batch_id)
+
+    return _run(changes, checkpoint, handle, trigger)
+
+
+def live_totals(spark: SparkSession, out: str) -> DataFrame:
+    """What the table held after each log batch; a batch that came in pieces counts as of its last piece."""
+    totals = spark.read.parquet(f"{out}/totals")
+    return totals.groupBy(F.col("log_batch").alias("log")).agg(
+        F.max_by(F.struct("rows", "violations", "predictions"), "batch_id").alias("t")) \
+        .select(F.col("log").alias("batch_id"), "t.*")
+
+
 def _history_so_far(spark: SparkSession, stored: DataFrame, out: str, batch_id: int) -> DataFrame:
     """Stored target rows as the batches before ``batch_id`` left them."""
     columns = ["id", "sampling_point", "region", "sample_time", "determinand", "value"]
