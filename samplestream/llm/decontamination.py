@@ -171,4 +171,4 @@ def without_benchmark(docs: DataFrame, items: DataFrame, length: int = 10, k: in
     marked = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("doc_id"), "text")
     dirty = saved(benchmark_hits(marked, items, length, k).filter("contaminated").select(F.col("doc_id").alias("_dirty")).distinct(), "dirty")
     own = F.coalesce(docs["doc_id"].cast("long"), F.xxhash64(docs["text"]))
-    return docs.join(bounded_broadcast(dirty), own == F.col("_dirty"), "left_anti")
+    return docs.join(bounded_broadcast(dirty), own == dirty["_dirty"], "left_anti")

@@ -180,6 +180,7 @@ def one_per_group(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFra
     """
     groups = duplicate_groups(docs.select("doc_id", "text"), words, max_bits)
     keep = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_keep")).distinct()
-    named = docs.filter(docs["doc_id"].isNotNull()).join(keep, docs["doc_id"].cast("long") == F.col("_keep"), "left_semi")
-    once = named.withColumn("_text", F.xxhash64(docs["text"])).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    named = docs.filter(docs["doc_id"].isNotNull()).join(keep, docs["doc_id"].cast("long") == keep["_keep"], "left_semi")
+    rows = named.select(F.struct(*[named[c] for c in named.columns]).alias("doc"))
+    once = rows.select("doc", "doc.doc_id", F.xxhash64("doc.text").alias("text")).dropDuplicates(["doc_id", "text"]).select("doc.*")
     return once.unionByName(docs.filter(docs["doc_id"].isNull()))
