@@ -1,8 +1,11 @@
 """Allow or block pages by their URL: rules first, then boosted trees on lexical features.
 
 URLs that a rule covers are the labelled examples.  The trees see only the
-shape of a URL (length, depth, digits, entropy, parameters) and how often the
-labelled URLs with the same host suffix are blocked.
+shape of a URL (length, depth, digits, entropy, parameters) and of its host
+(number of labels, length of the suffix).  How often a suffix is blocked is no
+feature: the rules name suffixes, so the trees would only extend each rule to
+the rest of its domain.  The trees count only if they also hold on hosts that
+they have not seen.
 """
 
 from __future__ import annotations
@@ -16,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from samplestream.llm.tables import saved
-from samplestream.sources.tables import bounded_broadcast
 
 #: Host and path prefix with the verdict for the host, its subdomains and all paths below the prefix.
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
-_FEATURES = ["length", "depth", "digits", "entropy", "parameters", "top_blocked", "domain_blocked"]
+_FEATURES = ["length", "depth", "digits", "entropy", "parameters", "labels", "suffix_length"]
+_PARTS = 4
 
 
 def _host(url: Column) -> Column:
@@ -61,18 +64,22 @@ def url_features(pages: DataFrame) -> DataFrame:
         (F.length(F.regexp_replace("url", "[^0-9]", "")) / F.greatest(F.length("url"), F.lit(1))).alias("digits"),
         _entropy(F.col("url")).alias("entropy"),
         F.regexp_count("url", F.lit("[?&][^=&#]+=")).cast("double").alias("parameters"),
-        F.substring_index("host", ".", -1).alias("top"), F.substring_index("host", ".", -2).alias("domain"))
+        F.size(F.split("host", "[.]")).cast("double").alias("labels"),
+        F.length(F.substring_index("host", ".", -2)).cast("double").alias("suffix_length"))
 
 
-def _with_suffix_shares(urls: DataFrame) -> DataFrame:
-    """Add the share of blocked URLs among the labelled ones of the same suffix, drawn towards one half."""
-    blocked = (F.col("matched.verdict") == "block").cast("double")
-    for suffix in ("top", "domain"):
-        shares = (urls.filter("matched is not null").groupBy(F.col(suffix).alias("its"))
-                  .agg(((F.sum(blocked) + 1) / (F.count("*") + 2)).alias(f"{suffix}_blocked")))
-        urls = (urls.join(bounded_broadcast(shares), F.col(suffix) == F.col("its"), "left").drop("its")
-                .fillna(0.5, [f"{suffix}_blocked"]))
-    return urls
+def _hold_on_other_hosts(examples: DataFrame, trees: GBTClassifier) -> bool:
+    """Whether trees judge hosts that they were not fitted on better than the plain share of blocked examples does."""
+    parts = examples.groupBy("part").agg(F.count("*").alias("rows"), F.sum("label").alias("blocked")).collect()
+    gain = 0.0
+    for own in parts:
+        rows, blocked = (sum(p[c] for p in parts) - own[c] for c in ("rows", "blocked"))
+        if 0 < blocked < rows:
+            model = trees.fit(examples.filter(F.col("part") != own["part"]))
+            chance = vector_to_array("probability")[F.col("label").cast("int")]
+            plain = F.when(F.col("label") == 1, blocked / rows).otherwise(1 - blocked / rows)
+            gain += model.transform(examples.filter(F.col("part") == own["part"])).agg(F.sum(F.log(chance / plain))).first()[0]
+    return gain > 0
 
 
 def judged(pages: DataFrame, train_rows: int = 20_000, trees: int = 20, depth: int = 4) -> DataFrame:
@@ -80,19 +87,21 @@ def judged(pages: DataFrame, train_rows: int = 20_000, trees: int = 20, depth: i
 
     The trees are fitted on about ``train_rows`` labelled URLs, chosen by hash.
     URLs that are null or without ``://`` have an empty host and path; they are
-    judged by the trees like any other.  Without examples of both verdicts
-    there is no model, and URLs without a rule are allowed.
+    judged by the trees like any other.  Without examples of both verdicts, or
+    if the trees fail on hosts left out of their fit, there is no model, and
+    URLs without a rule are allowed.
     """
-    urls = saved(VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(
-        _with_suffix_shares(saved(url_features(pages), "urls"))).drop(*_FEATURES, "top", "domain"), "features")
+    urls = saved(VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(url_features(pages)).drop(*_FEATURES), "features")
     labelled = urls.filter("matched is not null").select("features", (F.col("matched.verdict") == "block").cast("double").alias("label"),
-                                                         F.pmod(F.xxhash64("host", "path"), F.lit(1_000_000)).alias("draw"))
+                                                         F.pmod(F.xxhash64("host", "path"), F.lit(1_000_000)).alias("draw"),
+                                                         F.pmod(F.xxhash64("host"), F.lit(_PARTS)).alias("part"))
     count, classes = labelled.agg(F.count("*"), F.countDistinct("label")).first()
     probability = F.lit(None).cast("double")
     if classes == 2:
         sample = saved(labelled.filter(F.col("draw") < max(1, 1_000_000 * train_rows // count)), "examples")
-        if sample.select("label").distinct().count() == 2:
-            urls = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7).fit(sample).transform(urls)
+        learner = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7)
+        if sample.select("label").distinct().count() == 2 and _hold_on_other_hosts(sample, learner):
+            urls = learner.fit(sample).transform(urls)
             probability = vector_to_array("probability")[1]
     verdict = F.when(probability > 0.5, "block").otherwise("allow")
     return urls.select("page_id", "host", "path", F.col("matched.rule").alias("rule"),
