@@ -5,7 +5,7 @@ Per key, in (time, id) order, with x the epoch seconds of the reading:
 * running mean and sample deviation of x over the rows so far (current row
   included); the deviation is 1.0 for the first row and never below 1e-6;
   ``z = (x - mean) / deviation``;
-* the label is the key's previous value (0.0 for its first row);
+* the label is the key's previous non-null value (0.0 before there is one);
 * at step t: ``eta = 0.01 / t**0.25``, ``g = w*z + b - label``,
   ``w <- w*(1 - 0.0001*eta) - eta*g*z``, ``b <- b - eta*g``, and the
   prediction is ``w*z + b`` with the updated weights.
@@ -115,24 +115,23 @@ def running_zscore(rows: DataFrame, key: str, time: str, order: list[str],
 def with_previous_in_key(rows: DataFrame, key: str, order: list[str], value: str,
                          out: str = "label", default: float = 0.0,
                          carried: DataFrame | None = None) -> DataFrame:
-    """The key's previous ``value`` in ``order`` (``default`` for its first row).
+    """The key's previous non-null ``value`` in ``order`` (``default`` before there is one).
 
     Expects the ``__b`` chunk column of :func:`running_zscore`.
     """
     w = Window.partitionBy(key, "__b").orderBy(*order)
-    df = rows.withColumn("__prev_in", F.lag(value, 1).over(w)) \
-        .withColumn("__first_in", F.row_number().over(w) == 1)
-    last_per = rows.groupBy(key, "__b").agg(F.max_by(F.col(value), F.struct(*order)).alias("__last"))
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    df = rows.withColumn("__prev_in", F.last(value, ignorenulls=True).over(before))
+    last_per = rows.groupBy(key, "__b").agg(
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.struct(*order))).alias("__last"))
     last_per = _with_carried(last_per, key, carried, ["last_value"])
     wc = Window.partitionBy(key).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_per.select(key, "__b", F.last("__last").over(wc).alias("__carry"),
-                            F.count(F.lit(1)).over(wc).alias("__before"), "__0_last_value")
+    carry = last_per.select(key, "__b", F.last("__last", ignorenulls=True).over(wc).alias("__carry"),
+                            "__0_last_value")
     df = df.join(carry, [df[key].eqNullSafe(carry[key]), df["__b"] == carry["__b"]], "inner") \
         .drop(carry[key]).drop(carry["__b"])
-    prev = F.when(~F.col("__first_in"), F.col("__prev_in")) \
-        .when(F.col("__before") > 0, F.col("__carry")).otherwise(F.coalesce(F.col("__0_last_value"), F.lit(default)))
-    return df.withColumn(out, prev.cast("double")) \
-        .drop("__prev_in", "__first_in", "__carry", "__before", "__0_last_value")
+    prev = F.coalesce("__prev_in", "__carry", "__0_last_value", F.lit(default))
+    return df.withColumn(out, prev.cast("double")).drop("__prev_in", "__carry", "__0_last_value")
 
 
 def _step_matrices(t: np.ndarray, z: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -252,7 +251,7 @@ def online_rows(rows: DataFrame, time: str, order: list[str], row_id: str, bucke
 def next_state(scored: DataFrame, carried: DataFrame | None = None) -> DataFrame:
     """State of every key after the rows of :func:`online_rows`; keys without new rows keep theirs."""
     newest = F.struct(F.col("step").alias("rows_seen"), "__sums.origin", "__sums.sum_x", "__sums.sum_xx",
-                      "weight", "bias", F.col("value").cast("double").alias("last_value"))
+                      "weight", "bias", F.coalesce(F.col("value").cast("double"), F.col("label")).alias("last_value"))
     touched = scored.groupBy("model_key").agg(F.max_by(newest, "step").alias("s")).select("model_key", "s.*")
     if carried is None:
         return touched

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from samplestream.functions.numbers import is_finite
 from samplestream.operators import forest, online, rules
 from samplestream.operators.enrich import enrich_fields
 from samplestream.schemas import ENRICHED_COLUMNS, FEATURES_STRUCT, MEASUREMENT_COLUMNS, TARGET_DETERMINAND
@@ -141,9 +142,16 @@ def _prediction_events(spark: SparkSession, kept: DataFrame, stored: DataFrame,
     return io.saved_batch(spark, events, f"{out}/prediction_events", batch_id)
 
 
-def _targets(kept: DataFrame) -> DataFrame:
-    return kept.filter((F.col("determinand") == F.lit(TARGET_DETERMINAND)) & F.col("value").isNotNull()
-                       & F.col("sample_time").isNotNull()) \
+def _targets(kept: DataFrame, without_value: bool = False) -> DataFrame:
+    """Timed readings to predict.
+
+    With ``without_value`` also those without a value; infinite values then count
+    as none, since one of them as a label would spoil its station's model for good.
+    """
+    if without_value:
+        kept = kept.withColumn("value", F.when(is_finite(F.col("value")), F.col("value")))
+    return kept.filter((F.col("determinand") == F.lit(TARGET_DETERMINAND)) & F.col("sample_time").isNotNull()
+                       & (F.col("value").isNotNull() | F.lit(without_value))) \
         .withColumn("record_id", F.concat_ws("/", F.col("feed_partition").cast("string"),
                                              F.col("msg_offset").cast("string")))
 
@@ -405,14 +413,15 @@ def run_monolith(spark: SparkSession, feed_path: str | DataFrame, limits: DataFr
     """Single-process variant: strict rule, as-of previous value, predict, whole-row replace.
 
     The online model continues from batch to batch, and the forest's previous
-    values come from the table as the batches before have left it.
+    values come from the table as the batches before have left it.  Readings
+    without a value are predicted too, as the replace would erase what is stored.
     """
     checkpoint = f"{out}/checkpoint"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = io.saved_batch(spark, batch, f"{out}/records", batch_id)
         kept = kept_records(batch)
-        scored = _online_batch(spark, _targets(kept), out, batch_id)
+        scored = _online_batch(spark, _targets(kept, without_value=True), out, batch_id)
         model = forest.load_latest(spark, models_dir)
         if model is not None:
             scored = _with_forest(scored, _history_so_far(spark, stored, out, batch_id), model)

@@ -72,7 +72,7 @@ def _one_pass(pdf):
             w = w * (1 - 0.0001 * eta) - eta * g * z
             b = b - eta * g
             out[(r.feed_partition, r.msg_offset)] = (n, z, label, w * z + b)
-            last = r.value
+            last = last if math.isnan(r.value) else r.value
     return out
 
 
@@ -109,6 +109,29 @@ def test_online_stream_in_batches_and_restarts_equals_one_pass(spark, data_root)
         assert r.predicted_value == pytest.approx(pred, rel=1e-7, abs=1e-9)
 
 
+def test_monolith_predicts_readings_without_a_value(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.01")
+    limits, stored = read_table(spark, folder, "limits"), read_table(spark, folder, "measurements")
+    feed_dir, out = new_run_dir(spark, "test_no_value_feed"), new_run_dir(spark, "test_no_value_out")
+    for add in _in_parts(read_table(spark, folder, "feed_messages"), feed_dir, parts=2):
+        add()
+        jobs.run_monolith(spark, feed_dir, limits, stored, str(tmp_path / "none"), out)
+    timed = _batch_kept(spark, folder).filter("determinand = 'BOD ATU' AND sample_time IS NOT NULL").select(
+        "feed_partition", "msg_offset", "broker_time", "sample_time", "value",
+        F.coalesce("sampling_point", "region").alias("model_key")).toPandas().replace(math.inf, math.nan)
+    assert timed["value"].isna().any()
+    want = _one_pass(timed)
+    got = {(r.feed_partition, r.msg_offset): r for r in spark.read.parquet(f"{out}/online").collect()}
+    assert set(got) == set(want)
+    assert all(got[k].label == label and got[k].predicted_value == pytest.approx(pred, rel=1e-7, abs=1e-9)
+               for k, (_, _, label, pred) in want.items())
+    changes = spark.read.parquet(f"{out}/changes").filter("determinand = 'BOD ATU' AND sample_time IS NOT NULL")
+    assert changes.count() == len(want) and changes.filter("predicted_value IS NULL").count() == 0
+    odd = changes.limit(1).select("determinand", "sample_time", F.lit(math.inf).alias("value"), F.lit(0).alias("feed_partition"),
+                                  F.lit(1).alias("msg_offset"))
+    assert [r.value for r in jobs._targets(odd, without_value=True).collect()] == [None]
+
+
 def test_hourly_stream_equals_batch(spark, folder):
     got = streams.hourly_aggregate_stream(spark, folder)
     want = hourly_aggregate(_batch_kept(spark, folder))
