@@ -68,17 +68,31 @@ def url_features(pages: DataFrame) -> DataFrame:
         F.length(F.substring_index("host", ".", -2)).cast("double").alias("suffix_length"))
 
 
+def drawn_examples(urls: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` labelled URLs, at most half of them of each verdict, weighted to keep the verdicts' true shares.
+
+    A rare verdict is thus never missed, and pages that share one URL are drawn one by one.
+    """
+    labelled = urls.filter("matched is not null").withColumn("label", (F.col("matched.verdict") == "block").cast("double"))
+    rate = F.lit(1.0)
+    for label, count in labelled.groupBy("label").count().collect():
+        rate = F.when(F.col("label") == label, min(1.0, rows / 2 / count)).otherwise(rate)
+    draw = F.pmod(F.xxhash64("page_id", "host", "path"), F.lit(1 << 40)) / (1 << 40)
+    return labelled.filter(draw < rate).select("features", "label", (1 / rate).alias("weight"),
+                                               F.pmod(F.xxhash64("host"), F.lit(_PARTS)).alias("part"))
+
+
 def _hold_on_other_hosts(examples: DataFrame, trees: GBTClassifier) -> bool:
     """Whether trees judge hosts that they were not fitted on better than the plain share of blocked examples does."""
-    parts = examples.groupBy("part").agg(F.count("*").alias("rows"), F.sum("label").alias("blocked")).collect()
+    parts = examples.groupBy("part").agg(F.sum("weight").alias("rows"), F.sum(F.col("weight") * F.col("label")).alias("blocked")).collect()
     gain = 0.0
     for own in parts:
-        rows, blocked = (sum(p[c] for p in parts) - own[c] for c in ("rows", "blocked"))
+        rows, blocked = (sum(p[c] for p in parts if p != own) for c in ("rows", "blocked"))
         if 0 < blocked < rows:
             model = trees.fit(examples.filter(F.col("part") != own["part"]))
             chance = vector_to_array("probability")[F.col("label").cast("int")]
             plain = F.when(F.col("label") == 1, blocked / rows).otherwise(1 - blocked / rows)
-            gain += model.transform(examples.filter(F.col("part") == own["part"])).agg(F.sum(F.log(chance / plain))).first()[0]
+            gain += model.transform(examples.filter(F.col("part") == own["part"])).agg(F.sum(F.col("weight") * F.log(chance / plain))).first()[0]
     return gain > 0
 
 
@@ -92,17 +106,12 @@ def judged(pages: DataFrame, train_rows: int = 20_000, trees: int = 20, depth: i
     URLs without a rule are allowed.
     """
     urls = saved(VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(url_features(pages)).drop(*_FEATURES), "features")
-    labelled = urls.filter("matched is not null").select("features", (F.col("matched.verdict") == "block").cast("double").alias("label"),
-                                                         F.pmod(F.xxhash64("host", "path"), F.lit(1_000_000)).alias("draw"),
-                                                         F.pmod(F.xxhash64("host"), F.lit(_PARTS)).alias("part"))
-    count, classes = labelled.agg(F.count("*"), F.countDistinct("label")).first()
+    examples = saved(drawn_examples(urls, train_rows), "examples")
     probability = F.lit(None).cast("double")
-    if classes == 2:
-        sample = saved(labelled.filter(F.col("draw") < max(1, 1_000_000 * train_rows // count)), "examples")
-        learner = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7)
-        if sample.select("label").distinct().count() == 2 and _hold_on_other_hosts(sample, learner):
-            urls = learner.fit(sample).transform(urls)
-            probability = vector_to_array("probability")[1]
+    learner = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7, weightCol="weight")
+    if examples.select("label").distinct().count() == 2 and _hold_on_other_hosts(examples, learner):
+        urls = learner.fit(examples).transform(urls)
+        probability = vector_to_array("probability")[1]
     verdict = F.when(probability > 0.5, "block").otherwise("allow")
     return urls.select("page_id", "host", "path", F.col("matched.rule").alias("rule"),
                        F.coalesce("matched.verdict", verdict).alias("verdict"), probability.alias("block_probability"))
