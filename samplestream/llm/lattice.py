@@ -76,14 +76,24 @@ class Lattice:
                 if exact.any():
                     yield start, end, rows[exact], self.order[at[exact]]
 
-    def _one(self, word: bytes) -> float:
-        """The same sum for a single, long word."""
+    def _ending(self, word: bytes, end: int) -> list[tuple[int, int]]:
+        """Start and piece number of all pieces that end at ``end``."""
+        return [(start, number) for start in range(max(0, end - self.longest), end) if (number := self.numbers.get(word[start:end])) is not None]
+
+    def _one(self, word: bytes, counts: np.ndarray | None = None) -> float:
+        """The same sum and expected uses for a single, long word."""
         forward = [0.0] + [-math.inf] * len(word)
         for end in range(1, len(word) + 1):
-            paths = [forward[start] + self.scores[number] for start in range(max(0, end - self.longest), end)
-                     if (number := self.numbers.get(word[start:end])) is not None]
+            paths = [forward[start] + self.scores[number] for start, number in self._ending(word, end)]
             top = max(paths)
             forward[end] = top + math.log(sum(math.exp(p - top) for p in paths))
+        if counts is not None:
+            backward = [-math.inf] * len(word) + [0.0]
+            for end in range(len(word), 0, -1):
+                for start, number in self._ending(word, end):
+                    path = self.scores[number] + backward[end]
+                    backward[start] = np.logaddexp(backward[start], path)
+                    counts[number] += math.exp(forward[start] + path - forward[-1])
         return forward[-1]
 
     def score(self, words: list[bytes], counts: np.ndarray | None = None) -> np.ndarray:
@@ -94,7 +104,7 @@ class Lattice:
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
             if length > _LONG_WORD:
-                result[rows] = [self._one(words[i]) for i in rows]
+                result[rows] = [self._one(words[i], counts) for i in rows]
                 continue
             letters = np.frombuffer(b"".join(words[i] for i in rows), np.uint8).reshape(-1, length).astype(np.uint64)
             forward = np.full((length + 1, len(rows)), -np.inf)
