@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from samplestream.llm import (decontamination as leaks, lattice, mixing, quality, sharding, simhash, token_trie,
-                              training_order as order, urls, weak_labels)
+from samplestream.llm import (centroids, decontamination as leaks, hard_negatives as negatives, languages, lattice, mixing,
+                              quality, sharding, simhash, token_trie, training_order as order, urls, vectors, weak_labels)
 from samplestream.sources.tables import read_table
 
 
@@ -57,3 +58,22 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes from every document."""
     return mixing.source_mix(read_table(spark, folder, "documents"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, after every seventh label has moved on by one."""
+    rows = vectors.whole_vectors(read_table(spark, folder, "embeddings"))
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(rows.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from the labels of four fifths of them."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    found = languages.predicted(read_table(spark, folder, "documents"), ~held_out)
+    return found.select("doc_id", (~F.col("learnt")).alias("held_out"), "lang_pred", "score", "languages", "shares")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector with 64 finite components, after five rounds over 40 centroids."""
+    return centroids.clustered(vectors.whole_vectors(read_table(spark, folder, "embeddings")).filter(F.size("vector") == 64))
