@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from samplestream.functions.times import utc_timestamp
 from samplestream.operators import reports
+from samplestream.operators.hourly import groups_of, refreshed
 from samplestream.schemas import TARGET_DETERMINAND
 from samplestream.session import new_run_dir
-from samplestream.sources.tables import read_table
+from samplestream.sources import store
+from samplestream.sources.tables import bounded_broadcast, read_table
 
 DEFAULT_START = "2024-09-01 00:00:00"
 SERIES_START = "2024-06-01 00:00:00"
@@ -137,6 +139,62 @@ GROUP BY ALL
 """
 
 
+def hourly_table_refresh(spark: SparkSession, tables: str, store_dir: str | None = None,
+                         changes: DataFrame | None = None) -> DataFrame:
+    """The hourly table after the change log, or after ``changes``, with the groups that were renewed.
+
+    ``store_dir`` keeps versions of the readings and of their hourly table; a later
+    run continues from the newest ones.  Readers take the newest complete
+    version of the hourly table.
+    """
+    target = store_dir or new_run_dir(spark, "hourly_table_refresh")
+    readings, hours = f"{target}/readings", f"{target}/hourly"
+    stored = _stored(spark, tables) if store.current_version(spark, readings) is None else store.read_current(spark, readings)
+    if store.current_version(spark, hours) is None:
+        hourly = reports.hourly_aggregate(stored).withColumn("renewed", F.lit(False))
+        hourly.write.mode("errorifexists").parquet(store.next_version(spark, hours))
+    log = (read_table(spark, tables, "measurement_changes") if changes is None else changes).filter(F.col("id").isNotNull())
+
+    work = new_run_dir(spark, "hourly_changes")
+    stored.join(bounded_broadcast(log.select("id").distinct()), "id", "left_semi").write.parquet(f"{work}/before")
+    before = spark.read.schema(store.MEASUREMENT_SCHEMA).parquet(f"{work}/before")
+    store.merge_coalesce(before, log).write.parquet(f"{work}/after")
+    after = spark.read.schema(store.MEASUREMENT_SCHEMA).parquet(f"{work}/after")
+    groups = groups_of(before).unionByName(groups_of(after)).distinct()
+    groups.write.parquet(f"{work}/groups")
+    table = spark.read.parquet(store.current_version(spark, hours))
+    path = store.next_version(spark, hours)
+    refreshed(table, stored, before, after, spark.read.schema(groups.schema).parquet(f"{work}/groups")) \
+        .write.mode("errorifexists").parquet(path)
+    store.write_version(stored.join(bounded_broadcast(after.select("id")), "id", "left_anti").unionByName(after), spark, readings)
+    return spark.read.parquet(path)
+
+
+HOURLY_TABLE_REFRESH_SQL = """
+WITH newest AS (
+    SELECT id, arg_max(sample_time, seq) FILTER (sample_time IS NOT NULL) AS sample_time,
+           arg_max(determinand, seq) FILTER (determinand IS NOT NULL) AS determinand,
+           arg_max(value, seq) FILTER (value IS NOT NULL) AS value
+    FROM measurement_changes WHERE id IS NOT NULL GROUP BY id),
+merged AS (
+    SELECT coalesce(n.sample_time, m.sample_time) AS sample_time, coalesce(n.determinand, m.determinand) AS determinand,
+           coalesce(n.value, m.value) AS value, n.id IS NOT NULL AS touched
+    FROM measurements m FULL JOIN newest n ON m.id = n.id),
+groups AS (
+    SELECT sample_time, determinand, touched FROM merged
+    UNION ALL SELECT sample_time, determinand, true FROM measurements WHERE id IN (SELECT id FROM newest)),
+renewed AS (
+    SELECT DISTINCT time_bucket(INTERVAL 1 HOUR, sample_time, 'UTC') AS window_start, determinand
+    FROM groups WHERE touched AND sample_time IS NOT NULL),
+hourly AS (
+    SELECT time_bucket(INTERVAL 1 HOUR, sample_time, 'UTC') AS window_start, determinand,
+           avg(value) AS avg_value, min(value) AS min_value, max(value) AS max_value
+    FROM merged WHERE sample_time IS NOT NULL GROUP BY ALL)
+SELECT h.*, r.window_start IS NOT NULL AS renewed
+FROM hourly h LEFT JOIN renewed r ON h.window_start = r.window_start AND h.determinand IS NOT DISTINCT FROM r.determinand
+"""
+
+
 def hourly_series(spark: SparkSession, tables: str, start: str = RECENT_START) -> DataFrame:
     """Hourly BOD ATU aggregates from ``start``, ascending.
 

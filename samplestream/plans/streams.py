@@ -9,7 +9,7 @@ from samplestream.plans.models import models_root
 from samplestream.session import new_run_dir
 from samplestream.sources import store
 from samplestream.sources.tables import read_table
-from samplestream.streaming import jobs
+from samplestream.streaming import jobs, versions
 
 
 def _feed(tables: str) -> str:
@@ -105,6 +105,17 @@ def live_store_stream(spark: SparkSession, tables: str, out: str | None = None)
     return jobs.live_totals(spark, out)
 
 
+def compact_while_streaming(spark: SparkSession, tables: str, factor: int = 10, out: str | None = None) -> DataFrame:
+    """The change log streamed into the stored table while finished batches are folded into new versions.
+
+    Returns one row per version, with the last log batch that it holds.
+    """
+    out = out or new_run_dir(spark, "compact_while_streaming")
+    stored = read_table(spark, tables, "measurements")
+    jobs.run_live_store(spark, f"{tables.rstrip('/')}/measurement_changes.parquet", stored, out, factor=factor)
+    return versions.version_log(spark, stored, out).withColumnRenamed("last_batch", "last_batch_id")
+
+
 LIVE_STORE_STREAM_SQL = """
 WITH batches AS (SELECT DISTINCT batch_id FROM measurement_changes),
 changes AS (SELECT DISTINCT ON (seq) * FROM measurement_changes WHERE id IS NOT NULL),

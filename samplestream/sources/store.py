@@ -8,10 +8,11 @@ sample time, so that readers of a period skip most of each file.
 Readers always see a complete version; a failed write leaves an incomplete
 folder that is simply never chosen.
 
-Merges are one ``groupBy('id')`` over the union of stored rows and change
-rows, so both sides shuffle once on the key, partial aggregation collapses
-repeated changes before the shuffle, and replayed change rows (identical rows
-with the same ``seq``) cannot change the result.
+Merges first aggregate the change rows to one per id; partial aggregation
+collapses repeated changes before the shuffle, and replayed change rows
+(identical rows with the same ``seq``) cannot change the result.  Changes to a
+bounded number of ids then go to the stored rows, which stay where they are;
+beyond that both sides shuffle once on the id.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from samplestream.schemas import MEASUREMENT_COLUMNS, MEASUREMENT_SCHEMA, MERGED_COLUMNS
 
 VERSION_PREFIX = "v"
+# Aggregated change rows, of about 1 kB each, that may go to every executor.
+BROADCAST_CHANGES = 50_000
 
 # Columns the insert-if-absent rule fills for a new id.
 INSERT_COLUMNS = ["id", "sampling_point", "sample_time", "determinand", "value",
@@ -152,7 +155,11 @@ def newest_values(columns: list[str], order: Column) -> list[Column]:
 def _join_stored(stored: DataFrame, per_id: DataFrame) -> DataFrame:
     """Full outer join of the stored table with one aggregated change row per id."""
     st = conform(stored).select(*[F.col(c).alias(f"__s_{c}") for c in MEASUREMENT_COLUMNS])
-    return st.join(per_id, st["__s_id"] == per_id["id"], "full_outer")
+    if per_id.select("id").limit(BROADCAST_CHANGES + 1).count() > BROADCAST_CHANGES:
+        return st.join(per_id, st["__s_id"] == per_id["id"], "full_outer")
+    known = st.select("__s_id").join(F.broadcast(per_id.select("id")), F.col("__s_id") == F.col("id"), "left_semi")
+    new = per_id.join(F.broadcast(known), F.col("id") == F.col("__s_id"), "left_anti")
+    return st.join(F.broadcast(per_id), F.col("__s_id") == F.col("id"), "left").unionByName(new, allowMissingColumns=True)
 
 
 def _first_write(now: Column | None) -> Column:

@@ -85,8 +85,8 @@ def distinct_stream_records(stream: DataFrame, watermark: str | None = DEDUPE_WA
     return stream.dropDuplicates(RECORD_KEY)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch output exactly once.
+def write_batch(df: DataFrame, root: str, batch_id: int) -> bool:
+    """Write one micro-batch output exactly once; tell whether this call has written it.
 
     A replayed batch whose output is already complete (``_SUCCESS`` present)
     is skipped; an incomplete folder left by a failed attempt of this same
@@ -95,20 +95,33 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     path = f"{root.rstrip('/')}/batch_id={batch_id}"
     fs, done = _fs(df.sparkSession, f"{path}/_SUCCESS")
     if fs.exists(done):
-        return
+        return False
     df.write.mode("overwrite").parquet(path)
+    return True
+
+
+def remove_batch(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Remove one micro-batch output; only for outputs that the running job has itself written."""
+    fs, folder = _fs(spark, f"{root.rstrip('/')}/batch_id={batch_id}")
+    fs.delete(folder, True)
+
+
+def finished_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """Number and folder of every finished micro-batch output under ``root``, oldest first."""
+    fs, pattern = _fs(spark, f"{root.rstrip('/')}/batch_id=*/_SUCCESS")
+    folders = [done.getPath().getParent() for done in fs.globStatus(pattern) or []]
+    return sorted((int(folder.getName().split("=")[1]), folder.toString()) for folder in folders)
 
 
 def read_batches(spark: SparkSession, root: str, before: int | None = None,
-                 newest: bool = False) -> DataFrame | None:
+                 newest: bool = False, after: int | None = None) -> DataFrame | None:
     """Finished micro-batch outputs under ``root`` with their ``batch_id``, or None when there is none.
 
-    ``before`` leaves out that batch and later ones; ``newest`` takes only the last of the rest.
+    ``before`` leaves out that batch and later ones, ``after`` that batch and
+    earlier ones; ``newest`` takes only the last of the rest.
     """
-    fs, pattern = _fs(spark, f"{root.rstrip('/')}/batch_id=*/_SUCCESS")
-    folders = [done.getPath().getParent() for done in fs.globStatus(pattern) or []]
-    found = sorted((int(folder.getName().split("=")[1]), folder.toString()) for folder in folders)
-    paths = [path for batch, path in found if before is None or batch < before]
+    paths = [path for batch, path in finished_batches(spark, root)
+             if (before is None or batch < before) and (after is None or batch > after)]
     if not paths:
         return None
     return spark.read.option("basePath", root).parquet(*(paths[-1:] if newest else paths))

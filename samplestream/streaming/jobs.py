@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from threading import Thread
 import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,9 +28,9 @@ from pyspark.sql.streaming import StreamingQuery
 from samplestream.functions.numbers import is_finite
 from samplestream.operators import forest, online, rules
 from samplestream.operators.enrich import enrich_fields
-from samplestream.schemas import ENRICHED_COLUMNS, FEATURES_STRUCT, MEASUREMENT_COLUMNS, TARGET_DETERMINAND
+from samplestream.schemas import ENRICHED_COLUMNS, FEATURES_STRUCT, TARGET_DETERMINAND
 from samplestream.sources import feed, store
-from samplestream.streaming import io
+from samplestream.streaming import io, versions
 
 RECORD = ["feed_partition", "msg_offset"]
 RECORD_ORDER = ["broker_time", "feed_partition", "msg_offset"]
@@ -329,14 +330,15 @@ def _known_flags(rows: DataFrame, keys: list[str], order: F.Column) -> DataFrame
 def _table_totals(spark: SparkSession, batch: DataFrame, stored: DataFrame, out: str, batch_id: int) -> DataFrame:
     """Rows, violations and predictions of the merged table after each log batch in ``batch``.
 
-    Only the ids that the batch touches are looked up in the table so far; the
-    totals continue from those that the micro-batch before has written.
+    Only the ids that the batch touches are looked up in the newest version and
+    in the changes after it; the totals continue from those that the micro-batch
+    before has written.
     """
+    table, earlier, _ = versions.current(spark, stored, out, versions.LOG_BATCH, before=batch_id)
     changes = batch.filter(F.col("id").isNotNull())
     ids = changes.select("id").distinct()
     known = [_known_flags(changes, ["id", "log_batch"], F.col("record_order")),
-             _known_flags(stored.join(ids, "id", "left_semi"), ["id"], F.lit(None).cast("long"))]
-    earlier = io.read_batches(spark, f"{out}/changes", before=batch_id)
+             _known_flags(table.join(ids, "id", "left_semi"), ["id"], F.lit(None).cast("long"))]
     if earlier is not None:
         known.append(_known_flags(earlier.join(ids, "id", "left_semi"), ["id"], F.col("record_order")))
     states = known[0]
@@ -365,26 +367,45 @@ def _table_totals(spark: SparkSession, batch: DataFrame, stored: DataFrame, out:
 
 
 def run_live_store(spark: SparkSession, log: str | DataFrame, stored: DataFrame, out: str,
-                   trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                   trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                   factor: int | None = None) -> StreamingQuery:
     """Merge a change log into the stored table as it grows, with the table's totals after each log batch.
 
     The log arrives in the order of its ``batch_id``.  Changes delivered again are
     dropped by ``seq``; those without an id go to the quarantine.  Use
-    :func:`stored_table` for the table and :func:`live_totals` for the totals.
+    :func:`live_store` for the table and :func:`live_totals` for the totals.
+
+    With ``factor``, finished log batches are folded into new versions of the
+    table beside the running stream, each time that ``factor`` times the changes
+    since the newest version reach its number of rows.  A micro-batch then reads
+    no more late in a long run than early.
     """
     checkpoint = f"{out}/checkpoint"
     changes = io.read_feed_stream(spark, log, checkpoint, max_files_per_trigger=max_files_per_trigger) \
         .dropDuplicates(["seq"]).withColumnsRenamed({"seq": "record_order", "batch_id": "log_batch"})
+    made: dict[int, int] = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = io.saved_batch(spark, batch, f"{out}/log", batch_id)
         io.write_batch(batch.filter(F.col("id").isNull()), f"{out}/quarantine", batch_id)
         totals = _table_totals(spark, batch, stored, out, batch_id)
-        if not batch.isEmpty():
+        newest = batch.agg(F.max("log_batch")).first()[0]
+        if newest is not None:
             io.write_batch(totals, f"{out}/totals", batch_id)
-        io.write_batch(batch.filter(F.col("id").isNotNull()), f"{out}/changes", batch_id)
+        if io.write_batch(batch.filter(F.col("id").isNotNull()), f"{out}/changes", batch_id) and newest is not None:
+            made[batch_id] = newest
+
+    if factor is None:
+        return _run(changes, checkpoint, handle, trigger)
+    query = _run(changes, checkpoint, handle, trigger or {"availableNow": True})
+    fold = partial(versions.fold_beside, query, spark, stored, out, factor, made)
+    fold() if trigger is None else Thread(target=fold, daemon=True).start()
+    return query
 
-    return _run(changes, checkpoint, handle, trigger)
+
+def live_store(spark: SparkSession, stored: DataFrame, out: str) -> DataFrame:
+    """The table of :func:`run_live_store` as of the newest finished micro-batch."""
+    return versions.live_table(spark, stored, out, cut=versions.LOG_BATCH)
 
 
 def live_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -399,7 +420,7 @@ def _history_so_far(spark: SparkSession, stored: DataFrame, out: str, batch_id:
     """Stored target rows as the batches before ``batch_id`` left them."""
     columns = ["id", "sampling_point", "region", "sample_time", "determinand", "value"]
     target = F.col("determinand") == F.lit(TARGET_DETERMINAND)
-    changes = io.read_batches(spark, f"{out}/changes", before=batch_id)
+    stored, changes, _ = versions.current(spark, stored, out, before=batch_id)
     if changes is None:
         return stored.filter(target).select(*columns)
     newest = changes.groupBy("id").agg(F.max_by(F.struct(*columns[1:]), "record_order").alias("r")) \
@@ -442,17 +463,16 @@ def stored_table(spark: SparkSession, stored: DataFrame, out: str, how=store.mer
     """The stored table merged with the change rows of every finished micro-batch of a job.
 
     The merge takes change rows in record order, so it does not depend on how
-    the feed was cut into batches, and replayed batches change nothing.
+    the feed was cut into batches, and replayed batches change nothing.  After
+    :func:`compact` only the micro-batches since then are merged on read; their
+    records count as newer than all earlier ones.
     """
-    changes = io.read_batches(spark, f"{out}/changes")
-    if changes is None:
-        return store.conform(stored).select(*MEASUREMENT_COLUMNS)
-    return how(stored, changes, F.col("record_order"))
+    return versions.live_table(spark, stored, out, how)
 
 
 def compact(spark: SparkSession, stored: DataFrame, out: str, how=store.merge_coalesce) -> str:
-    """Write :func:`stored_table` as a new version under ``out/store`` and return its path.
+    """Write :func:`stored_table` as a new version and return its folder.
 
-    Readers of that version need no merge; run it on a schedule of your own.
+    Run it on a schedule of your own, also while the job goes on.
     """
-    return store.write_version(stored_table(spark, stored, out, how), spark, f"{out}/store")
+    return versions.fold(spark, stored, out, how)
