@@ -95,33 +95,44 @@ def previous_by_region(spark: SparkSession, tables: str) -> DataFrame:
     return probes.select("line_no", "region").join(found, "line_no").select("line_no", "region", "previous_value")
 
 
-def station_or_region_previous(probes: DataFrame, stored: DataFrame, probe_id: str,
+def with_lookup_key(probes: DataFrame) -> DataFrame:
+    """Add ``station``, the key under which a probe's previous value is kept: its station, else its region."""
+    return probes.withColumn("station", F.when(F.col("sampling_point").isNotNull(), F.concat(F.lit("S|"), F.col("sampling_point")))
+                             .otherwise(F.concat(F.lit("R|"), F.col("region"))))
+
+
+def keyed_history(stored: DataFrame) -> DataFrame:
+    """Stored readings of the predicted determinand, once by their station and once by their region."""
+    h = _history(stored)
+    return reduce(DataFrame.unionByName, [
+        h.filter(F.col(c).isNotNull()).select(F.concat(F.lit(kind), F.col(c)).alias("station"), "sample_time", "id", "value")
+        for kind, c in (("S|", "sampling_point"), ("R|", "region"))])
+
+
+def station_or_region_previous(probes: DataFrame, history: DataFrame, probe_id: str,
                                only_probe_keys: bool = False) -> DataFrame:
     """Previous value at the probe's station, or in its region when it has no station.
 
-    Both lookups run as one as-of pass over a tagged key, with the history
-    entered once per key kind.  With ``only_probe_keys`` (small probe sets such
-    as a micro-batch) the history is first cut to the probes' keys by a semi
-    join, so only those stations' history is shuffled.
+    Both lookups run as one as-of pass over the rows of :func:`keyed_history`.
+    With ``only_probe_keys`` (small probe sets such as a micro-batch) the history
+    is first cut to the probes' keys by a semi join, so only those stations'
+    history is shuffled.
     """
-    key = F.when(F.col("sampling_point").isNotNull(), F.concat(F.lit("S|"), F.col("sampling_point"))) \
-        .otherwise(F.concat(F.lit("R|"), F.col("region")))
-    p = probes.select(probe_id, key.alias("__key"), "sample_time")
-    h = _history(stored)
-    hist = (h.filter(F.col("sampling_point").isNotNull())
-            .select(F.concat(F.lit("S|"), F.col("sampling_point")).alias("__key"), "sample_time", "id", "value")
-            .unionByName(h.filter(F.col("region").isNotNull())
-                         .select(F.concat(F.lit("R|"), F.col("region")).alias("__key"), "sample_time", "id", "value")))
+    p = with_lookup_key(probes).select(probe_id, "station", "sample_time")
     if only_probe_keys:
-        wanted = bounded_broadcast(p.select("__key").filter(F.col("__key").isNotNull()).distinct())
-        hist = hist.join(wanted, "__key", "left_semi")
-    return previous_value(p, hist, probe_id, "__key", "sample_time", "value", "id")
+        wanted = bounded_broadcast(p.select("station").filter(F.col("station").isNotNull()).distinct())
+        history = history.join(wanted, "station", "left_semi")
+    return previous_value(p, history, probe_id, "station", "sample_time", "value", "id")
 
 
 def scoring_rows(targets: DataFrame, stored: DataFrame, probe_id: str = "line_no",
                  only_probe_keys: bool = False) -> DataFrame:
-    """Target rows with the five prediction features (previous value 0.0 when none)."""
-    prev = station_or_region_previous(targets, stored, probe_id, only_probe_keys)
+    """Target rows with the five prediction features (previous value 0.0 when none).
+
+    ``stored`` is the stored table, or the rows that :func:`keyed_history` makes of it.
+    """
+    history = stored if "station" in stored.columns else keyed_history(stored)
+    prev = station_or_region_previous(targets, history, probe_id, only_probe_keys)
     unix_time, hour, dow, month = feat.time_features(F.col("sample_time"))
     joined = targets.join(prev, probe_id, "left")
     return joined.select(probe_id, "id", "sampling_point", "region", "sample_time", "value",

@@ -105,6 +105,13 @@ def live_store_stream(spark: SparkSession, tables: str, out: str | None = None)
     return jobs.live_totals(spark, out)
 
 
+def previous_value_stream(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Per streamed BOD ATU record the last value known at its station when it arrived."""
+    out = out or new_run_dir(spark, "previous_value_stream")
+    jobs.run_previous_values(spark, _feed(tables), read_table(spark, tables, "measurements"), out)
+    return spark.read.parquet(f"{out}/previous").drop("batch_id")
+
+
 def compact_while_streaming(spark: SparkSession, tables: str, factor: int = 10, out: str | None = None) -> DataFrame:
     """The change log streamed into the stored table while finished batches are folded into new versions.
 

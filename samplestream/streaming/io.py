@@ -85,7 +85,7 @@ def distinct_stream_records(stream: DataFrame, watermark: str | None = DEDUPE_WA
     return stream.dropDuplicates(RECORD_KEY)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> bool:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> bool:
     """Write one micro-batch output exactly once; tell whether this call has written it.
 
     A replayed batch whose output is already complete (``_SUCCESS`` present)
@@ -96,7 +96,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> bool:
     fs, done = _fs(df.sparkSession, f"{path}/_SUCCESS")
     if fs.exists(done):
         return False
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, partitionBy=partition_by)
     return True
 
 

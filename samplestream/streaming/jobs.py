@@ -27,10 +27,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from samplestream.functions.numbers import is_finite
 from samplestream.operators import forest, online, rules
+from samplestream.operators.arrival import previous_known
 from samplestream.operators.enrich import enrich_fields
 from samplestream.schemas import ENRICHED_COLUMNS, FEATURES_STRUCT, TARGET_DETERMINAND
 from samplestream.sources import feed, store
-from samplestream.streaming import io, versions
+from samplestream.streaming import history, io, versions
 
 RECORD = ["feed_partition", "msg_offset"]
 RECORD_ORDER = ["broker_time", "feed_partition", "msg_offset"]
@@ -118,11 +119,11 @@ def _online_batch(spark: SparkSession, targets: DataFrame, out: str, batch_id: i
     return scored
 
 
-def _with_forest(scored: DataFrame, history: DataFrame, model) -> DataFrame:
-    """Predictions of the forest in place of the online model's."""
+def _with_forest(scored: DataFrame, past: DataFrame, model) -> DataFrame:
+    """Predictions of the forest in place of the online model's, with previous values from ``past``."""
     from samplestream.plans.models import scoring_rows
-    rows = forest.score(model, scoring_rows(scored, history, "record_id", only_probe_keys=True), ["record_id"],
-                        "predicted_value")
+    rows = forest.score(model, scoring_rows(scored, past, "record_id", only_probe_keys="station" not in past.columns),
+                        ["record_id"], "predicted_value")
     return scored.drop("predicted_value").join(rows, "record_id", "left") \
         .withColumn("predicted_model", F.lit(forest.MODEL_NAME))
 
@@ -131,10 +132,12 @@ def _prediction_events(spark: SparkSession, kept: DataFrame, stored: DataFrame,
                        batch_id: int) -> DataFrame:
     """Prediction events of a batch: from the newest complete forest, else from the online model."""
     from samplestream.operators.features import time_features
+    from samplestream.plans.models import keyed_history, with_lookup_key
     rows = _online_batch(spark, _targets(kept), out, batch_id)
     model = forest.load_latest(spark, models_dir)
     if model is not None:
-        rows = _with_forest(rows, stored, model)
+        history.add(keyed_history(stored), out)  # once; later batches read only their own stations' part of it
+        rows = _with_forest(rows, history.of_stations(spark, with_lookup_key(rows), out, before=0), model)
     unix_time, hour, dow, month = time_features(F.col("sample_time"))
     events = rows.select(*RECORD, "broker_time", "id", "sampling_point", "sample_time",
                          F.lit(TARGET_DETERMINAND).alias("determinand"), "value", "predicted_value",
@@ -236,6 +239,32 @@ def run_predictions(spark: SparkSession, feed_path: str | DataFrame, stored: Dat
     return _run(enriched_records(spark, feed_path, checkpoint, **opts), checkpoint, handle, trigger)
 
 
+def run_previous_values(spark: SparkSession, feed_path: str | DataFrame, stored: DataFrame, out: str,
+                        trigger: dict | None = None, **opts) -> StreamingQuery:
+    """The last value that each target record knew at its station when it arrived, below ``out/previous``.
+
+    A record knows the stored history and all records before it; its own reading
+    joins the history for the batches after it.
+    """
+    checkpoint = f"{out}/checkpoint"
+    station = F.coalesce(F.col("sampling_point"), F.col("region"))
+    past = stored.filter((F.col("determinand") == F.lit(TARGET_DETERMINAND)) & F.col("value").isNotNull())
+    history.add(past.withColumn("station", station), out)
+    arrival = F.struct(*RECORD_ORDER, "id")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        records = io.saved_batch(spark, _targets(kept_records(batch)).select(
+            F.col("record_id").alias("row_id"), *RECORD_ORDER, "id", station.alias("station"), "sample_time", "value"),
+            f"{out}/targets", batch_id)
+        known = history.of_stations(spark, records, out, before=batch_id)
+        found = previous_known(records.withColumn("arrival", arrival), known.withColumn("arrival", arrival))
+        io.write_batch(records.join(found, "row_id", "left").select(
+            *RECORD, "id", "station", "sample_time", "previous_time", "previous_value"), f"{out}/previous", batch_id)
+        history.add(records, out, batch_id)
+
+    return _run(enriched_records(spark, feed_path, checkpoint, **opts), checkpoint, handle, trigger)
+
+
 def run_online(spark: SparkSession, feed_path: str | DataFrame, out: str, trigger: dict | None = None,
                **opts) -> StreamingQuery:
     """The online regression alone, with its state per station kept between batches."""
