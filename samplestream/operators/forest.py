@@ -1,14 +1,18 @@
 """BOD ATU regression forest: fit, save as a versioned model, load and score.
 
 The saved model is one ``PipelineModel``: a ``SQLTransformer`` holding the
-training means and population deviations, a ``VectorAssembler`` and the
-``RandomForestRegressionModel``.  Saving writes a new version folder and then
+training means and population deviations, a ``VectorAssembler``, the parts of
+the forest and their average.  Saving writes a new version folder and then
 a ``_COMPLETE`` marker; scorers load the newest version that has the marker,
 so a half-written model is never used.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -19,47 +23,57 @@ from samplestream.operators.features import FEATURES, scaling_sql, scaling_stats
 
 NUM_TREES = 200
 SEED = 42
-TRAINING_PARTITIONS = 16
+# The trees are fitted as several small forests at once.  Their number is fixed,
+# so that the same rows and seed give the same forest on any cluster.
+PARTS = 8
 MAX_DEPTH = 30          # the deepest tree Spark builds
 # Deep trees need one pass over the data per level; a larger node batch and
 # cached node ids cut the number and cost of those passes.
-NODE_BATCH_MB = 2048
+NODE_BATCH_MB = 512
 COMPLETE_MARKER = "_COMPLETE"
 MODEL_NAME = "random_forest"
 
 
-def forest_pipeline(stats_row, num_trees: int = NUM_TREES, seed: int = SEED,
-                    max_depth: int = MAX_DEPTH, prediction_col: str = "prediction") -> Pipeline:
-    return Pipeline(stages=[
-        SQLTransformer(statement=scaling_sql(stats_row)),
-        VectorAssembler(inputCols=[f"{c}_scaled" for c in FEATURES], outputCol="__features"),
-        RandomForestRegressor(featuresCol="__features", labelCol="value", predictionCol=prediction_col,
-                              numTrees=num_trees, maxDepth=max_depth, seed=seed,
-                              featureSubsetStrategy="all", minInstancesPerNode=1,
-                              maxMemoryInMB=NODE_BATCH_MB, cacheNodeIds=True),
-    ])
+def _side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
+    """The results of ``work`` for every item, with their Spark jobs running at the same time."""
+    with ThreadPoolExecutor(PARTS) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(work), items))
 
 
 def fit_forest(features: DataFrame, num_trees: int = NUM_TREES, seed: int = SEED,
-               max_depth: int = MAX_DEPTH, prediction_col: str = "prediction") -> PipelineModel:
+               max_depth: int = MAX_DEPTH) -> PipelineModel:
     """Fit scaling and forest on rows carrying the five features and ``value``.
 
-    The training rows come from a bounded top-k and arrive in one partition;
-    they are dealt to a fixed number of partitions by their values and sorted,
-    so that the same rows and seed give the same forest on any cluster.
+    The training rows come from a bounded top-k and fit one task.  Spark's tree
+    learner builds a histogram per open node in every task and then adds them
+    up, which for deep trees costs far more than reading the rows.  So each part
+    of the forest learns from all rows in a single task, and the parts run side
+    by side.  The model averages the parts, weighted by their trees.
     """
     row_hash = F.xxhash64(*features.columns)
-    spread = features.repartition(TRAINING_PARTITIONS, row_hash).sortWithinPartitions(row_hash).cache()
-    stats_row = scaling_stats(spread).first()
-    model = forest_pipeline(stats_row, num_trees, seed, max_depth, prediction_col).fit(spread)
-    spread.unpersist()
-    return model
+    rows = features.repartition(1, row_hash).sortWithinPartitions(row_hash, *features.columns)
+    scaling = Pipeline(stages=[SQLTransformer(statement=scaling_sql(scaling_stats(features).first())),
+                               VectorAssembler(inputCols=[f"{c}_scaled" for c in FEATURES], outputCol="__features")]).fit(rows)
+    scaled = scaling.transform(rows).select("__features", "value").cache()
+    low, high = scaled.agg(F.min("value"), F.max("value")).first()
+    sizes = [n for n in (num_trees // PARTS + (part < num_trees % PARTS) for part in range(PARTS)) if n]
+
+    def fit(part: int):
+        return RandomForestRegressor(featuresCol="__features", labelCol="value", predictionCol=f"__part_{part}",
+                                     numTrees=sizes[part], maxDepth=max_depth, seed=seed + part,
+                                     featureSubsetStrategy="all", minInstancesPerNode=1,
+                                     maxMemoryInMB=NODE_BATCH_MB, cacheNodeIds=True).fit(scaled)
+
+    forests = _side_by_side(features.sparkSession, fit, range(len(sizes)))
+    scaled.unpersist()
+    mean = " + ".join(f"__part_{part} * {size}" for part, size in enumerate(sizes))
+    # The average of equal numbers can differ from them in the last digit, hence the bounds.
+    average = SQLTransformer(statement=f"SELECT *, greatest(least(({mean}) / {num_trees}, {high!r}D), {low!r}D) AS prediction FROM __THIS__")
+    return PipelineModel([*scaling.stages, *forests, average])
 
 
 def score(model: PipelineModel, features: DataFrame, keep: list[str], out: str = "prediction") -> DataFrame:
-    scored = model.transform(features)
-    name = model.stages[-1].getPredictionCol()
-    return scored.select(*keep, scored[name].alias(out))
+    return model.transform(features).select(*keep, F.col("prediction").alias(out))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -85,7 +99,7 @@ def save_version(spark: SparkSession, model: PipelineModel, root: str) -> str:
     taken = [n for n, _ in _versions(spark, root)]
     name = f"v{(max(taken) + 1 if taken else 1):06d}"
     path = f"{root.rstrip('/')}/{name}"
-    model.write().save(path)
+    _side_by_side(spark, lambda stage: PipelineModel([stage[1]]).write().save(f"{path}/{stage[0]:02d}"), enumerate(model.stages))
     fs, hpath = _fs(spark, path + "/" + COMPLETE_MARKER)
     fs.create(hpath, False).close()
     return name
@@ -108,5 +122,7 @@ def load_latest(spark: SparkSession, root: str) -> PipelineModel | None:
         return None
     if path not in _LOADED:
         _LOADED.clear()
-        _LOADED[path] = PipelineModel.load(path)
+        fs, stages = _fs(spark, f"{path}/[0-9]*")
+        found = sorted(stage.getPath().toString() for stage in fs.globStatus(stages))
+        _LOADED[path] = PipelineModel([part.stages[0] for part in _side_by_side(spark, PipelineModel.load, found)])
     return _LOADED[path]

@@ -5,7 +5,7 @@ Per key, in (time, id) order, with x the epoch seconds of the reading:
 * running mean and sample deviation of x over the rows so far (current row
   included); the deviation is 1.0 for the first row and never below 1e-6;
   ``z = (x - mean) / deviation``;
-* the label is the key's previous non-null value (0.0 before there is one);
+* the label is the key's previous finite value (0.0 before there is one);
 * at step t: ``eta = 0.01 / t**0.25``, ``g = w*z + b - label``,
   ``w <- w*(1 - 0.0001*eta) - eta*g*z``, ``b <- b - eta*g``, and the
   prediction is ``w*z + b`` with the updated weights.
@@ -32,6 +32,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from samplestream.functions.numbers import is_finite
 from samplestream.functions.times import epoch_seconds
 
 # The grouped pandas functions below run on executors; ship them by value so
@@ -243,7 +244,9 @@ def online_rows(rows: DataFrame, time: str, order: list[str], row_id: str, bucke
                 carried: DataFrame | None = None) -> DataFrame:
     """``rows`` with step, z, label and prediction of the online model, one model per ``model_key``."""
     z = running_zscore(rows, "model_key", time, order, bucket_micros, carried)
-    labelled = with_previous_in_key(z, "model_key", order, "value", "label", carried=carried)
+    # One infinite value as a label would spoil its key's model for good.
+    finite = z.withColumn("__finite", F.when(is_finite(F.col("value")), F.col("value")))
+    labelled = with_previous_in_key(finite, "model_key", order, "__finite", "label", carried=carried).drop("__finite")
     preds = online_predictions(labelled, "model_key", row_id, carried)
     return labelled.join(preds, row_id).withColumn("predicted_model", F.lit(MODEL_NAME))
 
@@ -251,7 +254,8 @@ def online_rows(rows: DataFrame, time: str, order: list[str], row_id: str, bucke
 def next_state(scored: DataFrame, carried: DataFrame | None = None) -> DataFrame:
     """State of every key after the rows of :func:`online_rows`; keys without new rows keep theirs."""
     newest = F.struct(F.col("step").alias("rows_seen"), "__sums.origin", "__sums.sum_x", "__sums.sum_xx",
-                      "weight", "bias", F.coalesce(F.col("value").cast("double"), F.col("label")).alias("last_value"))
+                      "weight", "bias", F.when(is_finite(F.col("value")), F.col("value").cast("double"))
+                      .otherwise(F.col("label")).alias("last_value"))
     touched = scored.groupBy("model_key").agg(F.max_by(newest, "step").alias("s")).select("model_key", "s.*")
     if carried is None:
         return touched

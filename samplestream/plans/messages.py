@@ -53,14 +53,12 @@ def encode_enriched(enriched: DataFrame) -> DataFrame:
     for c in ENRICHED_COLUMNS:
         if c == "sample_time":
             cols.append(iso_text(F.col(c)).alias(c))
-        elif c == "raw_data":
-            cols.append(F.from_json(F.col(c), "map<string,string>").alias(c))
-        else:
+        elif c != "raw_data":
             cols.append(F.col(c))
     return enriched.select(
         *[k for k in enriched.columns if k not in ENRICHED_COLUMNS],
         first_present(F.col("sampling_point"), F.col("id")).alias("msg_key"),
-        feed.json_with_nulls(*cols).alias("value"),
+        feed.with_raw_field(feed.json_with_nulls(*cols), "raw_data", F.col("raw_data")).alias("value"),
     )
 
 
@@ -107,7 +105,8 @@ def produce_region_feeds(spark: SparkSession, tables: str, limit: int | None = N
     """Publish each region's lines, in replay order, to its own feed; return the merged feed."""
     out = feed_dir or new_run_dir(spark, "raw_feed")
     messages = region_feed_messages(read_table(spark, tables, "sample_rows"), limit)
-    feed.publish(messages, out, partition_by=["producer_region"])
+    order = ["producer_region", "send_order"]
+    feed.publish(messages.repartitionByRange(*order).sortWithinPartitions(*order), out, partition_by=["producer_region"])
     return spark.read.parquet(out).select("producer_region", "send_order", "line_no", "msg_key", "payload")
 
 

@@ -15,7 +15,7 @@ from samplestream.operators.asof import previous_value
 from samplestream.operators.enrich import enrich_lines
 from samplestream.plans.rules import select_target_rows
 from samplestream.schemas import FEATURES_STRUCT, TARGET_DETERMINAND
-from samplestream.session import work_root
+from samplestream.session import new_run_dir, work_root
 from samplestream.sources import store
 from samplestream.sources.feed import keyed_messages, publish
 from samplestream.sources.tables import bounded_broadcast, read_table
@@ -31,6 +31,12 @@ def _targets(spark: SparkSession, tables: str) -> DataFrame:
     return select_target_rows(enrich_lines(read_table(spark, tables, "sample_rows")))
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows that several steps need, and read them back."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def models_root(spark: SparkSession, tables: str) -> str:
     """Folder of the models fitted on the tables in ``tables``."""
     return f"{work_root(spark)}/samplestream/models/{hashlib.sha256(tables.rstrip('/').encode()).hexdigest()[:16]}"
@@ -66,7 +72,7 @@ def standardize_features(spark: SparkSession, tables: str, limit: int = feat.TRA
 def train_forest(spark: SparkSession, tables: str, num_trees: int = forest.NUM_TREES,
                  models_dir: str | None = None) -> DataFrame:
     """Fit the forest on the training rows, save it, and report fitted values."""
-    rows = training_features(_stored(spark, tables)).cache()
+    rows = _written(training_features(_stored(spark, tables)), new_run_dir(spark, "training_features"))
     model = forest.fit_forest(rows, num_trees=num_trees)
     forest.save_version(spark, model, models_dir or models_root(spark, tables))
     return forest.score(model, rows, ["id", "value"], "fitted_value")
@@ -182,7 +188,9 @@ def online_regression(spark: SparkSession, tables: str) -> DataFrame:
 
 def _fit_from_history(stored: DataFrame, num_trees: int):
     rows = training_features(stored).cache()
-    return forest.fit_forest(rows, num_trees=num_trees)
+    model = forest.fit_forest(rows, num_trees=num_trees)
+    rows.unpersist()
+    return model
 
 
 def score_forest(spark: SparkSession, tables: str, num_trees: int = forest.NUM_TREES) -> DataFrame:
@@ -214,22 +222,20 @@ def _model_for(spark: SparkSession, tables: str, stored: DataFrame, has_forest:
     """The forest to score with, or None for the online model.
 
     ``has_forest=False`` always means the online model.  Otherwise the newest
-    published version under ``models_dir`` is used; without one, a forest is
-    fitted on stored history when it is enough (or when ``has_forest`` is True).
+    published version under ``models_dir`` is used; without one, ``has_forest=True``
+    fits a forest on stored history.
     """
     if has_forest is False:
         return None
     published = forest.load_latest(spark, models_dir or models_root(spark, tables))
     if published is not None:
         return published
-    if has_forest is None:
-        has_forest = _history(stored).limit(TRAINING_THRESHOLD).count() >= TRAINING_THRESHOLD
     return _fit_from_history(stored, num_trees) if has_forest else None
 
 
 def predict_best(spark: SparkSession, tables: str, has_forest: bool | None = None,
                  num_trees: int = forest.NUM_TREES, models_dir: str | None = None) -> DataFrame:
-    """Forest predictions when a forest exists (published, or fitted on enough history), else online ones."""
+    """Forest predictions when a forest is published or asked for, else online ones."""
     stored = _stored(spark, tables)
     model = _model_for(spark, tables, stored, has_forest, num_trees, models_dir)
     return best_predictions(enrich_lines(read_table(spark, tables, "sample_rows")), stored, model)
@@ -250,13 +256,13 @@ def prediction_events(spark: SparkSession, tables: str, has_forest: bool | None
     events = targets.join(preds, "line_no").select(
         "line_no", "id", "sampling_point", "sample_time", "determinand", "value", "predicted_value",
         "predicted_model", F.struct(unix_time, hour, dow, month).cast(FEATURES_STRUCT).alias("features"))
-    events = events.cache()
-    target = store_dir or f"{work_root(spark)}/samplestream/prediction_events/{spark.sparkContext.applicationId}"
+    events = _written(events, new_run_dir(spark, "prediction_events"))
+    enriched.unpersist()
+    target = store_dir or new_run_dir(spark, "prediction_events")
     publish(keyed_messages(events, F.col("sampling_point")), f"{target}/prediction_feed")
     changes = events.select("id", "sampling_point", "sample_time", "determinand", "value",
                             "predicted_value", "predicted_model", F.col("line_no").alias("seq"))
     store.write_version(store.merge_coalesce(stored, changes, only=["predicted_value", "predicted_model"]), spark, target)
-    enriched.unpersist()
     return events
 
 
@@ -287,7 +293,7 @@ def backtest_models(spark: SparkSession, tables: str, test_start: str = "2024-12
     """
     eligible = _history(_stored(spark, tables))
     start = utc_timestamp(test_start)
-    train = training_features(eligible.filter(F.col("sample_time") < start)).cache()
+    train = _written(training_features(eligible.filter(F.col("sample_time") < start)), new_run_dir(spark, "training_features"))
     training_rows = train.count()
     test = scoring_rows(eligible.filter(F.col("sample_time") >= start), eligible, "id")
     steps = online_rows(eligible, ["sample_time", "id"], "id").filter(F.col("sample_time") >= start)

@@ -40,16 +40,20 @@ def distinct_records(feed: DataFrame) -> DataFrame:
 _BARE_NUMBER = r'(?<=[^\\:,{\[\s])"\s*:\s*(-?[0-9][0-9.eE+-]*)(?=\s*[,}])'
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json_object(payload: Column) -> Column:
-    """True for the text of one JSON object with nothing after it; single-quoted keys are not JSON.
+    """True for the text of one JSON object with nothing after it; repeated keys are allowed, single quotes are not.
 
     The parser ignores what follows the first value.  Text that is valid both
     as the only element of an array and as the only field of an object has
     nothing left to ignore.
     """
-    element = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    field = F.try_parse_json(F.concat(F.lit('{"p":'), payload, F.lit("}")))
-    return element.isNotNull() & field.isNotNull() & F.coalesce(F.json_object_keys(payload).isNotNull(), F.lit(False))
+    element = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>", _STRICT)
+    field = F.from_json(F.concat(F.lit('{"p":'), payload, F.lit("}")), "map<string,string>", _STRICT)
+    only = payload.rlike("^\\s*\\{") & (F.size(element) == 1) & (F.size(field) == 1)
+    return F.coalesce(only, F.lit(False))
 
 
 def decode_payloads(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -114,6 +118,11 @@ def line_payload(lines: DataFrame, extra: list[Column] | None = None) -> Column:
     return json_with_nulls(*cols, *(extra or []))
 
 
+def with_raw_field(json: Column, name: str, raw: Column) -> Column:
+    """Add ``raw``, the text of a JSON value, as the last field of a JSON object that has others; null stays null."""
+    return F.concat(F.substring(json, F.lit(1), F.length(json) - 1), F.lit(f',"{name}":'), F.coalesce(raw, F.lit("null")), F.lit("}"))
+
+
 def publish(messages: DataFrame, folder: str, partition_by: list[str] | None = None) -> None:
     """Append keyed messages to a feed folder (Parquet, one file set per write)."""
     writer = messages.write.mode("append")

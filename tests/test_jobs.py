@@ -195,6 +195,37 @@ def test_predict_best_paths(spark, data_root, tmp_path):
     assert all(math.isfinite(r.predicted_value) for r in forest_rows if r.predicted_model == "random_forest")
 
 
+def test_one_infinite_reading_leaves_later_predictions_finite(spark):
+    import datetime as dt
+
+    from samplestream.operators import online
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    made = [(str(i), "BOD ATU", "AN-1", "r", start + dt.timedelta(hours=i), math.inf if i == 5 else float(i % 4), i) for i in range(60)]
+    rows = spark.createDataFrame(made, "id string, determinand string, sampling_point string, region string, sample_time timestamp, "
+                                       "value double, line_no long")
+    found = {r.line_no: r.predicted_value for r in models.best_predictions(rows, rows, None).collect()}
+    assert len(found) == 60 and all(math.isfinite(p) for p in found.values())
+    keyed, state, parts = rows.withColumn("model_key", F.col("sampling_point")), None, {}
+    for part in (keyed.filter("line_no < 6"), keyed.filter("line_no >= 6")):  # the batch after the infinite reading goes on from its state
+        scored = online.online_rows(part, "sample_time", ["sample_time", "id"], "line_no", carried=state).cache()
+        parts |= {r.line_no: r.predicted_value for r in scored.collect()}
+        state = online.next_state(scored, state)
+    assert all(math.isfinite(p) for p in parts.values())
+
+
+def test_repeated_runs_publish_events_once(spark, data_root, tmp_path):
+    folder, none = os.path.join(data_root, "sf0.001"), str(tmp_path / "none")
+    first, second = (models.prediction_events(spark, folder, models_dir=none) for _ in range(2))
+    assert first.count() == second.count() > 0 and set(first.inputFiles()).isdisjoint(second.inputFiles())
+
+
+def test_region_feeds_lie_in_send_order(spark, data_root):
+    feed = messages.produce_region_feeds(spark, os.path.join(data_root, "sf0.001"))
+    for path in feed.inputFiles():
+        sent = [r[0] for r in spark.read.parquet(path).select("send_order").collect()]
+        assert sent == sorted(sent)
+
+
 def test_kafka_records_map_to_feed_layout(spark):
     import datetime as dt
 
@@ -247,6 +278,7 @@ def test_enriching_quarantines_rejected_lines(spark, data_root):
 
 @pytest.mark.parametrize("payload, valid", [
     ('{"a":1}', True), (' {"a":"}"} ', True), ("{}", True), ('{"a":{"b":[1]}}', True), ("[1]", False), ("1", False),
+    ('{"@id":"a","x":1,"x":2}', True), (' {"a": {"b": [1, {}]}}\n', True), ('{"a":NaN}', False), ('[1]', False), ('1', False),
     ("", False), (None, False), ("{'a':1}", False), ('{"a":1} more', False), ('{"a":1} {"b":2}', False),
     ('{"a":1}}', False), ('{"a":1}, {"b":2}', False), ('{"a":1}, "b":2', False), ('{"a":1}], [1', False), ('{"a":1', False)])
 def test_only_whole_json_objects_are_accepted(spark, payload, valid):
