@@ -17,6 +17,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: Ends every document and fills its last sequence.
 END = 50256
 _ROUNDS = 4
+_LEAST_TASKS, _SHARDS_AT_ONCE = 1000, 32
 _RUN = re.compile(r" (?:\s|\Z)")
 
 
@@ -72,6 +74,12 @@ class Encoder(dict):
         return self._ids(first) + b"".join(map(self.__getitem__, words))
 
 
+@lru_cache(1)
+def worker_encoder(ranks: bytes) -> Encoder:
+    """One encoder per Python worker, whose remembered words serve all its tasks."""
+    return Encoder(ranks)
+
+
 def permuted(index: np.ndarray, count: int, key: int) -> np.ndarray:
     """Slot of each index: a permutation of 0 to ``count`` - 1 that ``key`` selects."""
     half = np.uint64(max(1, (max(count - 1, 1).bit_length() + 1) // 2))
@@ -102,7 +110,7 @@ def write_shards(docs: DataFrame, folder: str, length: int = 512, records: int =
     end, width = np.array([END], "<u2").tobytes(), 2 * length
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-        encoder = Encoder(shared.value)
+        encoder = worker_encoder(shared.value)
         for batch in small_batches(batches, "text"):
             yield batch, [encoder.encode(text.decode()) + end for text in raw_texts(batch.column("text"))]
 
@@ -133,15 +141,16 @@ def write_shards(docs: DataFrame, folder: str, length: int = 512, records: int =
     def slot(index: pa.Array) -> pa.Array:
         return pa.array(permuted(index.to_numpy(zero_copy_only=False), total, key))
 
-    shard = F.floor(F.col("slot") / records).cast("int")
+    shard, shards = F.floor(F.col("slot") / records).cast("int"), max(1, -(-total // records))
+    tasks = min(shards, max(_LEAST_TASKS, -(-shards // _SHARDS_AT_ONCE)))  # each writes a range of shards, one after another
     padded = F.rpad("tokens", width, F.lit(end)).cast("string")
     (texts.mapInArrow(cut, "slot long, tokens binary").withColumn("shard", shard)
-     .repartitionById(max(1, -(-total // records)), F.col("shard")).sortWithinPartitions("shard", "slot")
+     .repartitionById(tasks, F.floor(F.col("shard") * tasks / shards).cast("int")).sortWithinPartitions("shard", "slot")
      .select("shard", padded.alias("record")).write.partitionBy("shard").text(folder))
 
-    begins = F.element_at(F.create_map(*[F.lit(x) for pair in starts.items() for x in pair]), F.col("partition")) if starts else F.lit(0)
+    begins = session.createDataFrame(list(starts.items()), "partition int, begins long")
     parts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("after") - F.col("first") - 1))
-    return (counted.select("doc_id", "tokens", (begins + F.col("first")).alias("start"), parts.alias("part"))
+    return (counted.join(begins, "partition").select("doc_id", "tokens", (F.col("begins") + F.col("first")).alias("start"), parts.alias("part"))
             .select(slot(F.col("start") + F.col("part")).alias("slot"), "doc_id", "part",
                     F.least(F.lit(length), F.col("tokens") - F.col("part") * length).alias("n_tokens"))
             .select(shard.alias("shard"), (F.col("slot") % records).alias("record"), "slot", "doc_id", "part", "n_tokens"))
