@@ -110,6 +110,13 @@ def latest_complete(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/v{done[-1]:06d}" if done else None
 
 
+def load(spark: SparkSession, path: str) -> PipelineModel:
+    """The model of one complete version."""
+    fs, stages = _fs(spark, f"{path}/[0-9]*")
+    found = sorted(stage.getPath().toString() for stage in fs.globStatus(stages))
+    return PipelineModel([part.stages[0] for part in _side_by_side(spark, PipelineModel.load, found)])
+
+
 # Loaded models by version path; a version never changes once marked complete,
 # so micro-batches reuse the loaded model until a newer version appears.
 _LOADED: dict[str, PipelineModel] = {}
@@ -122,7 +129,5 @@ def load_latest(spark: SparkSession, root: str) -> PipelineModel | None:
         return None
     if path not in _LOADED:
         _LOADED.clear()
-        fs, stages = _fs(spark, f"{path}/[0-9]*")
-        found = sorted(stage.getPath().toString() for stage in fs.globStatus(stages))
-        _LOADED[path] = PipelineModel([part.stages[0] for part in _side_by_side(spark, PipelineModel.load, found)])
+        _LOADED[path] = load(spark, path)
     return _LOADED[path]

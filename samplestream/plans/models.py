@@ -186,7 +186,8 @@ def online_regression(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- forest and best prediction -----------------------------------------
 
-def _fit_from_history(stored: DataFrame, num_trees: int):
+def fit_from_history(stored: DataFrame, num_trees: int):
+    """A forest fitted on the newest stored readings."""
     rows = training_features(stored).cache()
     model = forest.fit_forest(rows, num_trees=num_trees)
     rows.unpersist()
@@ -196,7 +197,7 @@ def _fit_from_history(stored: DataFrame, num_trees: int):
 def score_forest(spark: SparkSession, tables: str, num_trees: int = forest.NUM_TREES) -> DataFrame:
     """Score target lines with a forest fitted on stored history."""
     stored = _stored(spark, tables)
-    model = _fit_from_history(stored, num_trees)
+    model = fit_from_history(stored, num_trees)
     rows = scoring_rows(_targets(spark, tables), stored)
     return forest.score(model, rows, ["line_no"], "predicted_value") \
         .withColumn("predicted_model", F.lit(forest.MODEL_NAME))
@@ -230,7 +231,7 @@ def _model_for(spark: SparkSession, tables: str, stored: DataFrame, has_forest:
     published = forest.load_latest(spark, models_dir or models_root(spark, tables))
     if published is not None:
         return published
-    return _fit_from_history(stored, num_trees) if has_forest else None
+    return fit_from_history(stored, num_trees) if has_forest else None
 
 
 def predict_best(spark: SparkSession, tables: str, has_forest: bool | None = None,

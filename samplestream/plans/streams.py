@@ -3,9 +3,18 @@ checkpointed stream into a fresh run folder and returns the job's output."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from samplestream.plans.models import models_root
+from samplestream.functions.numbers import is_finite
+from samplestream.operators import forest
+from samplestream.operators.features import TRAINING_LIMIT, eligible_history
+from samplestream.plans.models import TRAINING_THRESHOLD, fit_from_history, models_root
 from samplestream.session import new_run_dir
 from samplestream.sources import store
 from samplestream.sources.tables import read_table
@@ -105,6 +114,44 @@ def live_store_stream(spark: SparkSession, tables: str, out: str | None = None)
     return jobs.live_totals(spark, out)
 
 
+def closed_hours_stream(spark: SparkSession, tables: str, grace: str = "24 hours", out: str | None = None) -> DataFrame:
+    """Hourly aggregates of the feed, each published once when its hour has closed, and the late records apart."""
+    out = out or new_run_dir(spark, "closed_hours_stream")
+    jobs.run_closed_hours(spark, _feed(tables), out, grace)
+    return jobs.closed_hours(spark, out)
+
+
+RETRAIN_TIMES = ("2024-07-01 00:00:00", "2024-10-01 00:00:00", "2025-01-01 00:00:00")
+
+
+def retrain_while_scoring(spark: SparkSession, tables: str, retrain_times: Sequence[str] = RETRAIN_TIMES,
+                          num_trees: int = forest.NUM_TREES, out: str | None = None) -> DataFrame:
+    """Predictions of the feed by the newest model of their time, while later models are still being trained.
+
+    Each model learns from what was stored before its time; with too few
+    readings the model before it stays in use.  A restart on the same ``out``
+    loads the models that are complete.
+    """
+    out = out or new_run_dir(spark, "retrain_while_scoring")
+    stored = read_table(spark, tables, "measurements")
+
+    def trained(time: datetime):
+        folder = f"{out}/models/{int(time.timestamp())}"
+        eligible = eligible_history(stored).filter(is_finite(F.col("value")) & (F.col("inserted_at") < F.lit(time)))
+        count = eligible.count()
+        if count < TRAINING_THRESHOLD:
+            return None
+        if forest.latest_complete(spark, folder) is None:
+            forest.save_version(spark, fit_from_history(eligible, num_trees), folder)
+        return forest.load(spark, forest.latest_complete(spark, folder)), min(count, TRAINING_LIMIT)
+
+    times = [datetime.fromisoformat(time).replace(tzinfo=timezone.utc) for time in retrain_times]
+    with ThreadPoolExecutor(1) as trainer:
+        waiting = {time: trainer.submit(inheritable_thread_target(spark)(trained), time) for time in sorted(times)}
+        jobs.run_dated_predictions(spark, _feed(tables), stored, out, {time: its.result for time, its in waiting.items()})
+    return spark.read.parquet(f"{out}/predictions").drop("batch_id")
+
+
 def previous_value_stream(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Per streamed BOD ATU record the last value known at its station when it arrived."""
     out = out or new_run_dir(spark, "previous_value_stream")

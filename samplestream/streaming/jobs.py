@@ -17,7 +17,7 @@ folders below ``out``, or to ``publish(messages, feed_name, batch_id)``.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 from threading import Thread
 import time
 
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from samplestream.functions.numbers import is_finite
+from samplestream.functions.times import hour_start
 from samplestream.operators import forest, online, rules
 from samplestream.operators.arrival import previous_known
 from samplestream.operators.enrich import enrich_fields
@@ -239,6 +240,48 @@ def run_predictions(spark: SparkSession, feed_path: str | DataFrame, stored: Dat
     return _run(enriched_records(spark, feed_path, checkpoint, **opts), checkpoint, handle, trigger)
 
 
+def run_retraining(spark: SparkSession, retrain: Callable[[], object], checkpoint: str, every: str = "60 seconds") -> StreamingQuery:
+    """Call ``retrain`` on a clock, beside the streams that score.
+
+    A scoring stream takes up the newest complete model with its next
+    micro-batch.  A training that takes longer than ``every`` delays the next one.
+    """
+    clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    return _run(clock, checkpoint, lambda batch, batch_id: retrain() and None, {"processingTime": every})
+
+
+def run_dated_predictions(spark: SparkSession, feed_path: str | DataFrame, stored: DataFrame, out: str,
+                          versions_of: dict, trigger: dict | None = None, **opts) -> StreamingQuery:
+    """Predict each record with the newest model from before its broker time, below ``out/predictions``.
+
+    ``versions_of`` has a function per time that waits for that time's model and
+    gives ``(model, training_rows)``, or None if there was too little to learn from.
+    Records from before a time are scored while its model is still being trained.
+    """
+    from samplestream.plans.models import keyed_history, with_lookup_key
+    checkpoint = f"{out}/checkpoint"
+    history.add(keyed_history(stored), out)
+    results = [*RECORD, "id", "model_time", "training_rows", "predicted_model", "predicted_value"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = _online_batch(spark, _targets(kept_records(io.saved_batch(spark, batch, f"{out}/records", batch_id))), out, batch_id)
+        newest = rows.agg(F.max(F.unix_micros("broker_time"))).first()[0]
+        left, scored = rows, []
+        for time in sorted(versions_of, reverse=True):
+            version = versions_of[time]() if newest is not None and newest >= time.timestamp() * 1_000_000 else None
+            if version is not None:
+                model, training_rows = version
+                its = left.filter(F.col("broker_time") >= F.lit(time))
+                left = left.filter(F.col("broker_time") < F.lit(time))
+                past = history.of_stations(spark, with_lookup_key(its), out, before=0)
+                scored.append(_with_forest(its, past, model).withColumns(
+                    {"model_time": F.lit(time), "training_rows": F.lit(training_rows).cast("long")}).select(*results))
+        scored.append(left.withColumns({"model_time": F.lit(None).cast("timestamp"), "training_rows": F.lit(None).cast("long")}).select(*results))
+        io.write_batch(reduce(DataFrame.unionByName, scored), f"{out}/predictions", batch_id)
+
+    return _run(enriched_records(spark, feed_path, checkpoint, **opts), checkpoint, handle, trigger)
+
+
 def run_previous_values(spark: SparkSession, feed_path: str | DataFrame, stored: DataFrame, out: str,
                         trigger: dict | None = None, **opts) -> StreamingQuery:
     """The last value that each target record knew at its station when it arrived, below ``out/previous``.
@@ -306,6 +349,58 @@ def hourly_table(spark: SparkSession, out: str) -> DataFrame:
     return latest.select("window_start", "determinand", "r.avg_value", "r.min_value", "r.max_value")
 
 
+def run_closed_hours(spark: SparkSession, feed_path: str | DataFrame, out: str, grace: str = "24 hours",
+                     trigger: dict | None = None, publish: Callable | None = None, **opts) -> StreamingQuery:
+    """Aggregates of every hour of sampling, published once when the hour closes.
+
+    An hour closes ``grace`` after its end, by the newest broker time of the feed.
+    Records of closed hours that come later go to ``out/late``.  Only open hours
+    are carried from one micro-batch to the next, as counts, sums and extremes.
+    Broker times may lie in any order within a micro-batch, but a later one
+    should not hold records from before an hour's close that an earlier one has seen.
+    """
+    checkpoint = f"{out}/checkpoint"
+    send = _publisher(out, publish)
+    closes = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {grace}")
+    sums = [F.sum("readings").alias("readings"), F.sum("valued").alias("valued"), F.sum("total").alias("total"),
+            F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = io.saved_batch(spark, batch.select(*RECORD, "broker_time", "reject_reason", "id", "determinand", "value",
+                                                   hour_start(F.col("sample_time")).alias("window_start")), f"{out}/records", batch_id)
+        kept = batch.filter("reject_reason IS NULL AND window_start IS NOT NULL").drop("reject_reason")
+        late = F.col("broker_time") >= closes
+        io.write_batch(kept.filter(late), f"{out}/late", batch_id)
+        hours = kept.filter(~late).select("window_start", "determinand", F.lit(1).cast("long").alias("readings"),
+                                          F.col("value").isNotNull().cast("long").alias("valued"), F.col("value").alias("total"),
+                                          F.col("value").alias("min_value"), F.col("value").alias("max_value"))
+        before = io.read_batches(spark, f"{out}/open_hours", before=batch_id, newest=True)
+        clock = io.read_batches(spark, f"{out}/clock", before=batch_id, newest=True)
+        if before is not None:
+            hours = hours.unionByName(before.drop("batch_id"))
+        newest = batch.select("broker_time") if clock is None else batch.select("broker_time").unionByName(clock.select("broker_time"))
+        now = io.saved_batch(spark, newest.agg(F.max("broker_time").alias("broker_time")), f"{out}/clock", batch_id).first()[0]
+        over = F.coalesce(closes <= F.lit(now).cast("timestamp"), F.lit(False))
+        hours = hours.groupBy("window_start", "determinand").agg(*sums)
+        closed = io.saved_batch(spark, hours.filter(over).select(
+            "window_start", "determinand", "readings", (F.col("total") / F.nullif("valued", F.lit(0))).alias("avg_value"),
+            "min_value", "max_value"), f"{out}/closed", batch_id)
+        send(feed.keyed_messages(closed, F.col("determinand")), "metrics_feed", batch_id)
+        io.write_batch(hours.filter(~over), f"{out}/open_hours", batch_id)
+
+    return _run(enriched_records(spark, feed_path, checkpoint, **opts), checkpoint, handle, trigger)
+
+
+def closed_hours(spark: SparkSession, out: str) -> DataFrame:
+    """The published hours, and the late records summed up per hour and determinand."""
+    late = spark.read.parquet(f"{out}/late").groupBy("window_start", "determinand").agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("value").alias("avg_value"), F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"))
+    return spark.read.parquet(f"{out}/closed").drop("batch_id").withColumn("late", F.lit(False)) \
+        .unionByName(late.withColumn("late", F.lit(True))) \
+        .select("window_start", "determinand", "late", "readings", "avg_value", "min_value", "max_value")
+
+
 def run_batch_metrics(spark: SparkSession, feed_path: str | DataFrame, out: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Count and time each micro-batch of the raw feed, one metrics row per batch."""
