@@ -118,6 +118,34 @@ def with_lat_lon_values(df: DataFrame, easting: str, northing: str,
     return out.drop(*[c for c in out.columns if c.startswith(tmp)])
 
 
+# The published seven-parameter shift from the survey's datum to WGS84: metres, scale, radians; and the WGS84 ellipsoid.
+SHIFT_X, SHIFT_Y, SHIFT_Z = 446.448, -125.157, 542.060
+SHIFT_SCALE = 1 - 0.0000204894
+TURN_X, TURN_Y, TURN_Z = (math.radians(seconds / 3600) for seconds in (0.1502, 0.2470, 0.8421))
+WGS84_A, WGS84_B = 6378137.0, 6356752.3142
+
+
+def with_wgs84(df: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """Move a position on the survey's own datum, at height 0, to WGS84.
+
+    The way leads through Cartesian coordinates.  Bowring's formula turns them
+    back into a latitude, near the ground right to far less than a millimetre.
+    """
+    phi, lam = F.radians(lat), F.radians(lon)
+    nu = F.lit(A) / F.sqrt(F.lit(1.0) - F.lit(E2) * F.sin(phi) * F.sin(phi))
+    out = df.withColumns({"__x": nu * F.cos(phi) * F.cos(lam), "__y": nu * F.cos(phi) * F.sin(lam), "__z": nu * F.lit(1 - E2) * F.sin(phi)})
+    x, y, z = F.col("__x"), F.col("__y"), F.col("__z")
+    out = out.withColumns({"__wx": F.lit(SHIFT_X) + SHIFT_SCALE * x - TURN_Z * y + TURN_Y * z,
+                           "__wy": F.lit(SHIFT_Y) + TURN_Z * x + SHIFT_SCALE * y - TURN_X * z,
+                           "__wz": F.lit(SHIFT_Z) - TURN_Y * x + TURN_X * y + SHIFT_SCALE * z})
+    x, y, z = F.col("__wx"), F.col("__wy"), F.col("__wz")
+    out = out.withColumn("__p", F.sqrt(x * x + y * y)).withColumn("__t", F.atan2(z * WGS84_A, F.col("__p") * WGS84_B))
+    high = z + (WGS84_A ** 2 - WGS84_B ** 2) / WGS84_B * F.pow(F.sin("__t"), F.lit(3.0))
+    flat = F.col("__p") - (WGS84_A ** 2 - WGS84_B ** 2) / WGS84_A * F.pow(F.cos("__t"), F.lit(3.0))
+    return out.withColumns({lat: F.degrees(F.atan2(high, flat)), lon: F.degrees(F.atan2(y, x))}) \
+        .drop("__x", "__y", "__z", "__wx", "__wy", "__wz", "__p", "__t")
+
+
 def grid_cell(easting_text: Column, northing_text: Column) -> Column:
     """``E{e}_N{n}``: each coordinate truncated to an integer, floored to 10 km."""
     return grid_cell_of_values(coordinate_value(easting_text), coordinate_value(northing_text))

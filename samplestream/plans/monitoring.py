@@ -6,13 +6,14 @@ the tables; tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from samplestream.functions.numbers import clean_double, is_finite
 from samplestream.functions.regions import producer_region
 from samplestream.functions.times import month_start, parse_sample_time
 from samplestream.operators import rules
+from samplestream.operators.enrich import enrich_lines
 from samplestream.operators.episodes import violation_runs
 from samplestream.plans.lines_sql import export_quality_statement
 from samplestream.sources.tables import read_table
@@ -113,3 +114,37 @@ def export_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 EXPORT_QUALITY_SQL = export_quality_statement()
+
+
+# Keeps the rank of a quantile right to about 0.1 per cent.
+SKETCH_SIZE = 8192
+
+
+def delivery_delays(spark: SparkSession, tables: str) -> DataFrame:
+    """Seconds from sampling to storage per producer region and month, and per region over all months.
+
+    Each month's delays are summed up in a quantile sketch.  The sketches of a
+    region merge into its overall row, so the readings are read once.
+    """
+    stored = read_table(spark, tables, "measurements").filter(F.col("sample_time").isNotNull())
+    delay = (F.unix_micros("inserted_at") - F.unix_micros("sample_time")) / F.lit(1e6)
+    months = stored.select("producer_region", month_start(F.col("inserted_at")).alias("month"), delay.alias("delay")) \
+        .groupBy("producer_region", "month").agg(
+            F.count(F.lit(1)).alias("readings"), F.max("delay").alias("max_delay"), F.kll_sketch_agg_double("delay", SKETCH_SIZE).alias("sketch"))
+    regions = months.groupBy("producer_region").agg(
+        F.sum("readings").alias("readings"), F.max("max_delay").alias("max_delay"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+    rows = months.unionByName(regions.withColumn("month", F.lit(None).cast("date")))
+    return rows.select("producer_region", "month", "readings",
+                       *[F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name)
+                         for name, share in (("median_delay", 0.5), ("p99_delay", 0.99))], "max_delay")
+
+
+def result_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines that give an id another value than its line before, with the violation status of both."""
+    lines = enrich_lines(read_table(spark, tables, "sample_rows")).filter(F.col("value").isNotNull())
+    checked = rules.check_limits(lines.select("line_no", "id", "determinand", "value"), read_table(spark, tables, "limits"))
+    same_id = Window.partitionBy("id").orderBy("line_no")
+    return checked.select(
+        "line_no", "id", "determinand", F.lag("value").over(same_id).alias("old_value"), F.col("value").alias("new_value"),
+        F.lag("is_violation").over(same_id).alias("old_violation"), F.col("is_violation").alias("new_violation")) \
+        .filter(F.col("old_value") != F.col("new_value"))
