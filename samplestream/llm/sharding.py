@@ -137,6 +137,22 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     return docs.withColumn("shard", _shard(F.xxhash64("text"), shard_bounds(groups, shards)))
 
 
+def assign_in_order(docs: DataFrame, shards: int = 24) -> DataFrame:
+    """``docs`` with a column ``shard`` from 0 that rises along the order in which its rows were written.
+
+    ``docs`` must come straight from Parquet files.  Every row is a group of its
+    own here, so repeats of a text stay where the order has put them.  Null texts
+    count as empty; empty tables stay empty.
+    """
+    part, row = F.regexp_extract("_metadata.file_name", "part-([0-9]+)", 1).try_cast("long"), F.col("_metadata.row_index")
+    most = docs.agg(F.max(part), F.max(row)).first()
+    row_bits = int(most[1] or 0).bit_length()
+    spare = 62 - row_bits - int(most[0] or 0).bit_length()  # the search divides the whole range of longs
+    place = F.shiftleft(F.shiftleft(F.coalesce(part, F.lit(0)), row_bits) + row, spare)
+    groups = saved(docs.select(place.alias("text_hash"), _text_size(F.col("text")).alias("size")), "rows")
+    return docs.withColumn("shard", _shard(place, shard_bounds(groups, shards)))
+
+
 def shard_slots(docs: DataFrame, shards: int = 24) -> DataFrame:
     """One row per document: its size in bytes (8 for its record header included), shard and gapless slot there."""
     sized = saved(docs.select("doc_id", _text_size(F.col("text")).alias("size"), F.crc32("text").alias("text_crc32"),
