@@ -30,8 +30,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the shard of every document."""
-    return sharding.assign_shards(docs)
+    """Add the shard of every document; shards follow the training order."""
+    return sharding.assign_in_order(docs)
 
 
 STAGES = [
