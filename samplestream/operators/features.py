@@ -14,20 +14,20 @@ FEATURES = ["unix_time", "prev_value", "hour", "day_of_week", "month"]
 TRAINING_LIMIT = 50_000
 
 
-def eligible_history(stored: DataFrame) -> DataFrame:
-    """Stored target rows with a value and a time."""
-    return stored.filter((F.col("determinand") == F.lit(TARGET_DETERMINAND)) & F.col("value").isNotNull()
+def eligible_history(stored: DataFrame, determinand: str = TARGET_DETERMINAND) -> DataFrame:
+    """Stored rows of one determinand with a value and a time."""
+    return stored.filter((F.col("determinand") == F.lit(determinand)) & F.col("value").isNotNull()
                          & F.col("sample_time").isNotNull())
 
 
-def training_window(stored: DataFrame, limit: int = TRAINING_LIMIT) -> DataFrame:
+def training_window(stored: DataFrame, limit: int = TRAINING_LIMIT, determinand: str = TARGET_DETERMINAND) -> DataFrame:
     """The newest ``limit`` eligible rows by (time, id), positioned oldest first.
 
     Counts per hour tell in which hour the newest ``limit`` rows begin, and only
     rows from then on are sorted.  So about ``limit`` rows meet in one task,
     however many partitions they come from.
     """
-    eligible = eligible_history(stored)
+    eligible = eligible_history(stored, determinand)
     hours = eligible.groupBy(hour_start(F.col("sample_time")).alias("hour")).agg(F.count(F.lit(1)).alias("n"))
     newest_first = Window.orderBy(F.col("hour").desc()).rowsBetween(Window.unboundedPreceding, -1)
     begin = (hours.withColumn("newer", F.coalesce(F.sum("n").over(newest_first), F.lit(0)))

@@ -8,6 +8,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from samplestream.functions.numbers import is_finite
 from samplestream.functions.times import utc_timestamp
 from samplestream.operators import features as feat
 from samplestream.operators import forest, online
@@ -54,8 +55,8 @@ def lag_feature(spark: SparkSession, tables: str, limit: int = feat.TRAINING_LIM
     return feat.with_global_lag(feat.training_window(_stored(spark, tables), limit)).select("id", "prev_value")
 
 
-def training_features(stored: DataFrame, limit: int = feat.TRAINING_LIMIT) -> DataFrame:
-    return feat.build_features(feat.with_global_lag(feat.training_window(stored, limit)))
+def training_features(stored: DataFrame, limit: int = feat.TRAINING_LIMIT, determinand: str = TARGET_DETERMINAND) -> DataFrame:
+    return feat.build_features(feat.with_global_lag(feat.training_window(stored, limit, determinand)))
 
 
 def build_features(spark: SparkSession, tables: str, limit: int = feat.TRAINING_LIMIT) -> DataFrame:
@@ -109,9 +110,12 @@ def with_lookup_key(probes: DataFrame) -> DataFrame:
 
 def keyed_history(stored: DataFrame) -> DataFrame:
     """Stored readings of the predicted determinand, once by their station and once by their region."""
-    h = _history(stored)
+    return _by_station_and_region(_history(stored))
+
+
+def _by_station_and_region(readings: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, [
-        h.filter(F.col(c).isNotNull()).select(F.concat(F.lit(kind), F.col(c)).alias("station"), "sample_time", "id", "value")
+        readings.filter(F.col(c).isNotNull()).select(F.concat(F.lit(kind), F.col(c)).alias("station"), "sample_time", "id", "value")
         for kind, c in (("S|", "sampling_point"), ("R|", "region"))])
 
 
@@ -312,3 +316,73 @@ def backtest_models(spark: SparkSession, tables: str, test_start: str = "2024-12
         .select(F.lit(name).alias("model"), F.lit(training_rows).cast("long").alias("training_rows"),
                 "test_rows", "mae", "rmse")
         for name, rows in scored.items()])
+
+
+def determinand_models(spark: SparkSession, tables: str, test_start: str = "2024-12-01 00:00:00",
+                       num_trees: int = forest.NUM_TREES, threshold: int = TRAINING_THRESHOLD,
+                       models_dir: str | None = None) -> DataFrame:
+    """Fit and save a forest for every determinand with a limit; compare its errors with those of the previous value.
+
+    Readings before ``test_start`` train, at most the newest 50,000 of each
+    determinand, and the later ones test.  A determinand with fewer than
+    ``threshold`` training readings gets no forest.  Each forest is saved in a
+    folder of its own below ``models_dir``, named by a hash of the determinand.
+    """
+    start = utc_timestamp(test_start)
+    limited = read_table(spark, tables, "limits").select("determinand").filter("determinand IS NOT NULL").distinct()
+    readings = _stored(spark, tables).filter(F.col("sample_time").isNotNull() & is_finite(F.col("value"))) \
+        .join(bounded_broadcast(limited), "determinand")
+    # One lookup serves all determinands: each has stations and regions of its own.
+    own = F.concat(F.length("determinand"), F.lit("|"), "determinand", F.lit("|"))
+    apart = readings.withColumns({c: F.concat(own, c) for c in ("sampling_point", "region")})
+    tests = scoring_rows(apart.filter(F.col("sample_time") >= start), _by_station_and_region(apart), "id")
+    tests = _written(tests.join(readings.select("id", "determinand"), "id"), new_run_dir(spark, "determinand_tests"))
+    earlier = readings.filter(F.col("sample_time") < start)
+    trains = limited.join(earlier.groupBy("determinand").agg(F.least(F.count(F.lit(1)), F.lit(feat.TRAINING_LIMIT)).alias("n")),
+                          "determinand", "left").select("determinand", F.coalesce("n", F.lit(0)).cast("long").alias("training_rows"))
+
+    found = []  # one row per determinand with a limit
+    for name, count in trains.collect():
+        mae = None
+        if count >= threshold:
+            rows = _written(training_features(earlier, determinand=name), new_run_dir(spark, "training_features"))
+            model = forest.fit_forest(rows, num_trees=num_trees)
+            folder = hashlib.sha256(name.encode()).hexdigest()[:16]
+            forest.save_version(spark, model, f"{models_dir or models_root(spark, tables)}/determinands/{folder}")
+            scored = forest.score(model, tests.filter(F.col("determinand") == name), ["value"], "predicted")
+            mae = scored.agg(F.avg(F.abs(F.col("predicted") - F.col("value")))).first()[0]
+        found.append((name, count, count >= threshold, mae))
+    models = spark.createDataFrame(found, "determinand string, training_rows long, trained boolean, model_mae double")
+    previous = tests.groupBy("determinand").agg(F.count(F.lit(1)).alias("test_rows"),
+                                                F.avg(F.abs(F.col("prev_value") - F.col("value"))).alias("previous_mae"))
+    return models.join(previous, "determinand", "left").select(
+        "determinand", "training_rows", "trained", F.coalesce("test_rows", F.lit(0)).cast("long").alias("test_rows"),
+        "model_mae", "previous_mae")
+
+
+def fill_missing_predictions(spark: SparkSession, tables: str, num_trees: int = forest.NUM_TREES,
+                             threshold: int = TRAINING_THRESHOLD, store_dir: str | None = None) -> DataFrame:
+    """Predict the stored readings that never got a prediction, as after an outage, and store the results.
+
+    With at least ``threshold`` readings that have a prediction, a forest learns
+    from those alone, so it never saw a value that it predicts.  Otherwise the
+    online model runs over all readings.  The table in ``store_dir`` starts as
+    a copy of the stored one; a second run there finds nothing to predict.
+    """
+    target = store_dir or new_run_dir(spark, "fill_missing_predictions")
+    stored = _stored(spark, tables) if store.current_version(spark, target) is None else store.read_current(spark, target)
+    eligible = _history(stored).filter(is_finite(F.col("value")))
+    missing, known = (eligible.filter(F.col("predicted_value").isNull() == absent) for absent in (True, False))
+    if missing.isEmpty():
+        return spark.createDataFrame([], "id string, predicted_value double, predicted_model string")
+    if known.count() >= threshold:
+        model = forest.fit_forest(_written(training_features(known), new_run_dir(spark, "training_features")), num_trees=num_trees)
+        found = forest.score(model, scoring_rows(missing, eligible, "id"), ["id"], "predicted_value") \
+            .withColumn("predicted_model", F.lit(forest.MODEL_NAME))
+    else:
+        found = online_rows(eligible, ["sample_time", "id"], "id").select("id", "predicted_value", "predicted_model") \
+            .join(missing.select("id"), "id", "left_semi")
+    found = _written(found, new_run_dir(spark, "filled_predictions"))
+    store.write_version(store.merge_coalesce(stored, found.withColumn("seq", F.lit(0)), only=["predicted_value", "predicted_model"]),
+                        spark, target)
+    return found
