@@ -4,10 +4,12 @@ Every document gets a vector of transformed statistics.  For each language and
 source a minimum-covariance-determinant estimate finds the centre and scatter
 of the most concentrated part of the vectors, so that junk does not shift what
 counts as usual; documents at a large Mahalanobis distance from it are rejected.
-Groups too small for an estimate use that of their language, or of all documents.
+The fewer documents a group has, the more the distances from the usual of its
+language and of all documents count beside its own.
 
-Large groups are estimated in parts of bounded size, dealt by a hash, and the
-parts' estimates averaged: every document counts and no task holds a group.
+Parts of bounded size, dealt by a hash, give each group's first estimate.
+Concentration steps over the whole group, each an ordinary aggregation, then
+refine it: every document counts and no task holds a group.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ FEATURES = ("word_length", "symbols", "capitals", "marks", "repeats")
 _LEAST_SPREAD = np.array([0.05, 0.05, 0.05, 0.05, 0.1])
 #: Squared distance that one in a million normal vectors exceeds.
 FAR = 37.5
+#: Median squared distance of normal vectors: that of chi-square with one degree of freedom per statistic.
+_USUAL_DISTANCE = len(FEATURES) * (1 - 2 / (9 * len(FEATURES))) ** 3
 
 
 def _repeated(words: list[bytes]) -> int:
@@ -82,8 +86,7 @@ def concentrated(vectors: np.ndarray, share: float = 0.75) -> tuple[np.ndarray,
     """Centre and scatter of the ``share`` of rows with the smallest covariance determinant.
 
     Starts from the rows nearest to the medians and repeats concentration
-    steps, each of which can only shrink the determinant.  The scatter is scaled
-    so that the median distance is that of normal data.
+    steps, each of which can only shrink the determinant.
     """
     count, size = len(vectors), vectors.shape[1]
     centre = np.median(vectors, axis=0)
@@ -97,64 +100,105 @@ def concentrated(vectors: np.ndarray, share: float = 0.75) -> tuple[np.ndarray,
         distance = np.einsum("ij,jk,ik->i", vectors - centre, np.linalg.inv(scatter), vectors - centre)
         now = np.linalg.slogdet(scatter)[1]
         if now >= before - 1e-9:
-            usual = size * (1 - 2 / (9 * size)) ** 3  # median of chi-square with `size` degrees of freedom
-            return centre, scatter * max(1.0, np.median(distance) / usual)
+            return centre, scatter
         before = now
 
 
-def usual_statistics(stats: DataFrame, part_rows: int = 2_000, least_rows: int = 100) -> DataFrame:
-    """``centre`` and ``inverse`` scatter (flattened) for each ``its_lang`` and ``its_source`` of ``stats``.
+@F.arrow_udf(T.ArrayType(T.DoubleType()))
+def _inverse(scatters: pa.Array) -> pa.Array:
+    size = len(FEATURES)
+    return pa.array([np.linalg.inv(np.reshape(x.as_py(), (size, size))).ravel() for x in scatters], pa.list_(pa.float64()))
+
+
+def _distance(vector: Column, centre: Column, inverse: Column) -> Column:
+    """Squared Mahalanobis distance."""
+    size = len(FEATURES)
+    return sum((vector[i] - centre[i]) * (vector[j] - centre[j]) * inverse[i * size + j] for i in range(size) for j in range(size))
+
+
+@F.arrow_udf(T.StructType([T.StructField("centre", T.ArrayType(T.DoubleType())), T.StructField("inverse", T.ArrayType(T.DoubleType())),
+                           T.StructField("least", T.DoubleType())]))
+def _mixed(own: pa.Array, of_lang: pa.Array, of_all: pa.Array, wider_rows: pa.Array) -> pa.Array:
+    """The weighted mean of the distances from three estimates, written as the distance from one point plus ``least``."""
+    found = []
+    for group, lang, everyone, wider in zip(*(x.to_pylist() for x in (own, of_lang, of_all, wider_rows))):
+        size = len(group["centre"])
+        a, b = (e["rows"] / (e["rows"] + wider) for e in (group, lang))
+        weights = np.array([a, (1 - a) * b, (1 - a) * (1 - b)])
+        centres = np.array([e["centre"] for e in (group, lang, everyone)])
+        inverses = np.array([np.linalg.inv(np.reshape(e["scatter"], (size, size))) for e in (group, lang, everyone)]) * weights[:, None, None]
+        inverse = inverses.sum(axis=0)
+        centre = np.linalg.solve(inverse, np.einsum("eij,ej->i", inverses, centres))
+        least = np.einsum("ei,eij,ej->", centres - centre, inverses, centres - centre)
+        found.append({"centre": centre.tolist(), "inverse": inverse.ravel().tolist(), "least": float(least)})
+    return pa.array(found, pa.struct([("centre", pa.list_(pa.float64())), ("inverse", pa.list_(pa.float64())), ("least", pa.float64())]))
+
+
+def _near(groups: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Add to every row its squared distance from its group's estimate."""
+    its = estimates.select(F.col("key").alias("its"), "centre", "scatter")
+    its = saved(its.withColumn("inverse", _inverse("scatter")).drop("scatter"), "inverses")
+    return groups.join(bounded_broadcast(its), F.col("key").eqNullSafe(F.col("its"))).select(
+        "key", "vector", _distance(F.col("vector"), F.col("centre"), F.col("inverse")).alias("distance"))
+
+
+def _concentration_step(groups: DataFrame, estimates: DataFrame, share: float) -> DataFrame:
+    """Centre and scatter of the ``share`` of each whole group that lies nearest to its present estimate."""
+    near = _near(groups, estimates)
+    limits = near.groupBy(F.col("key").alias("its")).agg(F.percentile_approx("distance", share, 10_000).alias("limit"))
+    inside = near.join(bounded_broadcast(saved(limits, "limits")), F.col("key").eqNullSafe(F.col("its"))).filter("distance <= limit")
+    x, size = [F.col("vector")[i] for i in range(len(FEATURES))], range(len(FEATURES))
+    scatter = [F.covar_pop(x[min(i, j)], x[max(i, j)]) + F.lit(float(_LEAST_SPREAD[i] ** 2) if i == j else 0.0) for i in size for j in size]
+    return saved(inside.groupBy("key").agg(F.array(*map(F.avg, x)).alias("centre"), F.array(*scatter).alias("scatter")), "estimates")
+
+
+def usual_statistics(stats: DataFrame, part_rows: int = 2_000, wider_rows: int = 100, share: float = 0.75, steps: int = 3) -> DataFrame:
+    """``centre``, ``inverse`` scatter (flattened) and ``least`` distance for each ``its_lang`` and ``its_source`` of ``stats``.
 
     ``stats`` has ``lang``, ``source``, ``seed`` (a hash of the row) and ``vector``.
-    Pairs with fewer than ``least_rows`` rows get the estimate of their
-    language, and languages with fewer that of all rows.
+    Parts of about ``part_rows`` rows give the start, and ``steps`` concentration
+    steps over the whole group follow.  A row's distance is the mean of those from
+    the estimates of its group, its language and all rows: the language counts
+    like ``wider_rows`` rows beside the group's own, and all rows like as many
+    beside the language's.
     """
     size = len(FEATURES)
-    keys = ["level", "lang", "source"]
 
     def estimate(table: pa.Table) -> pa.Table:
         vectors = np.stack(table["vector"].to_numpy())
-        centre, scatter = concentrated(vectors)
+        centre, scatter = concentrated(vectors, share)
         values = pa.array([np.concatenate([centre, scatter.ravel()])], pa.list_(pa.float64()))
-        return pa.table({**{k: table[k].slice(0, 1) for k in keys}, "rows": [len(vectors)], "values": values})
-
-    @F.arrow_udf(T.ArrayType(T.DoubleType()))
-    def inverse(scatters: pa.Array) -> pa.Array:
-        return pa.array([np.linalg.inv(np.reshape(x.as_py(), (size, size))).ravel() for x in scatters], pa.list_(pa.float64()))
+        return pa.table({"key": table["key"].slice(0, 1), "rows": [len(vectors)], "values": values})
 
     none = F.lit(None).cast("string")
     levels = F.array(*[F.struct(F.lit(n).alias("level"), (F.col("lang") if n < 2 else none).alias("lang"),
                                 (F.col("source") if n < 1 else none).alias("source")) for n in range(3)])
     groups = stats.select(F.explode(levels).alias("key"), "seed", "vector")
-    sizes = groups.groupBy("key").agg(F.ceil(F.count("*") / part_rows).alias("parts")).withColumnRenamed("key", "its")
+    sizes = groups.groupBy(F.col("key").alias("its")).agg(F.ceil(F.count("*") / part_rows).alias("parts"))
     dealt = groups.join(bounded_broadcast(sizes), F.col("key").eqNullSafe(F.col("its"))).select(
-        "key.*", F.pmod("seed", "parts").alias("part"), "vector")
-    parts = dealt.groupBy(*keys, "part").applyInArrow(
-        estimate, "level int, lang string, source string, rows long, values array<double>")
+        "key", F.pmod("seed", "parts").alias("part"), "vector")
+    parts = dealt.groupBy("key", "part").applyInArrow(
+        estimate, "key struct<level: int NOT NULL, lang: string, source: string>, rows long, values array<double>")
     means = F.array(*[F.sum(F.col("values")[i] * F.col("rows")) / F.sum("rows") for i in range(size + size * size)])
-    found = saved(parts.groupBy(*keys).agg(F.sum("rows").alias("rows"), means.alias("values"))
-                  .filter((F.col("rows") >= least_rows) | (F.col("level") == 2)), "estimates")
-    pairs = stats.select("lang", "source").distinct().alias("p")
-    of_pair, of_lang = (found.filter(F.col("level") == n).alias(f"e{n}") for n in range(2))
-    of_all = found.filter("level = 2").first()  # none if there are no rows at all
-    best = (pairs.join(of_pair, F.col("p.lang").eqNullSafe(F.col("e0.lang")) & F.col("p.source").eqNullSafe(F.col("e0.source")), "left")
-            .join(of_lang, F.col("p.lang").eqNullSafe(F.col("e1.lang")), "left")
-            .select(F.col("p.lang").alias("its_lang"), F.col("p.source").alias("its_source"),
-                    F.coalesce("e0.values", "e1.values", F.lit(of_all["values"] if of_all else None)).alias("values")))
-    return saved(best.select("its_lang", "its_source", F.slice("values", 1, size).alias("centre"),
-                             inverse(F.slice("values", size + 1, size * size)).alias("inverse")), "usual")
-
-
-def _distance(vector: Column, centre: Column, inverse: Column) -> Column:
-    """Squared Mahalanobis distance."""
-    size = len(FEATURES)
-    return sum((vector[i] - centre[i]) * (vector[j] - centre[j]) * inverse[i * size + j] for i in range(size) for j in range(size))
+    found = saved(parts.groupBy("key").agg(means.alias("values")).select(
+        "key", F.slice("values", 1, size).alias("centre"), F.slice("values", size + 1, size * size).alias("scatter")), "estimates")
+    for _ in range(steps):
+        found = _concentration_step(groups, found, share)
+    spread = _near(groups, found).groupBy(F.col("key").alias("its")).agg(
+        F.count("*").alias("rows"), F.greatest(F.lit(1.0), F.percentile_approx("distance", 0.5, 10_000) / _USUAL_DISTANCE).alias("factor"))
+    found = saved(found.join(spread, F.col("key").eqNullSafe(F.col("its"))).select(
+        "key.*", F.struct("rows", "centre", F.transform("scatter", lambda v: v * F.col("factor")).alias("scatter")).alias("estimate")), "estimates")
+    own, of_lang, of_all = (found.filter(F.col("level") == n).alias(f"e{n}") for n in range(3))
+    best = (own.join(of_lang, F.col("e0.lang").eqNullSafe(F.col("e1.lang"))).join(F.broadcast(of_all))  # of_all is a single row
+            .select(F.col("e0.lang").alias("its_lang"), F.col("e0.source").alias("its_source"),
+                    _mixed(*[F.col(f"e{n}.estimate") for n in range(3)], F.lit(float(wider_rows))).alias("mixed")))
+    return saved(best.select("its_lang", "its_source", "mixed.*"), "usual")
 
 
 def _with_verdict(stats: DataFrame, usual: DataFrame) -> DataFrame:
     """Add ``distance`` and ``kept`` to rows with ``lang``, ``source`` and ``stats``."""
     known = stats.join(bounded_broadcast(usual), stats["lang"].eqNullSafe(usual["its_lang"]) & stats["source"].eqNullSafe(usual["its_source"]))
-    distance = _distance(F.col("stats.vector"), F.col("centre"), F.col("inverse"))
+    distance = _distance(F.col("stats.vector"), F.col("centre"), F.col("inverse")) + F.col("least")
     return (known.withColumn("distance", distance)
             .withColumn("kept", ~base_failed(F.col("stats")) & (F.col("distance") <= FAR)))
 

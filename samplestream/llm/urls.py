@@ -4,17 +4,20 @@ URLs that a rule covers are the labelled examples.  The trees see only the
 shape of a URL (length, depth, digits, entropy, parameters) and of its host
 (number of labels, length of the suffix).  How often a suffix is blocked is no
 feature: the rules name suffixes, so the trees would only extend each rule to
-the rest of its domain.  The trees count only if they also hold on hosts that
-they have not seen.
+the rest of its domain.  For the same reason the trees' odds count only as far
+as they hold on hosts that the trees have not seen.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,36 +85,52 @@ def drawn_examples(urls: DataFrame, rows: int) -> DataFrame:
                                                F.pmod(F.xxhash64("host"), F.lit(_PARTS)).alias("part"))
 
 
-def _hold_on_other_hosts(examples: DataFrame, trees: GBTClassifier) -> bool:
-    """Whether trees judge hosts that they were not fitted on better than the plain share of blocked examples does."""
+def _margin(judged: DataFrame) -> DataFrame:
+    """Add ``margin``, the trees' log-odds of a block, as a vector of one number."""
+    return VectorAssembler(inputCols=["_odds"], outputCol="margin").transform(
+        judged.withColumn("_odds", 2 * vector_to_array("rawPrediction")[1])).drop("_odds", "rawPrediction", "probability", "prediction")
+
+
+def calibration(examples: DataFrame, trees: GBTClassifier) -> tuple[float, float, float]:
+    """Intercept and slope that turn the trees' log-odds into true ones on unseen hosts, and the examples' own log-odds.
+
+    Trees fitted without a quarter of the hosts judge that quarter.  The less
+    they can tell there, the nearer the slope is to 0, and all URLs then get
+    the plain share of blocked examples.
+    """
     parts = examples.groupBy("part").agg(F.sum("weight").alias("rows"), F.sum(F.col("weight") * F.col("label")).alias("blocked")).collect()
-    gain = 0.0
-    for own in parts:
-        rows, blocked = (sum(p[c] for p in parts if p != own) for c in ("rows", "blocked"))
-        if 0 < blocked < rows:
-            model = trees.fit(examples.filter(F.col("part") != own["part"]))
-            chance = vector_to_array("probability")[F.col("label").cast("int")]
-            plain = F.when(F.col("label") == 1, blocked / rows).otherwise(1 - blocked / rows)
-            gain += model.transform(examples.filter(F.col("part") == own["part"])).agg(F.sum(F.col("weight") * F.log(chance / plain))).first()[0]
-    return gain > 0
-
-
-def judged(pages: DataFrame, train_rows: int = 20_000, trees: int = 20, depth: int = 4) -> DataFrame:
+    total, blocked = (sum(p[c] for p in parts) for c in ("rows", "blocked"))
+    plain = math.log(blocked / (total - blocked))
+    unseen = [_margin(trees.fit(examples.filter(F.col("part") != own["part"])).transform(examples.filter(F.col("part") == own["part"])))
+              for own in parts if 0 < blocked - own["blocked"] < total - own["rows"]]
+    if unseen:
+        rows = saved(reduce(DataFrame.unionByName, unseen).select("margin", "label", "weight"), "unseen")
+        if rows.select("label").distinct().count() == 2:
+            line = LogisticRegression(featuresCol="margin", weightCol="weight", lowerBoundsOnCoefficients=DenseMatrix(1, 1, [0.0])).fit(rows)
+            return line.intercept, line.coefficients[0], plain
+    return plain, 0.0, plain
+
+
+def judged(pages: DataFrame, train_rows: int = 20_000, trees: int = 20, depth: int = 4, clearly: float = 3.0) -> DataFrame:
     """Per page its host, path, rule and verdict, with the trees' probability that it should be blocked.
 
-    The trees are fitted on about ``train_rows`` labelled URLs, chosen by hash.
-    URLs that are null or without ``://`` have an empty host and path; they are
-    judged by the trees like any other.  Without examples of both verdicts, or
-    if the trees fail on hosts left out of their fit, there is no model, and
-    URLs without a rule are allowed.
+    The trees are fitted on about ``train_rows`` labelled URLs, chosen by hash,
+    and their odds corrected by how they judge hosts that they have not seen.
+    A URL without a rule is blocked if it is likelier to deserve it than not, at
+    odds over ``clearly`` times those of the labelled examples.  URLs that are
+    null or without ``://`` have an empty host and path; they are judged like
+    any other, and repeated rows alike.  Without examples of both verdicts there
+    is no probability, and URLs without a rule are allowed.
     """
     urls = saved(VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(url_features(pages)).drop(*_FEATURES), "features")
     examples = saved(drawn_examples(urls, train_rows), "examples")
-    probability = F.lit(None).cast("double")
-    learner = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7, weightCol="weight")
-    if examples.select("label").distinct().count() == 2 and _hold_on_other_hosts(examples, learner):
-        urls = learner.fit(examples).transform(urls)
-        probability = vector_to_array("probability")[1]
-    verdict = F.when(probability > 0.5, "block").otherwise("allow")
+    probability, blocked = F.lit(None).cast("double"), F.lit(False)
+    if examples.select("label").distinct().count() == 2:
+        learner = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7, weightCol="weight")
+        intercept, slope, plain = calibration(examples, learner)
+        urls = _margin(learner.fit(examples).transform(urls))
+        odds = intercept + slope * vector_to_array("margin")[0]
+        probability, blocked = 1 / (1 + F.exp(-odds)), odds > max(0.0, plain + math.log(clearly))
     return urls.select("page_id", "host", "path", F.col("matched.rule").alias("rule"),
-                       F.coalesce("matched.verdict", verdict).alias("verdict"), probability.alias("block_probability"))
+                       F.coalesce("matched.verdict", F.when(blocked, "block").otherwise("allow")).alias("verdict"),
+                       probability.alias("block_probability"))

@@ -10,6 +10,7 @@ sees what the rules overlook.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 from samplestream.llm.quality import text_statistics
 from samplestream.llm.tables import raw_texts, saved, small_batches
 
-_FEATURES = 1 << 16
+_PAIRS = 1 << 16   # one bucket for each pair of bytes
+_WORDS = 1 << 17   # buckets shared by hashed words and word pairs
+_FEATURES = _PAIRS + _WORDS
 _REPEAT_STEPS = 8
 
 
@@ -57,12 +60,14 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> n
 
 
 def hashed_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets and values: shares of adjacent byte pairs, and one bucket for how often a word follows itself."""
-    raw, words = np.frombuffer(text, np.uint8).astype(np.int64), text.split()
+    """Buckets and values: shares of hashed words, word pairs and adjacent bytes, and one bucket for how often a word follows itself."""
+    raw = np.frombuffer(text, np.uint8).astype(np.int64)
+    words = np.fromiter(map(crc32, text.lower().split()), np.int64)
     pairs, counts = np.unique(raw[:-1] << 8 | raw[1:], return_counts=True)
-    stutter = sum(a == b for a, b in zip(words, words[1:])) / max(len(words), 1)
-    step = min(_REPEAT_STEPS - 1, int(stutter * 2 * _REPEAT_STEPS))
-    return np.append(pairs, step), np.append(np.sqrt(counts / max(len(raw) - 1, 1)), 1.0)  # pairs of control bytes lend the steps their buckets
+    hashed, uses = np.unique(np.append(words, words[:-1] * 31 + words[1:] + 1) % _WORDS, return_counts=True)
+    step = min(_REPEAT_STEPS - 1, int((words[1:] == words[:-1]).sum() / max(len(words), 1) * 2 * _REPEAT_STEPS))
+    return (np.concatenate([pairs, hashed + _PAIRS, [step]]),  # pairs of control bytes lend the steps their buckets
+            np.concatenate([np.sqrt(counts / max(len(raw) - 1, 1)), np.sqrt(uses / max(2 * len(words) - 1, 1)), [1.0]]))
 
 
 def fitted(texts: list[bytes], labels: np.ndarray, rounds: int = 200, decay: float = 1e-4) -> np.ndarray:
