@@ -70,16 +70,18 @@ def hashed_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([np.sqrt(counts / max(len(raw) - 1, 1)), np.sqrt(uses / max(2 * len(words) - 1, 1)), [1.0]]))
 
 
-def fitted(texts: list[bytes], labels: np.ndarray, rounds: int = 200, decay: float = 1e-4) -> np.ndarray:
-    """Weights of a logistic scorer, the last one constant, by adaptive gradient steps on all rows."""
-    rows = [hashed_features(t) for t in texts]
-    buckets, values = np.concatenate([r[0] for r in rows]), np.concatenate([r[1] for r in rows])
-    row = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
+def fitted(texts: list[bytes], labels: np.ndarray, rounds: int = 20, slices: int = 10, decay: float = 1e-4) -> np.ndarray:
+    """Weights of a logistic scorer, the last one constant, by adaptive gradient steps, each on one slice of all rows."""
+    parts = []
+    for own in np.array_split(np.random.default_rng(1).permutation(len(texts)), min(slices, len(texts))):
+        rows = [hashed_features(texts[i]) for i in own]
+        parts.append((np.concatenate([r[0] for r in rows]).astype(np.int32), np.concatenate([r[1] for r in rows]).astype(np.float32),
+                      np.repeat(np.arange(len(rows), dtype=np.int32), [len(r[0]) for r in rows]), labels[own]))
     weights, squares = np.zeros(_FEATURES + 1), np.full(_FEATURES + 1, 1e-8)
-    for _ in range(rounds):
-        margin = np.bincount(row, weights[buckets] * values, len(rows)) + weights[-1]
-        error = 1 / (1 + np.exp(-np.clip(margin, -50, 50))) - labels
-        slope = np.append(np.bincount(buckets, error[row] * values, _FEATURES), error.sum()) / len(rows) + decay * weights
+    for buckets, values, row, wanted in parts * rounds:
+        margin = np.bincount(row, weights[buckets] * values, len(wanted)) + weights[-1]
+        error = 1 / (1 + np.exp(-np.clip(margin, -50, 50))) - wanted
+        slope = np.append(np.bincount(buckets, error[row] * values, _FEATURES), error.sum()) / len(wanted) + decay * weights
         squares += slope ** 2
         weights -= 0.5 * slope / np.sqrt(squares)
     return weights
