@@ -27,10 +27,14 @@ def read_export_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
     return spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
 
 
-def write_export_csv(df: DataFrame, path: str) -> None:
+def write_export_csv(df: DataFrame, path: str, rows_per_file: int = 250_000) -> None:
     """Write rows as header CSV that :func:`read_export_csv` reads back unchanged.
 
+    The folder ``path`` gets files of at most ``rows_per_file`` rows, each with
+    the header, as a file with line breaks inside fields is read by one task.
+
     The target must not exist yet; nothing is ever overwritten.
     """
     (df.write.mode("errorifexists").options(**CSV_OPTIONS).option("quoteAll", "false")
+     .option("maxRecordsPerFile", rows_per_file)
      .option("emptyValue", '""').csv(path))
