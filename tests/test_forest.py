@@ -1,6 +1,7 @@
 import numpy as np
 
 from samplestream.operators import forest, trees
+from samplestream.plans import models
 
 
 def _error(y, weight):
@@ -35,3 +36,8 @@ def test_forest_tells_close_readings_apart(spark):
     fitted = forest.score(forest.fit_forest(rows, num_trees=40), rows, ["value"], "fitted").collect()
     assert sum((r.fitted - r.value) ** 2 for r in fitted) / 400 < 0.2  # the mean alone gives 0.25
     assert all(0 <= r.fitted <= 1 for r in fitted)
+
+
+def test_forest_scores_export_lines_that_are_parsed_once(spark, data_root):
+    scored = models.score_forest(spark, f"{data_root}/sf0.001", num_trees=2)
+    assert scored.count() and not any("sample_rows" in file for file in scored.inputFiles())
