@@ -41,3 +41,13 @@ def test_forest_tells_close_readings_apart(spark):
 def test_forest_scores_export_lines_that_are_parsed_once(spark, data_root):
     scored = models.score_forest(spark, f"{data_root}/sf0.001", num_trees=2)
     assert scored.count() and not any("sample_rows" in file for file in scored.inputFiles())
+
+
+def test_cuts_between_few_and_many_values_are_both_the_best():
+    made = np.random.default_rng(1)
+    x = np.column_stack([made.permutation(60), made.integers(0, 4, 60), made.normal(size=60).round(1)]).astype("float32")
+    y, weight = made.normal(size=60), made.integers(1, 4, 60)
+    found = trees.average([trees.grown(x, y, weight, 50)], x)
+    assert np.allclose(found, [_plain_tree(x, y, weight, row) for row in x], atol=1e-5)
+    _, left, feature, cut = trees.grown(x[:, 1:2] * 3, x[:, 1].astype("float64"), weight, 1)
+    assert len(left) == 3 and feature[0] == 0 and cut[0] in (1.5, 4.5, 7.5)
