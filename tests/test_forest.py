@@ -51,3 +51,11 @@ def test_cuts_between_few_and_many_values_are_both_the_best():
     assert np.allclose(found, [_plain_tree(x, y, weight, row) for row in x], atol=1e-5)
     _, left, feature, cut = trees.grown(x[:, 1:2] * 3, x[:, 1].astype("float64"), weight, 1)
     assert len(left) == 3 and feature[0] == 0 and cut[0] in (1.5, 4.5, 7.5)
+
+
+def test_scoring_uses_all_cores_however_small_the_table(spark):
+    rows = spark.range(0, 40, 1, 1).selectExpr("CAST(id AS double) AS unix_time", "0.0D AS prev_value", "0 AS hour", "0 AS day_of_week",
+                                               "1 AS month", "CAST(id AS double) AS value")
+    scored = forest.score(forest.fit_forest(rows, num_trees=2), rows, ["value"])
+    assert scored.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(r.value for r in scored.collect()) == list(range(40))
