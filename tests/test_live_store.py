@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from samplestream.plans import store as store_jobs, streams
 from samplestream.session import new_run_dir
-from samplestream.sources import store
+from samplestream.sources import feed, store
 from samplestream.sources.tables import read_table
 from samplestream.streaming import jobs
 
@@ -66,3 +66,12 @@ def test_recovered_readings_are_stored_once(spark, folder):
     assert table.count() == stored.count() + len(ids)
     assert stored.drop("violations").exceptAll(table.drop("violations")).isEmpty()
     assert store_jobs.recover_lost_readings(spark, folder, target).isEmpty()
+
+
+def test_ids_named_by_payloads_match_the_full_decoding(spark):
+    payloads = ['{"@id": "a", "id": "b"}', '{"@id": "", "id": "b"}', '{"id": 7.50}', '{"@id": null}', '{"result": 1}',
+                '{"@id": "q\\"", "determinand": {"label": "x"}}']  # made up for this test
+    records = spark.createDataFrame(list(enumerate(payloads)), "msg_offset long, payload string")
+    full = feed.resolve_fields(feed.decode_payloads(records), ["msg_offset"]).select("msg_offset", "id")
+    assert sorted(feed.named_ids(records).select("msg_offset", "id").collect()) == sorted(full.collect())
+    assert [r.id for r in full.orderBy("msg_offset").limit(3).collect()] == ["a", "b", "7.50"]
