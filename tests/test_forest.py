@@ -53,6 +53,17 @@ def test_cuts_between_few_and_many_values_are_both_the_best():
     assert len(left) == 3 and feature[0] == 0 and cut[0] in (1.5, 4.5, 7.5)
 
 
+def test_first_feature_wins_between_equal_cuts():
+    """Both features tell the same rows apart; one has few values and the other many, so their sums are formed differently."""
+    made = np.random.default_rng(2)
+    for _ in range(20):
+        few, y, weight = made.integers(0, 2, 200), made.normal(size=200), made.integers(1, 4, 200)
+        many = few * 1000 + np.where(few, 0, made.permutation(200))
+        x = np.column_stack([few, many]).astype("float32")
+        y += 100 * few
+        assert trees.grown(x, y, weight, 1)[2][0] == 0 and trees.grown(x[:, ::-1], y, weight, 1)[2][0] == 0
+
+
 def test_scoring_uses_all_cores_however_small_the_table(spark):
     rows = spark.range(0, 40, 1, 1).selectExpr("CAST(id AS double) AS unix_time", "0.0D AS prev_value", "0 AS hour", "0 AS day_of_week",
                                                "1 AS month", "CAST(id AS double) AS value")
